@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlake.operators.clean import clean_employees, output_rule_frame
@@ -20,11 +20,10 @@ from hrlake.operators.expectations import DROP, WARN, Rule, silver_rules, violat
 LABEL_COLUMNS = ["department", "job_title", "location", "status"]
 
 
-def utc_date(spark: SparkSession, ts: Column | str) -> Column:
+def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.to_date(F.to_utc_timestamp(c, tz))
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
 def dropped_rows(records: DataFrame, as_of: dt.date | None = None) -> DataFrame:
@@ -102,14 +101,14 @@ def rule_metrics_by_file(records: DataFrame, as_of: dt.date | None = None) -> Da
     return rule_failures_by(records, "source_file", as_of).orderBy("source_file", "rule")
 
 
-def ingestion_volume_by_day(spark: SparkSession, records: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def ingestion_volume_by_day(records: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Daily feed volume by UTC extraction date, with rows the silver rules drop."""
     rules = [r for r in silver_rules(as_of) if r.action == DROP]
     judged = output_rule_frame(records, as_of, keep=("record_id", "source_file", "ingestion_timestamp"))
     dropped = F.lit(False)
     for r in rules:
         dropped = dropped | r.violation()
-    return (judged.withColumn("extract_date", utc_date(spark, "ingestion_timestamp"))
+    return (judged.withColumn("extract_date", utc_date("ingestion_timestamp"))
             .groupBy("extract_date")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("record_id").alias("records"),

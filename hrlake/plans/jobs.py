@@ -203,7 +203,7 @@ def rule_metrics_by_file(spark: SparkSession, source_dir: str, *, as_of=REPORTIN
 
 
 def ingestion_volume_by_day(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
-    return A.ingestion_volume_by_day(spark, read_staff_records(spark, source_dir), as_of)
+    return A.ingestion_volume_by_day(read_staff_records(spark, source_dir), as_of)
 
 
 # ---------------------------------------------------------------------------

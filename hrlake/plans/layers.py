@@ -94,17 +94,16 @@ def report_order(table: str, df: DataFrame) -> DataFrame:
 
 def refresh(spark: SparkSession, lake: Lake, bronze_source: DataFrame, as_of: dt.date | None,
             run_ts: dt.datetime | None, bronze_comment: str = COMMENTS[BRONZE],
-            quarantine: dict[str, TableWrite] | None = None) -> DataFrame:
+            extra_staged: list[StagedTable] | None = None, commit_id: str | None = None) -> DataFrame:
     """Write bronze, silver and the five reports, then publish them together.
 
     Silver is computed from the stored bronze version and gold from the stored
-    silver version. Returns (table_name, layer, row_count) counted on the
-    stored tables.
+    silver version; ``extra_staged`` tables (such as a quarantine) are
+    published in the same commit. Returns (table_name, layer, row_count)
+    counted on the stored tables.
     """
-    commit_id = lake.new_commit_id()
-    staged: list[StagedTable] = []
-    for name, w in (quarantine or {}).items():
-        staged.append(lake.stage(name, w, commit_id))
+    commit_id = commit_id or lake.new_commit_id()
+    staged: list[StagedTable] = list(extra_staged or [])
     bronze = lake.stage(BRONZE, bronze_write(bronze_source, bronze_comment), commit_id)
     staged.append(bronze)
     silver = lake.stage(SILVER, silver_write(spark.read.parquet(bronze.path), as_of, run_ts), commit_id)
