@@ -44,90 +44,77 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_path", "line_number"])
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def _present(v: Column, name: str) -> Column:
-    """True when the key exists with a non-null JSON value."""
-    return F.coalesce(F.schema_of_variant(_field(v, name)) != F.lit("VOID"), F.lit(False))
-
-
-def _json_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(v, name))
-
-
-def _text(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
-
-
-def _parsed_date(v: Column, name: str) -> Column:
-    return F.try_to_date(_text(v, name), "yyyy-MM-dd")
-
-
-def _parsed_timestamp(v: Column, name: str) -> Column:
-    return F.try_to_timestamp(_text(v, name), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
-
-
-def _field_ok(v: Column, name: str, kind: str) -> Column:
-    t = _json_type(v, name)
+def _ok(name: str, kind: str) -> Column:
+    """True when field ``name`` is absent, JSON null, or of its declared JSON type."""
+    t, text = F.col(f"_t_{name}"), F.col(f"_s_{name}")
     if kind == "string":
         ok = t == "STRING"
     elif kind == "number":
         ok = t.rlike(NUMERIC_TYPES)
     elif kind == "date":
-        ok = (t == "STRING") & _text(v, name).rlike(DATE_PATTERN) & _parsed_date(v, name).isNotNull()
+        ok = (t == "STRING") & text.rlike(DATE_PATTERN) & F.col(f"_d_{name}").isNotNull()
     else:
-        ok = (t == "STRING") & _text(v, name).rlike(TIMESTAMP_PATTERN) & _parsed_timestamp(v, name).isNotNull()
-    return ~_present(v, name) | F.coalesce(ok, F.lit(False))
+        ok = (t == "STRING") & text.rlike(TIMESTAMP_PATTERN) & F.col(f"_d_{name}").isNotNull()
+    return t.isNull() | (t == "VOID") | F.coalesce(ok, F.lit(False))
 
 
 def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Classify each distinct line as skipped, valid or rejected, and parse valid ones.
 
     Adds ``klass``, ``reason`` and ``bad_field`` plus the eleven typed bronze
-    fields (NULL unless the line is valid).
+    fields (NULL unless the line is valid). The work is staged in successive
+    projections so each field is extracted from the parsed line only once.
     """
+    base = ["file_path", "line_number", "landed_at", "line", *keep]
     text = F.regexp_replace(F.col("line"), "^\ufeff", "")
-    staged = lines.withColumn("_text", text)
     # Wrapping in brackets makes trailing text after the object a parse error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")))
-    staged = staged.withColumn("_w", wrapped)
-    v = F.try_variant_get(F.col("_w"), "$[0]", "variant")
+    s1 = lines.select(*base, text.alias("_text"),
+                      F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_w"))
     single_object = (F.col("_w").isNotNull()
                      & F.coalesce(F.schema_of_variant(F.col("_w")).startswith("ARRAY<OBJECT"), F.lit(False))
                      & F.try_variant_get(F.col("_w"), "$[1]", "variant").isNull())
-    staged = staged.withColumn("_v", F.when(single_object, v))
-    vv = F.col("_v")
+    s2 = s1.select(*base, "_text",
+                   F.when(single_object, F.try_variant_get(F.col("_w"), "$[0]", "variant")).alias("_v"))
+    s3 = s2.select(*base, "_text", "_v",
+                   *[F.try_variant_get(F.col("_v"), f"$.{name}", "variant").alias(f"_f_{name}")
+                     for name, _ in FEED_FIELDS])
+    typed = []
+    for name, kind in FEED_FIELDS:
+        f = F.col(f"_f_{name}")
+        typed += [F.schema_of_variant(f).alias(f"_t_{name}"), F.try_variant_get(f, "$", "string").alias(f"_s_{name}")]
+    s4 = s3.select(*base, "_text", "_v", *[F.col(f"_f_{n}") for n, _ in FEED_FIELDS], *typed)
+    parsed = []
+    for name, kind in FEED_FIELDS:
+        if kind == "date":
+            parsed.append(F.try_to_date(F.col(f"_s_{name}"), "yyyy-MM-dd").alias(f"_d_{name}"))
+        elif kind == "timestamp":
+            parsed.append(F.try_to_timestamp(F.col(f"_s_{name}"), F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias(f"_d_{name}"))
+    s5 = s4.select("*", *parsed)
     bad = None
     for name, kind in FEED_FIELDS:
-        cond = ~_field_ok(vv, name, kind)
+        cond = ~_ok(name, kind)
         bad = F.when(cond, F.lit(name)) if bad is None else bad.when(cond, F.lit(name))
-    blank = F.col("_text").rlike(r"^\s*$")
-    klass = (F.when(blank, F.lit(SKIPPED))
-             .when(vv.isNull(), F.lit(REJECTED))
-             .when(F.col("_bad").isNotNull(), F.lit(REJECTED))
+    s6 = s5.select("*", F.col("_text").rlike(r"^\s*$").alias("_blank"),
+                   F.when(F.col("_v").isNotNull(), bad).alias("_bad"))
+    klass = (F.when(F.col("_blank"), F.lit(SKIPPED))
+             .when(F.col("_v").isNull() | F.col("_bad").isNotNull(), F.lit(REJECTED))
              .otherwise(F.lit(VALID)))
-    reason = (F.when(klass != REJECTED, F.lit(None).cast("string"))
-              .when(vv.isNull(), F.lit(NOT_JSON_OBJECT))
-              .otherwise(F.lit(BAD_FIELD)))
-    staged = staged.withColumn("_bad", F.when(vv.isNotNull(), bad))
-    staged = staged.withColumn("klass", klass).withColumn("reason", reason).withColumn(
-        "bad_field", F.when(F.col("reason") == BAD_FIELD, F.col("_bad")))
+    s7 = s6.select("*", klass.alias("klass"))
     valid = F.col("klass") == VALID
-    fields = []
+    values = []
     for name, kind in FEED_FIELDS:
         if kind == "string":
-            val = _text(vv, name)
+            val = F.col(f"_s_{name}")
         elif kind == "number":
-            val = F.try_variant_get(vv, f"$.{name}", "double")
-        elif kind == "date":
-            val = _parsed_date(vv, name)
+            val = F.try_variant_get(F.col(f"_f_{name}"), "$", "double")
         else:
-            val = _parsed_timestamp(vv, name)
-        fields.append(F.when(valid, val).alias(name))
-    return staged.select("file_path", "line_number", "landed_at", "line", *keep, "klass", "reason", "bad_field",
-                         *fields)
+            val = F.col(f"_d_{name}")
+        values.append(F.when(valid, val).alias(name))
+    reason = (F.when(F.col("klass") != REJECTED, F.lit(None).cast("string"))
+              .when(F.col("_v").isNull(), F.lit(NOT_JSON_OBJECT))
+              .otherwise(F.lit(BAD_FIELD)))
+    return s7.select(*base, "klass", reason.alias("reason"),
+                     F.when(F.col("klass") == REJECTED, F.col("_bad")).alias("bad_field"), *values)
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:

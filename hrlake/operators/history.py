@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.operators.audits import utc_date
-from hrlake.operators.sequence import DEFAULT_BUCKET_SECONDS, running_count, time_bucket, with_neighbour
+from hrlake.operators.lineage import checkpoint
+from hrlake.operators.sequence import (DEFAULT_BUCKET_SECONDS, DEFAULT_HOT_ROWS, mark_hot_keys, number_and_next,
+                                       with_previous)
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS
 
 RECORD_COLUMNS = [f.name for f in STAFF_RECORDS_SCHEMA.fields]
@@ -72,24 +74,29 @@ def merge_latest(current: DataFrame, incoming_latest: DataFrame, added: DataFram
                     .cast("long").alias("records"))
 
 
-def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Versions of every employee from its distinct records (type 2 history)."""
-    recs = distinct_records(records).select("employee_id", "record_id", *TRACKED_COLUMNS, "ingestion_timestamp")
-    recs = recs.withColumn("_bucket", time_bucket("ingestion_timestamp", bucket_seconds))
+def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                  hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Versions of every employee from its distinct records (type 2 history).
+
+    A record opens a version when it is the employee's first or any tracked
+    column differs from the previous record (NULLs compare equal). Versions
+    are numbered in (ingestion_timestamp, record_id) order; each is valid
+    until the next version starts.
+    """
     order = ["ingestion_timestamp", "record_id"]
-    with_prev = with_neighbour(recs, "employee_id", order, "_bucket", TRACKED_COLUMNS, "previous", "_prev")
+    recs = distinct_records(records).select("employee_id", "record_id", *TRACKED_COLUMNS, "ingestion_timestamp")
+    recs = checkpoint(mark_hot_keys(recs, "employee_id", "ingestion_timestamp", hot_rows, bucket_seconds))
+    with_prev = with_previous(recs, "employee_id", order, TRACKED_COLUMNS, "_prev")
     changed = F.lit(False)
     for c in TRACKED_COLUMNS:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-    flagged = with_prev.withColumn("_opens", ~F.col("_prev_exists") | changed).drop("_prev", "_prev_exists")
-    numbered = running_count(flagged, "employee_id", order, "_bucket", "_opens", "version")
-    versions = numbered.filter("_opens").drop("_opens")
-    with_next = with_neighbour(versions, "employee_id", order, "_bucket", ["ingestion_timestamp"], "next", "_next")
-    return with_next.select(
+    versions = checkpoint(with_prev.filter(~F.col("_prev_exists") | changed).drop("_prev", "_prev_exists"))
+    numbered = number_and_next(versions, "employee_id", order, "ingestion_timestamp", "version", "_next_ts")
+    return numbered.select(
         "employee_id", F.col("version").cast("int"), "record_id", *TRACKED_COLUMNS,
         F.col("ingestion_timestamp").alias("valid_from"),
-        F.col("_next.ingestion_timestamp").alias("valid_to"),
-        (~F.col("_next_exists")).alias("is_current"),
+        F.col("_next_ts").alias("valid_to"),
+        F.col("_next_ts").isNull().alias("is_current"),
     )
 
 

@@ -1,12 +1,14 @@
-"""Skew-safe neighbours and running counts along each key's timeline.
+"""Skew-safe neighbours and numbering along each key's timeline.
 
 A window ``partitionBy(key).orderBy(ts)`` sends all rows of a key to one task.
 When one key holds a large share of the data (a placeholder id, a default
-label) that task holds it all. Here a key's timeline is cut into time buckets:
-the window runs per (key, bucket), which splits a hot key across many tasks,
-and the few rows that need a neighbour from another bucket get it from a small
-per-(key, bucket) summary (one row per bucket), joined back on (key, bucket).
-The result equals the plain window on any data.
+label) that task holds it all. Here keys with more than ``hot_rows`` rows are
+cut into time buckets and the window runs per (key, bucket), which spreads a
+hot key over many tasks; ordinary keys keep one bucket and need nothing else.
+Rows of a hot key that need something from another bucket (the previous
+row, the count of earlier rows, the next row) get it from a per-bucket summary
+that has one row per hot bucket, joined back on (key, bucket). The summary is
+broadcast only after its size is checked. Results equal the plain window.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 60
+# Keys with more rows than this are split into time buckets.
+DEFAULT_HOT_ROWS = 1_000_000
+# Largest per-bucket summary that is broadcast; larger ones are joined by shuffle.
+BROADCAST_SUMMARY_ROWS = 2_000_000
 
 
 def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
@@ -23,51 +29,66 @@ def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def with_neighbour(df: DataFrame, key: str, order: list[str], bucket: str, values: list[str],
-                   direction: str = "previous", out: str = "neighbour") -> DataFrame:
-    """Add ``out``: a struct of ``values`` from the previous (or next) row of the same key.
+def mark_hot_keys(df: DataFrame, key: str, ts: str, hot_rows: int = DEFAULT_HOT_ROWS,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``_hot`` (key has more than ``hot_rows`` rows) and ``_bucket`` (time bucket if hot, else 0).
 
-    Rows are ordered by ``order``; ``bucket`` must be non-decreasing along that
-    order (a time bucket of the leading timestamp). NULL for the first (last) row.
-    Keys compare null-safely.
+    The per-key counts are a map-side combined aggregate; the hot keys number
+    at most rows / hot_rows, so joining them back is a broadcast of a few rows.
     """
-    payload = F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"v_{v}") for v in values])
-    ordering = [F.col(c) for c in order]
-    if direction == "previous":
-        w = Window.partitionBy(key, bucket).orderBy(*ordering)
-        inside = F.lag(payload).over(w)
-        edge_agg = F.max(payload)          # last row of a bucket
-        across = Window.partitionBy(key).orderBy(bucket)
-        edge_shift = F.lag("edge").over(across)
-    else:
-        w = Window.partitionBy(key, bucket).orderBy(*ordering)
-        inside = F.lead(payload).over(w)
-        edge_agg = F.min(payload)          # first row of a bucket
-        across = Window.partitionBy(key).orderBy(bucket)
-        edge_shift = F.lead("edge").over(across)
-    # One row per (key, bucket): the bucket's edge row, then the neighbouring bucket's edge.
-    edges = (df.groupBy(key, bucket).agg(edge_agg.alias("edge"))
-             .withColumn("_other_edge", edge_shift).select(key, bucket, "_other_edge"))
+    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+           .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")))
+    marked = df.join(F.broadcast(hot), df[key].eqNullSafe(hot["_hot_key"]), "left").drop("_hot_key")
+    marked = marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+    return marked.withColumn("_bucket", F.when(F.col("_hot"), time_bucket(ts, bucket_seconds))
+                             .otherwise(F.lit(0).cast("long")))
+
+
+def _join_summary(df: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Left-join a per-(key, bucket) summary of hot buckets; broadcast when checked small."""
+    summary = summary.withColumnRenamed(key, "_s_key").withColumnRenamed("_bucket", "_s_bucket")
+    if summary.count() <= BROADCAST_SUMMARY_ROWS:
+        summary = F.broadcast(summary)
+    cond = df[key].eqNullSafe(summary["_s_key"]) & (df["_bucket"] == summary["_s_bucket"])
+    return df.join(summary, cond, "left").drop("_s_key", "_s_bucket")
+
+
+def with_previous(df: DataFrame, key: str, order: list[str], values: list[str], out: str) -> DataFrame:
+    """Add ``out``: struct of ``values`` of the previous row of the same key (NULL for the first).
+
+    ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``.
+    """
+    payload = F.struct(*[F.col(c) for c in order], *[F.col(v).alias(v) for v in values])
+    inside = F.lag(payload).over(Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order]))
     staged = df.withColumn("_inside", inside)
-    joined = staged.join(edges, on=[staged[key].eqNullSafe(edges[key]), staged[bucket] == edges[bucket]],
-                         how="left").drop(edges[key]).drop(edges[bucket])
-    picked = F.coalesce(F.col("_inside"), F.col("_other_edge"))
-    cols = [F.col(c) for c in df.columns]
-    return joined.select(*cols, F.struct(*[picked[f"v_{v}"].alias(v) for v in values]).alias(out),
+    edges = (df.filter("_hot").groupBy(key, "_bucket").agg(F.max(payload).alias("_last"))
+             .withColumn("_edge", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
+             .select(key, "_bucket", "_edge"))
+    joined = _join_summary(staged, edges, key)
+    picked = F.coalesce(F.col("_inside"), F.col("_edge"))
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.struct(*[picked[v].alias(v) for v in values]).alias(out),
                          picked.isNotNull().alias(f"{out}_exists"))
 
 
-def running_count(df: DataFrame, key: str, order: list[str], bucket: str, flag: str, out: str) -> DataFrame:
-    """Add ``out``: number of rows with ``flag`` true up to and including this row, per key."""
-    ordering = [F.col(c) for c in order]
-    inside_w = Window.partitionBy(key, bucket).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
-    flag_int = F.col(flag).cast("long")
-    staged = df.withColumn("_inside_count", F.sum(flag_int).over(inside_w))
-    per_bucket = df.groupBy(key, bucket).agg(F.sum(flag_int).alias("_bucket_count"))
-    before_w = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_before", F.coalesce(F.sum("_bucket_count").over(before_w), F.lit(0))).select(
-        key, bucket, "_before")
-    joined = staged.join(offsets, on=[staged[key].eqNullSafe(offsets[key]), staged[bucket] == offsets[bucket]],
-                         how="left").drop(offsets[key]).drop(offsets[bucket])
-    cols = [F.col(c) for c in df.columns]
-    return joined.select(*cols, (F.col("_before") + F.col("_inside_count")).alias(out))
+def number_and_next(df: DataFrame, key: str, order: list[str], next_value: str, number_out: str,
+                    next_out: str) -> DataFrame:
+    """Add ``number_out`` (1, 2, ... along the key's order) and ``next_out`` (``next_value`` of the next row).
+
+    ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``.
+    """
+    w = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
+    staged = (df.withColumn("_rn", F.row_number().over(w))
+              .withColumn("_inside_next", F.lead(next_value).over(w)))
+    first = F.struct(*[F.col(c) for c in order], F.col(next_value).alias("_v"))
+    across = Window.partitionBy(key).orderBy("_bucket")
+    summary = (df.filter("_hot").groupBy(key, "_bucket")
+               .agg(F.count(F.lit(1)).alias("_cnt"), F.min(first).alias("_first"))
+               .withColumn("_before", F.coalesce(F.sum("_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                                                 F.lit(0)))
+               .withColumn("_edge_next", F.lead("_first").over(across)["_v"])
+               .select(key, "_bucket", "_before", "_edge_next"))
+    joined = _join_summary(staged, summary, key)
+    return joined.select(*[F.col(c) for c in df.columns],
+                         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rn")).alias(number_out),
+                         F.coalesce(F.col("_inside_next"), F.col("_edge_next")).alias(next_out))

@@ -36,7 +36,7 @@ def _classify_once(lake: Lake, lines: DataFrame, commit_id: str) -> DataFrame:
     The scratch copy cuts the lineage, so bronze and quarantine are two cheap
     column-pruned scans instead of two parses of the raw text.
     """
-    classified = FD.classify_lines(lines).filter(F.col("klass") != FD.SKIPPED)
+    classified = FD.classify_lines(lines)
     scratch = lake.stage("_feed_classified", TableWrite(classified, "scratch"), commit_id)
     return lake.spark.read.parquet(scratch.path)
 

@@ -133,15 +133,22 @@ class Lake:
                   .select("table_name", "c.*"))
         return latest.collect()
 
-    def latest(self) -> dict[str, dict]:
-        """Latest committed version of every table: name -> commit fields."""
+    def latest(self, refresh: bool = False) -> dict[str, dict]:
+        """Latest committed version of every table: name -> commit fields.
+
+        The log is read once per lake object and kept up to date by its own
+        commits; ``refresh`` re-reads it (for example after another writer).
+        """
+        if self._latest_cache is not None and not refresh:
+            return dict(self._latest_cache)
         out = {}
         for r in self._commits():
             d = r.asDict()
             d["properties"] = json.loads(d["properties"] or "{}")
             d["metrics"] = json.loads(d["metrics"]) if d["metrics"] else None
             out[d["table_name"]] = d
-        return out
+        self._latest_cache = out
+        return dict(out)
 
     def exists(self, table: str) -> bool:
         return table in self.latest()
@@ -177,7 +184,7 @@ class Lake:
 
     def publish(self, staged: list[StagedTable], commit_id: str) -> dict[str, int]:
         """Make staged versions current in one commit record; returns stored row counts."""
-        previous = self.latest()
+        previous = self.latest(refresh=True)
         now = dt.datetime.now(dt.timezone.utc).isoformat()
         records, counts = [], {}
         for st in staged:
@@ -192,6 +199,10 @@ class Lake:
         # The commit point: one small file naming every new version.
         (self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self.commit_dir))
+        for r in records:
+            previous[r[2]] = dict(zip(COMMIT_SCHEMA.fieldNames(), r), properties=json.loads(r[5]),
+                                  metrics=json.loads(r[8]) if r[8] else None)
+        self._latest_cache = previous
         self.sync_catalog(names=[st.name for st in staged])
         return counts
 
