@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrlake.operators import feed as FD
+from hrlake.operators import keys as K
 from hrlake.plans import layers as L
 from hrlake.sinks.lake import Lake, TableWrite
 from hrlake.sources.tables import read_feed_lines
@@ -58,8 +59,7 @@ def ingest_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
         for p in seen_parts[1:]:
             seen = seen.unionByName(p)
         # Only keys of files present in this batch can collide.
-        seen = seen.join(lines.select("file_path").distinct(), "file_path", "left_semi")
-        lines = lines.join(seen, KEY, "left_anti")
+        lines = K.unseen(lines, K.restrict_to(seen, lines, ["file_path"]), KEY)
     commit_id = lake.new_commit_id()
     classified = _classify_once(lake, lines, commit_id)
     staged = [lake.stage(FEED_BRONZE, _bronze_write(FD.valid_rows(classified)), commit_id),

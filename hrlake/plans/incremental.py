@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from hrlake.operators import history as H
 from hrlake.operators import reports as R
+from hrlake.operators import keys as K
 from hrlake.operators.clean import clean_employees
+from hrlake.operators.lineage import checkpoint
 from hrlake.sinks.lake import Lake, TableWrite
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS, read_staff_records
 
@@ -44,10 +46,6 @@ REPORTING_RUN_TS = dt.datetime(2026, 5, 3, 6, 0, 0, tzinfo=dt.timezone.utc)
 HEADCOUNT_AT = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def _same_employee(left: DataFrame, right: DataFrame):
-    return left["employee_id"].eqNullSafe(right["employee_id"])
-
-
 def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS,
                   with_silver: bool = True) -> None:
     """Fold a batch of records into the current-state table (and its silver view).
@@ -60,8 +58,8 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     spark = lake.spark
     batch = batch.select(*[f.name for f in STAFF_RECORDS_SCHEMA.fields])
     ledger = lake.read_or_empty(CURRENT_LEDGER, LEDGER_SCHEMA)
-    new_ids = (batch.select("record_id", "employee_id").dropDuplicates(["record_id"])
-               .join(ledger.select("record_id"), "record_id", "left_anti"))
+    new_ids = K.unseen(batch.select("record_id", "employee_id").dropDuplicates(["record_id"]), ledger,
+                       ["record_id"])
     added = new_ids.groupBy("employee_id").agg(F.count(F.lit(1)).alias("new_records"))
     state = lake.read_or_empty(CURRENT, CURRENT_SCHEMA)
     merged = H.merge_latest(state, H.latest_records(batch).drop("records"), added)
@@ -76,10 +74,9 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     if with_silver:
         stored_state = spark.read.parquet(staged[0].path)
         touched = batch.select("employee_id").distinct()
-        touched_rows = stored_state.join(touched, _same_employee(stored_state, touched), "left_semi")
-        fresh = clean_employees(touched_rows, as_of, run_ts)
+        fresh = clean_employees(K.restrict_to(stored_state, touched, ["employee_id"]), as_of, run_ts)
         old = lake.read_or_empty(CURRENT_SILVER, fresh.schema)
-        kept = old.join(touched, _same_employee(old, touched), "left_anti")
+        kept = K.exclude(old, touched, ["employee_id"])
         staged.append(lake.stage(CURRENT_SILVER, TableWrite(
             kept.unionByName(fresh), "silver", {"quality": "silver"},
             "Silver for the current workforce: one cleaned row per employee"), commit_id))
@@ -97,12 +94,12 @@ def merge_history(lake: Lake, batch: DataFrame) -> None:
     """
     incoming = H.distinct_records(batch).select(*HISTORY_RECORD_SCHEMA.fieldNames())
     ledger = lake.read_or_empty(HISTORY_LEDGER, HISTORY_RECORD_SCHEMA)
-    new = incoming.join(ledger.select("record_id"), "record_id", "left_anti")
+    new = checkpoint(K.unseen(incoming, ledger, ["record_id"]))
     touched = new.select("employee_id").distinct()
-    own_records = ledger.join(touched, _same_employee(ledger, touched), "left_semi").unionByName(new)
+    own_records = K.restrict_to(ledger, touched, ["employee_id"]).unionByName(new)
     rebuilt = H.build_history(own_records)
     old = lake.read_or_empty(HISTORY, HISTORY_SCHEMA)
-    kept = old.join(touched, _same_employee(old, touched), "left_anti")
+    kept = K.exclude(old, touched, ["employee_id"])
     lake.commit({
         HISTORY: TableWrite(kept.unionByName(rebuilt), "silver", {"quality": "history"},
                             "Type 2 history of every employee id, one row per version"),

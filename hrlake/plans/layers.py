@@ -18,6 +18,7 @@ from hrlake.functions import enrich as E
 from hrlake.operators import reports as R
 from hrlake.operators.clean import clean_employees
 from hrlake.operators.expectations import metrics_rows, silver_rules
+from hrlake.operators.lineage import checkpoint
 from hrlake.sinks.lake import Lake, StagedTable, TableWrite
 
 BRONZE = "bronze_employees"
@@ -108,8 +109,10 @@ def refresh(spark: SparkSession, lake: Lake, bronze_source: DataFrame, as_of: dt
     staged.append(bronze)
     silver = lake.stage(SILVER, silver_write(spark.read.parquet(bronze.path), as_of, run_ts), commit_id)
     staged.append(silver)
-    stored_silver = spark.read.parquet(silver.path)
-    for table, df in R.gold_reports(stored_silver, run_ts).items():
+    # One scan of the stored silver into partial measures at the shared report
+    # grain (one row per label combination); all five reports finish from it.
+    grain = checkpoint(R.partials(spark.read.parquet(silver.path), R.REPORT_GRAIN))
+    for table, df in R.finish_gold_reports(grain, run_ts).items():
         staged.append(lake.stage(table, gold_write(table, df), commit_id))
     lake.publish(staged, commit_id)
     return stored_counts(spark, [s for s in staged if s.name in LAYER_TABLES])
