@@ -71,13 +71,19 @@ def silver_write(bronze: DataFrame, as_of: dt.date | None, run_ts: dt.datetime |
     """
     rules = silver_rules(as_of)
     obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-    silver = clean_employees(bronze, as_of, run_ts, check=check, rules=rules, metrics_name=obs)
+    # Cluster first, on the keys as silver will show them, so the rule counters
+    # and the write sit in the final (result) stage, whose counters Spark applies
+    # once per partition even when tasks are retried.
+    clustered = (bronze.withColumn("_c_department", F.coalesce("department", F.lit("Unknown")))
+                 .withColumn("_c_status", F.coalesce("status", F.lit("Unknown")))
+                 .hint("rebalance", "_c_department", "_c_status"))
+    silver = clean_employees(clustered, as_of, run_ts, check=check, rules=rules, metrics_name=obs)
 
     def metrics():
         return [dict(zip(("rule", "action", "passed", "failed"), row)) for row in metrics_rows(obs.get, rules)]
 
     return TableWrite(silver, "silver", {"quality": "silver"}, COMMENTS[SILVER],
-                      cluster_by=SILVER_CLUSTER_KEYS, metrics=metrics)
+                      sort_within=SILVER_CLUSTER_KEYS, metrics=metrics)
 
 
 def report_order(table: str, df: DataFrame) -> DataFrame:

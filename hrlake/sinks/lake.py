@@ -67,6 +67,7 @@ class TableWrite:
     properties: dict[str, str] = field(default_factory=dict)
     comment: str = ""
     cluster_by: tuple[str, ...] = ()
+    sort_within: tuple[str, ...] = ()
     mode: str = "replace"  # or "append"
     # Counters stored with the commit; a callable is evaluated after the write,
     # which is how metrics observed while writing are recorded.
@@ -174,9 +175,13 @@ class Lake:
         """Write one table to a new version folder without publishing it."""
         path = self._new_version_path(name, commit_id)
         obs = Observation(f"rows_{name}_{commit_id}")
-        df = w.df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        df = w.df
         if w.cluster_by:
             df = df.hint("rebalance", *w.cluster_by).sortWithinPartitions(*w.cluster_by)
+        elif w.sort_within:
+            df = df.sortWithinPartitions(*w.sort_within)
+        # Counted in the final stage, so retried tasks are counted once.
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         df.write.mode("errorifexists").parquet(path)
         rows = int(obs.get.get("rows", 0))
         metrics = w.metrics() if callable(w.metrics) else w.metrics
