@@ -63,6 +63,31 @@ def distinct_count(c: Column | str) -> Column:
     return F.count_distinct(_col(c))
 
 
+def rounded_stat(fn, c: Column | str, precision: int = 15, scale: int = 2) -> Column:
+    """``fn`` (an aggregate such as ``F.avg``, ``F.min``, ``F.max``) of ``c``, 0 when NULL,
+    rounded half-up to ``scale`` places, as decimal(precision, scale)."""
+    return F.round(F.coalesce(fn(_col(c)), F.lit(0)), scale).cast(f"decimal({precision},{scale})")
+
+
+def safe_percent(part: Column | str, whole: Column | str) -> Column:
+    """``part`` as a percentage of ``whole`` to 2 places; NULL for a zero whole."""
+    return percent(part, whole)
+
+
+def global_stats(df, measures: list[Column]):
+    """Whole-table aggregate with a row count: always exactly one row, also for empty input."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"), *measures)
+
+
+def grouped_stats(df, keys: list[str], measures: list[Column]):
+    """Headcount (``row_count``) and ``measures`` per combination of ``keys``.
+
+    A hash aggregate with map-side partial aggregation: one shuffle of at most
+    one partial row per key per task.
+    """
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), *measures)
+
+
 def mean_money(total: Column | str, n: Column | str) -> Column:
     """Mean of a double total over ``n`` rows, rounded half-up to 2 places; 0 when empty."""
     avg = F.when(_col(n) > 0, _col(total) / _col(n))

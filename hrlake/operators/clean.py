@@ -28,6 +28,17 @@ def stamp(run_ts: dt.datetime | None) -> Column:
     return F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
 
 
+def audit_stamp(df: DataFrame, column: str, run_ts: dt.datetime | None = None,
+                carry: tuple[str, str] | None = None) -> DataFrame:
+    """Stamp each row with the run time in ``column``; ``carry`` renames an upstream stamp.
+
+    For example ``audit_stamp(bronze, "silver_processed_timestamp", run_ts,
+    carry=("ingestion_timestamp", "bronze_ingestion_timestamp"))``.
+    """
+    out = df.withColumnRenamed(*carry) if carry else df
+    return out.withColumn(column, stamp(run_ts))
+
+
 def reporting_date(as_of: dt.date | None) -> Column:
     return F.current_date() if as_of is None else F.lit(as_of)
 

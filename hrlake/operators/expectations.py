@@ -75,8 +75,7 @@ def guarded_keep_condition(rules: list[Rule]) -> Column:
         return keep
     expr = None
     for r in fails:
-        msg = F.concat(F.lit(f"quality rule {r.name} failed for employee_id "),
-                       F.coalesce(F.col("employee_id").cast("string"), F.lit("NULL")))
+        msg = F.lit(f"quality rule {r.name} failed")
         expr = F.when(r.violation(), F.raise_error(msg)) if expr is None else expr.when(
             r.violation(), F.raise_error(msg))
     return expr.otherwise(keep)

@@ -84,7 +84,7 @@ def finish_breakdown(p: DataFrame, key: str, run_ts: dt.datetime | None = None,
     ]
     if with_stamp:
         cols.append(_ts(run_ts))
-    return m.select(*cols).orderBy(F.col("employee_count").desc(), F.col(key).asc())
+    return order_by_count(m.select(*cols), "employee_count", [key])
 
 
 def department_report(silver: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -103,9 +103,28 @@ def job_title_report(silver: DataFrame) -> DataFrame:
                             with_stamp=False)
 
 
+def share_of_total(df: DataFrame, count_col: str, out: str) -> DataFrame:
+    """Each row's ``count_col`` as a percentage of the column's grand total (2 places).
+
+    An unpartitioned window: apply it to aggregated rows (a few per label), never
+    to employee rows.
+    """
+    total = F.sum(count_col).over(Window.partitionBy())
+    return df.withColumn(out, M.percent(F.col(count_col), total))
+
+
+def order_by_count(df: DataFrame, count_col: str, keys: list[str]) -> DataFrame:
+    """Largest group first; ties broken by the keys."""
+    return df.orderBy(F.col(count_col).desc(), *[F.col(k).asc() for k in keys])
+
+
+def order_by_labels(df: DataFrame, col: str, labels: list[str]) -> DataFrame:
+    """Rows in the business order of ``labels``; unlisted labels last, by label."""
+    return df.orderBy(E.order_rank(col, labels), F.col(col))
+
+
 def _share_of_total(m: DataFrame) -> DataFrame:
-    total = F.sum("n").over(Window.partitionBy())
-    return m.withColumn("percentage_of_workforce", M.percent(F.col("n"), total))
+    return share_of_total(m, "n", "percentage_of_workforce")
 
 
 def finish_distribution(p: DataFrame, key: str, default: str, order_labels: list[str] | None,
@@ -126,7 +145,7 @@ def finish_distribution(p: DataFrame, key: str, default: str, order_labels: list
         M.mean_years("tenure_sum", "n").alias("avg_tenure_years"),
         _ts(run_ts),
     )
-    return out.orderBy(E.order_rank(key, order_labels), F.col(key))
+    return order_by_labels(out, key, order_labels)
 
 
 def salary_distribution(silver: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -159,7 +178,7 @@ def finish_status_report(p: DataFrame, run_ts: dt.datetime | None = None) -> Dat
         M.mean_years("tenure_sum", "n").alias("avg_tenure_years"),
         _ts(run_ts),
     )
-    return out.orderBy(F.col("employee_count").desc(), F.col("status"), F.col("is_active"))
+    return order_by_count(out, "employee_count", ["status", "is_active"])
 
 
 def status_report(silver: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -89,6 +89,41 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+# ---------------------------------------------------------------------------
+# Bronze
+# ---------------------------------------------------------------------------
+
+def start_ingest_stream(spark: SparkSession, path: str, lake: Lake, fmt: str = "parquet",
+                        schema: T.StructType = STAFF_RECORDS_SCHEMA, trigger: str | None = "available_now",
+                        name: str = "bronze", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append newly arrived record files under ``path`` to a bronze folder, each file once.
+
+    The schema is declared, never inferred; Spark's file sink and the
+    checkpoint make each file land in bronze exactly once across restarts.
+    """
+    if fmt == "parquet":
+        stream = _parquet_stream(spark, schema, path, max_files_per_trigger)
+    else:
+        reader = spark.readStream.format(fmt).schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.load(path)
+    writer = (stream.writeStream.format("parquet")
+              .option("path", lake.area(f"stream/{name}/data"))
+              .option("checkpointLocation", lake.area(f"stream/{name}/checkpoint"))
+              .outputMode("append"))
+    return _trigger(writer, trigger).start()
+
+
+def stream_ingest(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, fmt: str = "parquet",
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the delivered staff record files into bronze (catch up and stop); returns stored bronze."""
+    lake = lake or Lake.for_source(spark, source_dir, "stream-bronze")
+    path = table_path(source_dir, "staff_records")
+    _run(start_ingest_stream(spark, path, lake, fmt, max_files_per_trigger=max_files_per_trigger), wait=True)
+    return spark.read.parquet(lake.area("stream/bronze/data"))
+
+
 # ---------------------------------------------------------------------------
 # Silver
 # ---------------------------------------------------------------------------

@@ -47,6 +47,7 @@ QUERIES = {
     "feed_file_audit": feed_jobs.feed_file_audit,
     "feed_lateness": feed_jobs.feed_lateness,
     "feed_refresh_layers": feed_jobs.feed_refresh_layers,
+    "stream_ingest": streams.stream_ingest,
     "stream_silver": streams.stream_silver,
     "stream_rule_metrics": streams.stream_rule_metrics,
     "stream_summary_report": streams.stream_summary_report,
