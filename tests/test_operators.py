@@ -82,6 +82,6 @@ def test_table_helpers(spark, lake):
     assert stored.count() == 2
     name = f"{lake.database}.clustered"
     assert TB.read_layer(spark, name).count() == 2
-    props = {r["key"]: r["value"] for r in TB.tag_table(spark, name, "retagged", {"owner": "hr"}).collect()}
-    assert props["owner"] == "hr" and props["quality"] == "silver"
+    props = {r["key"]: r["value"] for r in TB.tag_table(spark, name, "retagged", {"steward": "hr"}).collect()}
+    assert props["steward"] == "hr" and props["quality"] == "silver"
     assert TB.materialize(df.limit(1), "clustered", lake, "silver").count() == 1
