@@ -88,7 +88,7 @@ def ingest_feed_lines(spark: SparkSession, source_dir: str, *, lake: Lake | None
 
 def feed_quarantine(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Landed lines that cannot become bronze rows, with the reason and first bad field."""
-    lake = _lake(spark, source_dir, lake, "feed-ingest")
+    lake = _lake(spark, source_dir, lake, "feed-quarantine")
     ingest_lines(lake, read_feed_lines(spark, source_dir))
     return read_feed_quarantine(lake)
 

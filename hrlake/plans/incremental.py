@@ -122,7 +122,7 @@ def current_employees(spark: SparkSession, source_dir: str, *, lake: Lake | None
 def current_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                    run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Silver of each employee's latest record only; employees whose latest record is dropped are absent."""
-    lake = _lake(spark, source_dir, lake, "current")
+    lake = _lake(spark, source_dir, lake, "current-silver")
     merge_current(lake, read_staff_records(spark, source_dir), as_of, run_ts)
     return lake.read(CURRENT_SILVER)
 
@@ -130,6 +130,7 @@ def current_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None =
 def current_department_report(spark: SparkSession, source_dir: str, *, lake: Lake | None = None,
                               as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS) -> DataFrame:
     """The department report over current employees: one row per person, not per record."""
+    lake = _lake(spark, source_dir, lake, "current-report")
     silver = current_silver(spark, source_dir, lake=lake, as_of=as_of, run_ts=run_ts)
     return R.department_report(silver, run_ts)
 
@@ -143,12 +144,14 @@ def employee_history(spark: SparkSession, source_dir: str, *, lake: Lake | None
 
 def status_transitions(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Employment status changes between consecutive versions, per (from, to) pair."""
+    lake = _lake(spark, source_dir, lake, "history-transitions")
     return H.status_transitions(employee_history(spark, source_dir, lake=lake))
 
 
 def headcount_as_of(spark: SparkSession, source_dir: str, *, at: dt.datetime = HEADCOUNT_AT,
                     lake: Lake | None = None) -> DataFrame:
     """Who was employed where at ``at``: headcount per department from the history."""
+    lake = _lake(spark, source_dir, lake, "history-headcount")
     return H.headcount_as_of(employee_history(spark, source_dir, lake=lake), at)
 
 

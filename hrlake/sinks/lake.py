@@ -31,6 +31,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Version of the table and commit layout; part of every default lake path.
+LAYOUT_VERSION = "v1"
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("commit_id", T.StringType()),
     T.StructField("committed_at", T.StringType()),
@@ -101,7 +104,7 @@ class Lake:
         incremental jobs never mixes two feeds.
         """
         tag = _source_tag(source)
-        root = f"{storage_base(spark)}/hrlake/{purpose}-{tag}"
+        root = f"{storage_base(spark)}/hrlake/{LAYOUT_VERSION}/{purpose}-{tag}"
         database = re.sub(r"[^a-z0-9_]", "_", f"hr_{purpose}_{tag}".lower())
         return cls(spark, root, database)
 

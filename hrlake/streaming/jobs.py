@@ -165,7 +165,7 @@ def record_silver_metrics(lake: Lake, query: StreamingQuery, as_of=REPORTING_DAT
 def stream_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                   run_ts=REPORTING_RUN_TS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream staff records into silver (catch up and stop); returns the stored silver rows."""
-    lake = lake or Lake.for_source(spark, source_dir, "stream")
+    lake = lake or Lake.for_source(spark, source_dir, "stream-silver")
     stream = read_records_stream(spark, table_path(source_dir, "staff_records"), max_files_per_trigger)
     q = _run(start_silver_stream(stream, lake, as_of, run_ts), wait=True)
     record_silver_metrics(lake, q, as_of)
@@ -201,7 +201,7 @@ def start_report_stream(stream: DataFrame, lake: Lake, tables: list[str], as_of=
 def stream_reports(spark: SparkSession, source_dir: str, tables: list[str], *, lake: Lake | None = None,
                    as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS, max_files_per_trigger: int | None = None,
                    name: str = "reports") -> dict[str, DataFrame]:
-    lake = lake or Lake.for_source(spark, source_dir, "stream")
+    lake = lake or Lake.for_source(spark, source_dir, f"stream-{name}")
     stream = read_records_stream(spark, table_path(source_dir, "staff_records"), max_files_per_trigger)
     _run(start_report_stream(stream, lake, tables, as_of, run_ts, name=name), wait=True)
     return {t: L.report_order(t, lake.read(t)) for t in tables}
@@ -267,7 +267,7 @@ def start_rule_metrics_stream(stream: DataFrame, lake: Lake, as_of=REPORTING_DAT
 def stream_rule_metrics(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running passed and failed totals per rule while records stream in."""
-    lake = lake or Lake.for_source(spark, source_dir, "stream")
+    lake = lake or Lake.for_source(spark, source_dir, "stream-rule-metrics")
     stream = read_records_stream(spark, table_path(source_dir, "staff_records"), max_files_per_trigger)
     _run(start_rule_metrics_stream(stream, lake, as_of), wait=True)
     rules = silver_rules(as_of)
