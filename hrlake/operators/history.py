@@ -100,16 +100,21 @@ def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     )
 
 
-def status_transitions(history: DataFrame) -> DataFrame:
-    """Status changes between consecutive versions, counted per (from, to) pair.
+def consecutive_versions(history: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs of consecutive versions (v, v + 1) of each employee with ``columns`` of both.
 
-    Consecutive versions are matched with an equi-join on (employee_id,
-    version), a unique key, so no employee's versions meet in one task.
+    Matched with an equi-join on (employee_id, version), a unique key, so no
+    employee's versions meet in one task. Columns come out as ``from_<c>`` and ``to_<c>``.
     """
-    a = history.select("employee_id", "version", F.col("status").alias("from_status"))
+    a = history.select("employee_id", "version", *[F.col(c).alias(f"from_{c}") for c in columns])
     b = history.select(F.col("employee_id").alias("_e"), (F.col("version") - 1).alias("_v"),
-                       F.col("status").alias("to_status"))
-    pairs = a.join(b, a["employee_id"].eqNullSafe(b["_e"]) & (a["version"] == b["_v"]))
+                       F.col("valid_from").alias("changed_at"), *[F.col(c).alias(f"to_{c}") for c in columns])
+    return a.join(b, a["employee_id"].eqNullSafe(b["_e"]) & (a["version"] == b["_v"])).drop("_e", "_v")
+
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """Status changes between consecutive versions, counted per (from, to) pair."""
+    pairs = consecutive_versions(history, ["status"])
     return (pairs.filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
             .groupBy("from_status", "to_status")
             .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("employee_id").alias("employees"))
@@ -117,6 +122,36 @@ def status_transitions(history: DataFrame) -> DataFrame:
             .orderBy(F.col("transitions").desc(), "from_status", "to_status"))
 
 
+def department_transfers(history: DataFrame) -> DataFrame:
+    """Department changes between consecutive versions, per (from, to) department pair."""
+    pairs = consecutive_versions(history, ["department"])
+    return (pairs.filter(~F.col("from_department").eqNullSafe(F.col("to_department")))
+            .groupBy("from_department", "to_department")
+            .agg(F.count(F.lit(1)).alias("transfers"), F.count_distinct("employee_id").alias("employees"))
+            .select("from_department", "to_department", "transfers", F.col("employees").cast("long"))
+            .orderBy(F.col("transfers").desc(), "from_department", "to_department"))
+
+
+def salary_changes(history: DataFrame) -> DataFrame:
+    """Pay changes between consecutive versions, per department of the later version.
+
+    Only pairs with both salaries known and different count. ``avg_change_pct`` is
+    the mean of (new - old) / old * 100 over the changes, rounded half-up to 2 places.
+    """
+    pairs = consecutive_versions(history, ["salary", "department"])
+    changed = pairs.filter(F.col("from_salary").isNotNull() & F.col("to_salary").isNotNull()
+                           & (F.col("from_salary") != F.col("to_salary")) & (F.col("from_salary") > 0))
+    pct = (F.col("to_salary") - F.col("from_salary")) / F.col("from_salary") * F.lit(100.0)
+    return (changed.groupBy(F.coalesce(F.col("to_department"), F.lit("Unknown")).alias("department"))
+            .agg(F.count(F.lit(1)).alias("changes"),
+                 F.count_if(F.col("to_salary") > F.col("from_salary")).alias("raises"),
+                 F.count_if(F.col("to_salary") < F.col("from_salary")).alias("cuts"),
+                 F.count_distinct("employee_id").alias("employees"),
+                 F.round(F.avg(pct), 2).alias("avg_change_pct"))
+            .select("department", "changes", "raises", "cuts", F.col("employees").cast("long"), "avg_change_pct")
+            .orderBy(F.col("changes").desc(), "department"))
+
+
 def headcount_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     """Point-in-time headcount per department from the versions valid at ``at``."""
     at_col = F.lit(at).cast("timestamp")

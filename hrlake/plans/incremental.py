@@ -148,6 +148,18 @@ def status_transitions(spark: SparkSession, source_dir: str, *, lake: Lake | Non
     return H.status_transitions(employee_history(spark, source_dir, lake=lake))
 
 
+def department_transfers(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
+    """Moves between departments across consecutive versions of each employee."""
+    lake = _lake(spark, source_dir, lake, "history-transfers")
+    return H.department_transfers(employee_history(spark, source_dir, lake=lake))
+
+
+def salary_changes(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
+    """Raises and cuts across consecutive versions, per department."""
+    lake = _lake(spark, source_dir, lake, "history-pay")
+    return H.salary_changes(employee_history(spark, source_dir, lake=lake))
+
+
 def headcount_as_of(spark: SparkSession, source_dir: str, *, at: dt.datetime = HEADCOUNT_AT,
                     lake: Lake | None = None) -> DataFrame:
     """Who was employed where at ``at``: headcount per department from the history."""

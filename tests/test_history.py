@@ -123,3 +123,28 @@ def test_transitions_and_headcount(spark, recs):
     naive = at.replace(tzinfo=None)
     valid = [v for v in brute if v[12] <= naive and (v[13] is None or v[13] > naive)]
     assert sum(got.values()) == len(valid) == len({v[0] for v in valid})
+
+
+def test_salary_changes_against_brute_force(spark, recs):
+    hist = H.build_history(spark.createDataFrame(recs, STAFF_RECORDS_SCHEMA))
+    by_emp = {}
+    for v in brute_history(recs):
+        by_emp.setdefault(v[0], []).append(v)
+    expected = {}
+    for vs in by_emp.values():
+        vs.sort(key=lambda v: v[1])
+        for a, b in zip(vs, vs[1:]):
+            old, new = a[8], b[8]
+            if old is not None and new is not None and old != new and old > 0:
+                d = expected.setdefault(b[7] or "Unknown", [0, 0, 0, set(), []])
+                d[0] += 1
+                d[1] += new > old
+                d[2] += new < old
+                d[3].add(b[0])
+                d[4].append((new - old) / old * 100.0)
+    got = {r["department"]: r for r in H.salary_changes(hist).collect()}
+    assert set(got) == set(expected)
+    for dept, (n, up, down, emps, pcts) in expected.items():
+        r = got[dept]
+        assert (r["changes"], r["raises"], r["cuts"], r["employees"]) == (n, up, down, len(emps - {None}))
+        assert abs(r["avg_change_pct"] - sum(pcts) / len(pcts)) < 0.006
