@@ -136,7 +136,7 @@ def test_salary_changes_against_brute_force(spark, recs):
         for a, b in zip(vs, vs[1:]):
             old, new = a[8], b[8]
             if old is not None and new is not None and old != new and old > 0:
-                d = expected.setdefault(b[7] or "Unknown", [0, 0, 0, set(), []])
+                d = expected.setdefault(b[6] or "Unknown", [0, 0, 0, set(), []])
                 d[0] += 1
                 d[1] += new > old
                 d[2] += new < old
