@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.operators.audits import utc_date
+from hrlake.operators.keys import small_side
 from hrlake.operators.lineage import checkpoint
 from hrlake.operators.sequence import (DEFAULT_BUCKET_SECONDS, DEFAULT_HOT_ROWS, mark_hot_keys, number_and_next,
                                        with_previous)
@@ -75,25 +76,41 @@ def merge_latest(current: DataFrame, incoming_latest: DataFrame, added: DataFram
 
 
 def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                  hot_rows: int = DEFAULT_HOT_ROWS, anchors: DataFrame | None = None) -> DataFrame:
     """Versions of every employee from its distinct records (type 2 history).
 
     A record opens a version when it is the employee's first or any tracked
     column differs from the previous record (NULLs compare equal). Versions
     are numbered in (ingestion_timestamp, record_id) order; each is valid
     until the next version starts.
+
+    ``anchors`` continues stored timelines: per employee_id, ``_base_version``
+    (the last version kept before these records) and ``_anchor`` (a struct of
+    its tracked values). The first record is compared with the anchor and
+    version numbers continue after the base.
     """
     order = ["ingestion_timestamp", "record_id"]
     recs = distinct_records(records).select("employee_id", "record_id", *TRACKED_COLUMNS, "ingestion_timestamp")
     recs = checkpoint(mark_hot_keys(recs, "employee_id", "ingestion_timestamp", hot_rows, bucket_seconds))
     with_prev = with_previous(recs, "employee_id", order, TRACKED_COLUMNS, "_prev")
+    base = F.lit(0)
+    if anchors is not None:
+        a = small_side(anchors.select(F.col("employee_id").alias("_a_emp"), "_base_version", "_anchor"))
+        with_prev = (with_prev.join(a, with_prev["employee_id"].eqNullSafe(a["_a_emp"]), "left").drop("_a_emp")
+                     .withColumn("_prev", F.when(F.col("_prev_exists"), F.col("_prev")).otherwise(F.col("_anchor")))
+                     .withColumn("_prev_exists", F.col("_prev_exists") | F.col("_anchor").isNotNull())
+                     .drop("_anchor"))
+        base = F.coalesce(F.col("_base_version"), F.lit(0))
     changed = F.lit(False)
     for c in TRACKED_COLUMNS:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-    versions = checkpoint(with_prev.filter(~F.col("_prev_exists") | changed).drop("_prev", "_prev_exists"))
-    numbered = number_and_next(versions, "employee_id", order, "ingestion_timestamp", "version", "_next_ts")
+    versions = checkpoint(with_prev.filter(~F.col("_prev_exists") | changed)
+                          .withColumn("_base", base).drop("_prev", "_prev_exists"))
+    numbered = number_and_next(versions.drop("_base_version") if anchors is not None else versions,
+                               "employee_id", order, "ingestion_timestamp", "version", "_next_ts")
     return numbered.select(
-        "employee_id", F.col("version").cast("int"), "record_id", *TRACKED_COLUMNS,
+        "employee_id", (F.col("_base") + F.col("version")).cast("int").alias("version"), "record_id",
+        *TRACKED_COLUMNS,
         F.col("ingestion_timestamp").alias("valid_from"),
         F.col("_next_ts").alias("valid_to"),
         F.col("_next_ts").isNull().alias("is_current"),

@@ -84,24 +84,48 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     lake.publish(staged, commit_id)
 
 
-def merge_history(lake: Lake, batch: DataFrame) -> None:
+def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_ROWS) -> None:
     """Fold a batch of records into the stored type 2 history.
 
-    The history of every employee with a new record is rebuilt from that
-    employee's distinct records (stored ledger plus the batch), so a late
-    record opens a version between two others and shortens the interval it
-    falls in. Employees without new records keep their stored versions.
+    Only the tail of each touched timeline is re-sequenced: from the earliest
+    new record of an employee onward, its stored and new records are numbered
+    again, continuing from the version open just before (the anchor), whose
+    validity is then closed at the first new version. A late record therefore
+    opens a version between two others and shortens the interval it falls in,
+    while the work per batch grows with the late window, not with an
+    employee's whole history (a placeholder id with millions of records
+    included). Employees without new records keep their stored versions.
     """
+    order = F.struct("ingestion_timestamp", "record_id")
     incoming = H.distinct_records(batch).select(*HISTORY_RECORD_SCHEMA.fieldNames())
     ledger = lake.read_or_empty(HISTORY_LEDGER, HISTORY_RECORD_SCHEMA)
     new = checkpoint(K.unseen(incoming, ledger, ["record_id"]))
-    touched = new.select("employee_id").distinct()
-    own_records = K.restrict_to(ledger, touched, ["employee_id"]).unionByName(new)
-    rebuilt = H.build_history(own_records)
+    # Per touched employee, where its timeline must be re-sequenced from.
+    starts = K.small_side(checkpoint(new.groupBy("employee_id").agg(F.min(order).alias("_t0"))))
+    s = starts.withColumnRenamed("employee_id", "_s_emp")
     old = lake.read_or_empty(HISTORY, HISTORY_SCHEMA)
-    kept = K.exclude(old, touched, ["employee_id"])
+    old_t = old.join(s, old["employee_id"].eqNullSafe(s["_s_emp"]), "left").drop("_s_emp")
+    kept = old_t.filter(F.col("_t0").isNull() | (F.struct(F.col("valid_from"), F.col("record_id")) < F.col("_t0")))
+    anchors = (kept.filter(F.col("_t0").isNotNull()).groupBy("employee_id")
+               .agg(F.max(F.struct("version", *TRACKED_COLUMNS)).alias("_last"))
+               .select("employee_id", F.col("_last.version").alias("_base_version"),
+                       F.struct(*[F.col(f"_last.{c}").alias(c) for c in TRACKED_COLUMNS]).alias("_anchor")))
+    stored_tail = (ledger.join(s, ledger["employee_id"].eqNullSafe(s["_s_emp"]))
+                   .filter(order >= F.col("_t0")).drop("_s_emp", "_t0"))
+    rebuilt = H.build_history(stored_tail.unionByName(new), anchors=anchors, hot_rows=hot_rows)
+    first_new = (rebuilt.groupBy("employee_id").agg(F.min("valid_from").alias("_first"))
+                 .withColumnRenamed("employee_id", "_f_emp"))
+    last_kept = anchors.select(F.col("employee_id").alias("_l_emp"), F.col("_base_version").alias("_l_version"))
+    closed = (kept.join(K.small_side(last_kept), kept["employee_id"].eqNullSafe(last_kept["_l_emp"])
+                        & (kept["version"] == last_kept["_l_version"]), "left")
+              .join(K.small_side(first_new), kept["employee_id"].eqNullSafe(first_new["_f_emp"]), "left"))
+    reopened = F.col("_l_version").isNotNull()
+    history = closed.select(
+        *[F.when(reopened, F.col("_first")).otherwise(F.col("valid_to")).alias(c) if c == "valid_to"
+          else F.when(reopened, F.col("_first").isNull()).otherwise(F.col("is_current")).alias(c) if c == "is_current"
+          else F.col(c) for c in HISTORY_SCHEMA.fieldNames()])
     lake.commit({
-        HISTORY: TableWrite(kept.unionByName(rebuilt), "silver", {"quality": "history"},
+        HISTORY: TableWrite(history.unionByName(rebuilt), "silver", {"quality": "history"},
                             "Type 2 history of every employee id, one row per version"),
         HISTORY_LEDGER: TableWrite(new, "silver", {"quality": "ledger"},
                                    "Distinct records already merged into the history", mode="append"),

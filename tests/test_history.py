@@ -91,13 +91,14 @@ def test_latest_records_equal_brute_force(spark, recs):
     assert rows_of(H.latest_records(df)) == brute_current(recs)
 
 
-def test_merges_in_any_batch_split_equal_the_full_result(spark, lake, recs):
-    rnd = random.Random(3)
-    batches = [recs[i::4] for i in range(4)]
+@pytest.mark.parametrize("splits,hot_rows", [(4, 1_000_000), (7, 3)])
+def test_merges_in_any_batch_split_equal_the_full_result(spark, lake, recs, splits, hot_rows):
+    rnd = random.Random(splits)
+    batches = [recs[i::splits] for i in range(splits)]
     rnd.shuffle(batches)
     for b in batches + [batches[0]]:            # the last batch is a replay
         part = spark.createDataFrame(b, STAFF_RECORDS_SCHEMA)
-        I.merge_history(lake, part)
+        I.merge_history(lake, part, hot_rows=hot_rows)
         I.merge_current(lake, part, with_silver=False)
     assert rows_of(lake.read(I.HISTORY)) == brute_history(recs)
     assert rows_of(lake.read(I.CURRENT)) == brute_current(recs)
