@@ -21,6 +21,8 @@ def build_session(master: str | None = None, app_name: str = "hrlake", shuffle_p
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Let Spark remove the checkpoint files this application wrote once unused.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
