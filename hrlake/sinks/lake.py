@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Version of the table and commit layout; part of every default lake path.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
+# A snapshot of the latest commits is written once this many newer commits exist.
+SNAPSHOT_EVERY = 64
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("commit_id", T.StringType()),
@@ -47,6 +49,10 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+LOG_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("c", T.StringType())])
+SNAPSHOT_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("upto", T.StringType())])
+
+
 def storage_base(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints, else the warehouse folder."""
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -113,6 +119,10 @@ class Lake:
     def commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def snapshot_dir(self) -> str:
+        return f"{self.root}/_snapshots"
+
     def area(self, name: str) -> str:
         """A folder of the lake for auxiliary state, such as stream checkpoints."""
         return f"{self.root}/{name}"
@@ -121,21 +131,50 @@ class Lake:
         return f"{self.root}/tables/{table}/{commit_id}"
 
     # -- reading -------------------------------------------------------------
-    def _commits(self):
+    def _read_log(self, path: str, schema: T.StructType):
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_dir)
-        except Exception as exc:  # the log does not exist before the first commit
+            return self.spark.read.schema(schema).json(path)
+        except Exception as exc:  # the folder does not exist before its first file
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                # Start an empty log so later reads find it.
-                self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(self.commit_dir)
-                return []
+                return None
             raise
+
+    def _commits(self):
+        """Latest commit of every table: the newest snapshot plus the commits after it.
+
+        Each commit is one folder ``_commits/c=<commit_id>``, so the commits
+        newer than the snapshot are found by partition pruning and only those
+        files are read; a long-running stream committing every micro-batch
+        keeps reads short.
+        """
+        upto = None
+        base = None
+        snaps = self._read_log(self.snapshot_dir, SNAPSHOT_SCHEMA)
+        if snaps is not None:
+            upto = snaps.agg(F.max("upto")).first()[0]
+            if upto is not None:
+                base = snaps.filter(F.col("upto") == upto).drop("upto")
+        log = self._read_log(self.commit_dir, LOG_SCHEMA)
+        newer = None
+        if log is not None:
+            newer = log if upto is None else log.filter(F.col("c") > upto)
+            newer = newer.drop("c")
+        parts = [p for p in (base, newer) if p is not None]
+        if not parts:
+            return []
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         # One row per table holding its most recent commit; bounded by the number of tables.
-        latest = (log.groupBy("table_name")
+        latest = (rows.groupBy("table_name")
                   .agg(F.max(F.struct("commit_id", "committed_at", "paths", "layer", "properties",
                                       "comment", "row_count", "metrics")).alias("c"))
                   .select("table_name", "c.*"))
-        return latest.collect()
+        out = latest.collect()
+        if newer is not None and newer.select("commit_id").distinct().count() >= SNAPSHOT_EVERY:
+            newest = max(r["commit_id"] for r in out)
+            rows = [tuple(r[f] for f in COMMIT_SCHEMA.fieldNames()) for r in out]
+            (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite")
+             .json(f"{self.snapshot_dir}/upto={newest}"))
+        return out
 
     def latest(self, refresh: bool = False) -> dict[str, dict]:
         """Latest committed version of every table: name -> commit fields.
@@ -206,7 +245,7 @@ class Lake:
                             json.dumps(st.metrics, sort_keys=True) if st.metrics is not None else None))
         # The commit point: one small file naming every new version.
         (self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.commit_dir))
+         .write.mode("errorifexists").json(f"{self.commit_dir}/c={commit_id}"))
         for r in records:
             previous[r[2]] = dict(zip(COMMIT_SCHEMA.fieldNames(), r), properties=json.loads(r[5]),
                                   metrics=json.loads(r[8]) if r[8] else None)
