@@ -78,6 +78,8 @@ class TableWrite:
     cluster_by: tuple[str, ...] = ()
     sort_within: tuple[str, ...] = ()
     mode: str = "replace"  # or "append"
+    # Streaming micro-batch that produced the rows; recorded in the version's folder name.
+    batch_id: int | None = None
     # Counters stored with the commit; a callable is evaluated after the write,
     # which is how metrics observed while writing are recorded.
     metrics: dict | Callable[[], dict] | None = None
@@ -127,7 +129,9 @@ class Lake:
         """A folder of the lake for auxiliary state, such as stream checkpoints."""
         return f"{self.root}/{name}"
 
-    def _new_version_path(self, table: str, commit_id: str) -> str:
+    def _new_version_path(self, table: str, commit_id: str, batch_id: int | None = None) -> str:
+        if batch_id is not None:
+            return f"{self.root}/tables/{table}/batch={batch_id}-{commit_id}"
         return f"{self.root}/tables/{table}/{commit_id}"
 
     # -- reading -------------------------------------------------------------
@@ -193,6 +197,12 @@ class Lake:
         self._latest_cache = out
         return dict(out)
 
+    def has_batch(self, table: str, batch_id: int) -> bool:
+        """True when an appended version of ``table`` from micro-batch ``batch_id`` is committed."""
+        info = self.latest(refresh=True).get(table)
+        marker = f"/batch={batch_id}-"
+        return info is not None and any(marker in p for p in info["paths"])
+
     def exists(self, table: str) -> bool:
         return table in self.latest()
 
@@ -215,7 +225,7 @@ class Lake:
 
     def stage(self, name: str, w: TableWrite, commit_id: str) -> StagedTable:
         """Write one table to a new version folder without publishing it."""
-        path = self._new_version_path(name, commit_id)
+        path = self._new_version_path(name, commit_id, w.batch_id)
         obs = Observation(f"rows_{name}_{commit_id}")
         df = w.df
         if w.cluster_by:

@@ -4,9 +4,9 @@ Every job reads its source with a declared schema, keeps its progress in a
 checkpoint folder inside the lake, and is safe to stop and restart: each
 micro-batch is either applied exactly once or replayed with the same result.
 
-* ``stream_silver`` appends cleaned rows through Spark's file sink, whose
-  commit log makes the output exactly-once; the rule counters ride along as
-  named ``observe`` metrics and are stored per micro-batch.
+* ``stream_silver`` appends each micro-batch's cleaned rows and its rule
+  counters (observed while the rows are written) in one commit named by the
+  batch id, so a replayed batch is recognised and stored exactly once.
 * ``stream_reports`` keeps one streaming aggregate of combinable partial
   measures at the report grain (its state grows with label combinations, not
   rows) and republishes the finished reports after every micro-batch.
@@ -24,15 +24,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hrlake.functions import measures as M
 from hrlake.operators import reports as R
-from hrlake.operators.clean import clean_employees, output_rule_frame
+from hrlake.operators.clean import SILVER_COLUMNS, clean_employees, output_rule_frame
 from hrlake.operators.expectations import expectation_metrics, metrics_rows, silver_rules
 from hrlake.plans import feed_jobs as FJ
 from hrlake.plans import incremental as I
@@ -44,6 +45,11 @@ REPORTING_DATE = dt.date(2026, 5, 3)
 REPORTING_RUN_TS = dt.datetime(2026, 5, 3, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 STREAM_RULE_TOTALS = "stream_rule_totals"
+SILVER_SCHEMA = T.StructType([
+    T.StructField(c, t) for c, t in zip(SILVER_COLUMNS, [
+        T.StringType(), T.StringType(), T.StringType(), T.StringType(), T.StringType(), T.StringType(),
+        T.StringType(), T.StringType(), T.FloatType(), T.StringType(), T.DateType(), T.DecimalType(10, 2),
+        T.StringType(), T.StringType(), T.BooleanType(), T.TimestampType(), T.TimestampType()])])
 STREAM_SILVER_METRICS = "stream_silver_batch_metrics"
 
 BATCH_METRICS_SCHEMA = T.StructType([
@@ -128,38 +134,39 @@ def stream_ingest(spark: SparkSession, source_dir: str, *, lake: Lake | None = N
 # Silver
 # ---------------------------------------------------------------------------
 
+STREAM_SILVER = "stream_silver"
+
+
 def start_silver_stream(stream: DataFrame, lake: Lake, as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS,
                         trigger: str | None = "available_now", name: str = "silver") -> StreamingQuery:
-    """Clean and check records as they arrive, appending silver rows to the lake's stream area.
+    """Clean and check records as they arrive, appending silver rows and per-batch rule counts.
 
-    A fail-rule violation stops the query before its micro-batch is committed.
-    Per-batch rule counters are published as the observed metric ``silver_rules``.
+    Each micro-batch's silver rows and its eight rule counts (observed over
+    every input row, before drops) are published in one commit named by the
+    batch id. A batch replayed after a failure finds its commit and is
+    skipped, so rows are stored exactly once; a fail-rule violation raises
+    before anything of that batch is published and stops the query.
     """
     rules = silver_rules(as_of)
-    silver = clean_employees(stream, as_of, run_ts, rules=rules, metrics_name="silver_rules")
-    writer = (silver.writeStream.format("parquet")
-              .option("path", lake.area(f"stream/{name}/data"))
-              .option("checkpointLocation", lake.area(f"stream/{name}/checkpoint"))
-              .outputMode("append"))
-    return _trigger(writer, trigger).start()
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if lake.has_batch(STREAM_SILVER, batch_id):
+            return
+        obs = Observation(f"stream_silver_{batch_id}_{uuid.uuid4().hex[:6]}")
+        silver = clean_employees(batch, as_of, run_ts, rules=rules, metrics_name=obs)
+        commit_id = lake.new_commit_id()
+        rows_staged = lake.stage(STREAM_SILVER, TableWrite(silver, "silver", {"quality": "silver"},
+                                                           "Silver rows appended by the stream", mode="append",
+                                                           batch_id=batch_id), commit_id)
+        counts = [(int(batch_id), *m) for m in metrics_rows(obs.get, rules)]
+        metrics = lake.stage(STREAM_SILVER_METRICS, TableWrite(
+            lake.spark.createDataFrame(counts, BATCH_METRICS_SCHEMA), "silver", {"quality": "metrics"},
+            "Per-micro-batch rule counts of streamed silver", mode="append", batch_id=batch_id), commit_id)
+        lake.publish([rows_staged, metrics], commit_id)
 
-def record_silver_metrics(lake: Lake, query: StreamingQuery, as_of=REPORTING_DATE) -> None:
-    """Store the per-micro-batch rule counts reported by a finished silver query."""
-    rules = silver_rules(as_of)
-    rows = []
-    for p in query.recentProgress:
-        observed = (p.observedMetrics or {}).get("silver_rules") if hasattr(p, "observedMetrics") else None
-        if observed is None:
-            continue
-        counts = observed.asDict() if hasattr(observed, "asDict") else dict(observed)
-        for rule, action, passed, failed in metrics_rows(counts, rules):
-            rows.append((int(p.batchId), rule, action, passed, failed))
-    if rows:
-        df = lake.spark.createDataFrame(rows, BATCH_METRICS_SCHEMA)
-        lake.commit({STREAM_SILVER_METRICS: TableWrite(df, "silver", {"quality": "metrics"},
-                                                       "Per-micro-batch rule counts of streamed silver",
-                                                       mode="append")})
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation",
+                                                           lake.area(f"stream/{name}/checkpoint"))
+    return _trigger(writer, trigger).start()
 
 
 def stream_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
@@ -167,9 +174,9 @@ def stream_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None = N
     """Stream staff records into silver (catch up and stop); returns the stored silver rows."""
     lake = lake or Lake.for_source(spark, source_dir, "stream-silver")
     stream = read_records_stream(spark, table_path(source_dir, "staff_records"), max_files_per_trigger)
-    q = _run(start_silver_stream(stream, lake, as_of, run_ts), wait=True)
-    record_silver_metrics(lake, q, as_of)
-    return spark.read.parquet(lake.area("stream/silver/data"))
+    _run(start_silver_stream(stream, lake, as_of, run_ts), wait=True)
+    lake.latest(refresh=True)
+    return lake.read_or_empty(STREAM_SILVER, SILVER_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

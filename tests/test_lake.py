@@ -77,3 +77,12 @@ def test_commit_log_snapshots_keep_reads_short(spark, lake, monkeypatch):
     fresh = Lake(spark, lake.root, lake.database)
     assert fresh.read("t0").count() == 7 and fresh.read("t1").count() == 8
     assert spark.read.json(lake.snapshot_dir).select("upto").distinct().count() >= 2
+
+
+def test_batches_are_recognised_for_replays(spark, lake):
+    cid = lake.new_commit_id()
+    st = lake.stage("appended", TableWrite(spark.range(2).toDF("x"), "silver", mode="append", batch_id=7), cid)
+    assert not lake.has_batch("appended", 7)
+    lake.publish([st], cid)
+    assert lake.has_batch("appended", 7) and not lake.has_batch("appended", 8)
+    assert not lake.has_batch("appended", 70) or lake.has_batch("appended", 7)

@@ -96,4 +96,6 @@ def test_stream_silver_stops_on_a_fail_rule(spark, tmp_path):
     spark.createDataFrame([bad], STAFF_RECORDS_SCHEMA).write.mode("append").parquet(str(src / "staff_records.parquet"))
     with pytest.raises(Exception, match="valid_employee_id"):
         S.stream_silver(spark, str(src), lake=lake)
-    assert spark.read.parquet(lake.area("stream/silver/data")).count() == 1
+    stored = Lake(spark, lake.root, lake.database)
+    assert stored.read(S.STREAM_SILVER).count() == 1
+    assert stored.read(S.STREAM_SILVER_METRICS).count() == 8   # the first batch's eight rules only
