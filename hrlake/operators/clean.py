@@ -40,6 +40,7 @@ def audit_stamp(df: DataFrame, column: str, run_ts: dt.datetime | None = None,
 
 
 def reporting_date(as_of: dt.date | None) -> Column:
+    """The reporting date literal, or the query's current date."""
     return F.current_date() if as_of is None else F.lit(as_of)
 
 

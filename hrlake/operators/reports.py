@@ -154,6 +154,7 @@ def salary_distribution(silver: DataFrame, run_ts: dt.datetime | None = None) ->
 
 
 def finish_salary_distribution(p: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The salary band report from partial measures keyed by salary_band (or finer)."""
     return finish_distribution(p, "salary_band", E.NO_SALARY_BAND, E.SALARY_BAND_ORDER, run_ts)
 
 
@@ -163,6 +164,7 @@ def tenure_distribution(silver: DataFrame, run_ts: dt.datetime | None = None) ->
 
 
 def finish_tenure_distribution(p: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The tenure category report from partial measures keyed by tenure_category (or finer)."""
     return finish_distribution(p, "tenure_category", "Unknown", E.TENURE_ORDER, run_ts)
 
 
@@ -182,6 +184,7 @@ def finish_status_report(p: DataFrame, run_ts: dt.datetime | None = None) -> Dat
 
 
 def status_report(silver: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Headcount, share, pay and tenure per employment status as typed, with its active flag."""
     return finish_status_report(partials(silver, ["status", "is_active"]), run_ts)
 
 

@@ -68,10 +68,12 @@ def ingest_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
 
 
 def read_feed_bronze(lake: Lake) -> DataFrame:
+    """Stored bronze rows parsed from the feed, in bronze column order."""
     return lake.read(FEED_BRONZE).select(*FD.BRONZE_FEED_COLUMNS)
 
 
 def read_feed_quarantine(lake: Lake) -> DataFrame:
+    """Stored quarantined feed lines with their reason and first bad field."""
     return lake.read(FEED_QUARANTINE).select(*FD.QUARANTINE_COLUMNS)
 
 

@@ -151,34 +151,42 @@ def status_report(spark: SparkSession, source_dir: str, *, lake: Lake | None = N
 
 
 def location_report(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Headcount, retention, pay range and tenure per office location in silver."""
     return R.location_report(silver(spark, source_dir, as_of))
 
 
 def job_title_report(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Headcount, retention, pay range and tenure per job title in silver."""
     return R.job_title_report(silver(spark, source_dir, as_of))
 
 
 def department_location_matrix(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Headcount, active count and mean pay per (department, location) pair in silver."""
     return R.department_location_matrix(silver(spark, source_dir, as_of))
 
 
 def band_by_department(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Salary band mix inside each department, with each band's share of the department."""
     return R.band_by_department(silver(spark, source_dir, as_of))
 
 
 def tenure_by_department(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Tenure category mix inside each department, with share, mean pay and tenure."""
     return R.tenure_by_department(silver(spark, source_dir, as_of))
 
 
 def hire_cohort_report(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Headcount, retention and mean pay per calendar year of hire."""
     return R.hire_cohort_report(silver(spark, source_dir, as_of))
 
 
 def approx_headcount_by_department(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Records and an approximate count of distinct employees per department (HyperLogLog++)."""
     return R.approx_headcount_by_department(silver(spark, source_dir, as_of))
 
 
 def salary_quantiles_by_department(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Approximate median and 90th percentile salary per department (quantile summaries)."""
     return R.salary_quantiles_by_department(silver(spark, source_dir, as_of))
 
 
@@ -187,22 +195,27 @@ def salary_quantiles_by_department(spark: SparkSession, source_dir: str, *, as_o
 # ---------------------------------------------------------------------------
 
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records delivered more than once, identical in every column, with their copy counts."""
     return A.duplicate_deliveries(read_staff_records(spark, source_dir))
 
 
 def duplicate_employee_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee ids carrying several distinct records: the primary-key check the source skips."""
     return A.duplicate_employee_ids(read_staff_records(spark, source_dir))
 
 
 def label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department, job title, location and status labels that differ only in case or spacing."""
     return A.label_variants(read_staff_records(spark, source_dir))
 
 
 def rule_metrics_by_file(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Rows and failures of each quality rule per landing batch, to trace problems to a delivery."""
     return A.rule_metrics_by_file(read_staff_records(spark, source_dir), as_of)
 
 
 def ingestion_volume_by_day(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
+    """Daily feed volume by extraction date: rows, records, employees, batches and dropped rows."""
     return A.ingestion_volume_by_day(read_staff_records(spark, source_dir), as_of)
 
 

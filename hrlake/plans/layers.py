@@ -55,10 +55,12 @@ SILVER_CLUSTER_KEYS = ("department", "status")
 
 
 def gold_write(table: str, df: DataFrame) -> TableWrite:
+    """A gold report write tagged with its quality layer and report type."""
     return TableWrite(df, "gold", {"quality": "gold", "report_type": REPORT_TYPES[table]}, COMMENTS[table])
 
 
 def bronze_write(df: DataFrame, comment: str = COMMENTS[BRONZE]) -> TableWrite:
+    """The bronze table write, tagged quality = bronze."""
     return TableWrite(df, "bronze", {"quality": "bronze"}, comment)
 
 

@@ -51,10 +51,12 @@ TRACKED_COLUMNS = ["first_name", "last_name", "email", "department", "job_title"
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of the Parquet dataset ``<name>.parquet`` under a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one table of a source folder, with a declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -208,6 +208,7 @@ def start_report_stream(stream: DataFrame, lake: Lake, tables: list[str], as_of=
 def stream_reports(spark: SparkSession, source_dir: str, tables: list[str], *, lake: Lake | None = None,
                    as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS, max_files_per_trigger: int | None = None,
                    name: str = "reports") -> dict[str, DataFrame]:
+    """Stream staff records into the given gold tables (catch up and stop); returns them in report order."""
     lake = lake or Lake.for_source(spark, source_dir, f"stream-{name}")
     stream = read_records_stream(spark, table_path(source_dir, "staff_records"), max_files_per_trigger)
     _run(start_report_stream(stream, lake, tables, as_of, run_ts, name=name), wait=True)
@@ -319,6 +320,7 @@ def start_feed_stream(stream: DataFrame, lake: Lake, trigger: str | None = "avai
 
 def stream_current_employees(spark: SparkSession, source_dir: str, *, lake: Lake | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Upsert streamed staff records into the current-state table; returns it."""
     lake = lake or Lake.for_source(spark, source_dir, "stream-current")
     stream = read_records_stream(spark, table_path(source_dir, "staff_records"), max_files_per_trigger)
     _run(start_current_employees_stream(stream, lake), wait=True)
@@ -327,6 +329,7 @@ def stream_current_employees(spark: SparkSession, source_dir: str, *, lake: Lake
 
 def stream_employee_history(spark: SparkSession, source_dir: str, *, lake: Lake | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge streamed staff records into the type 2 history, late records included; returns it."""
     lake = lake or Lake.for_source(spark, source_dir, "stream-history")
     stream = read_records_stream(spark, table_path(source_dir, "staff_records"), max_files_per_trigger)
     _run(start_history_stream(stream, lake), wait=True)
@@ -335,6 +338,7 @@ def stream_employee_history(spark: SparkSession, source_dir: str, *, lake: Lake
 
 def stream_ingest_feed(spark: SparkSession, source_dir: str, *, lake: Lake | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest landed feed lines as they arrive, each file once; returns the stored bronze rows."""
     lake = lake or Lake.for_source(spark, source_dir, "stream-feed")
     stream = read_feed_lines_stream(spark, table_path(source_dir, "staff_feed_lines"), max_files_per_trigger)
     _run(start_feed_stream(stream, lake), wait=True)

@@ -85,4 +85,4 @@ def test_batches_are_recognised_for_replays(spark, lake):
     assert not lake.has_batch("appended", 7)
     lake.publish([st], cid)
     assert lake.has_batch("appended", 7) and not lake.has_batch("appended", 8)
-    assert not lake.has_batch("appended", 70) or lake.has_batch("appended", 7)
+    assert not lake.has_batch("appended", 70)
