@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from hrlake.operators.audits import utc_date
 from hrlake.operators.keys import small_side
 from hrlake.operators.lineage import checkpoint
-from hrlake.operators.sequence import (DEFAULT_BUCKET_SECONDS, DEFAULT_HOT_ROWS, mark_hot_keys, number_and_next,
-                                       with_previous)
+from hrlake.operators.sequence import (DEFAULT_BUCKET_SECONDS, DEFAULT_HOT_ROWS, hot_keys, mark_hot_keys,
+                                       number_and_next, with_previous)
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS
 
 RECORD_COLUMNS = [f.name for f in STAFF_RECORDS_SCHEMA.fields]
@@ -76,7 +76,8 @@ def merge_latest(current: DataFrame, incoming_latest: DataFrame, added: DataFram
 
 
 def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  hot_rows: int = DEFAULT_HOT_ROWS, anchors: DataFrame | None = None) -> DataFrame:
+                  hot_rows: int = DEFAULT_HOT_ROWS, anchors: DataFrame | None = None,
+                  anchor_rows: int | None = None) -> DataFrame:
     """Versions of every employee from its distinct records (type 2 history).
 
     A record opens a version when it is the employee's first or any tracked
@@ -87,15 +88,20 @@ def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     ``anchors`` continues stored timelines: per employee_id, ``_base_version``
     (the last version kept before these records) and ``_anchor`` (a struct of
     its tracked values). The first record is compared with the anchor and
-    version numbers continue after the base.
+    version numbers continue after the base. ``anchor_rows`` bounds the number
+    of anchors when already known.
     """
     order = ["ingestion_timestamp", "record_id"]
-    recs = distinct_records(records).select("employee_id", "record_id", *TRACKED_COLUMNS, "ingestion_timestamp")
-    recs = checkpoint(mark_hot_keys(recs, "employee_id", "ingestion_timestamp", hot_rows, bucket_seconds))
-    with_prev = with_previous(recs, "employee_id", order, TRACKED_COLUMNS, "_prev")
+    recs = checkpoint(distinct_records(records).select("employee_id", "record_id", *TRACKED_COLUMNS,
+                                                        "ingestion_timestamp"))
+    hot = checkpoint(hot_keys(recs, "employee_id", hot_rows))
+    any_hot = not hot.isEmpty()
+    recs = mark_hot_keys(recs, "employee_id", "ingestion_timestamp", hot_rows, bucket_seconds, hot=hot)
+    with_prev = with_previous(recs, "employee_id", order, TRACKED_COLUMNS, "_prev", any_hot=any_hot)
     base = F.lit(0)
     if anchors is not None:
-        a = small_side(anchors.select(F.col("employee_id").alias("_a_emp"), "_base_version", "_anchor"))
+        a = small_side(anchors.select(F.col("employee_id").alias("_a_emp"), "_base_version", "_anchor"),
+                       known_rows=anchor_rows)
         with_prev = (with_prev.join(a, with_prev["employee_id"].eqNullSafe(a["_a_emp"]), "left").drop("_a_emp")
                      .withColumn("_prev", F.when(F.col("_prev_exists"), F.col("_prev")).otherwise(F.col("_anchor")))
                      .withColumn("_prev_exists", F.col("_prev_exists") | F.col("_anchor").isNotNull())
@@ -107,7 +113,7 @@ def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     versions = checkpoint(with_prev.filter(~F.col("_prev_exists") | changed)
                           .withColumn("_base", base).drop("_prev", "_prev_exists"))
     numbered = number_and_next(versions.drop("_base_version") if anchors is not None else versions,
-                               "employee_id", order, "ingestion_timestamp", "version", "_next_ts")
+                               "employee_id", order, "ingestion_timestamp", "version", "_next_ts", any_hot=any_hot)
     return numbered.select(
         "employee_id", (F.col("_base") + F.col("version")).cast("int").alias("version"), "record_id",
         *TRACKED_COLUMNS,

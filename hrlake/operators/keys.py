@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 BROADCAST_KEY_ROWS = 5_000_000
 
 
-def small_side(keys: DataFrame, limit: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """``keys`` marked for broadcast when it has at most ``limit`` rows."""
-    return F.broadcast(keys) if keys.count() <= limit else keys
+def small_side(keys: DataFrame, limit: int = BROADCAST_KEY_ROWS, known_rows: int | None = None) -> DataFrame:
+    """``keys`` marked for broadcast when it has at most ``limit`` rows.
+
+    ``known_rows`` is an upper bound on the row count already established
+    (for example the number of touched keys), which saves counting again.
+    """
+    rows = known_rows if known_rows is not None else keys.count()
+    return F.broadcast(keys) if rows <= limit else keys
 
 
 def _condition(left: DataFrame, right: DataFrame, columns: list[str]):

@@ -29,15 +29,23 @@ def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows: at most rows / hot_rows of them.
+
+    The per-key counts are a map-side combined aggregate.
+    """
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+            .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")))
+
+
 def mark_hot_keys(df: DataFrame, key: str, ts: str, hot_rows: int = DEFAULT_HOT_ROWS,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS, hot: DataFrame | None = None) -> DataFrame:
     """Add ``_hot`` (key has more than ``hot_rows`` rows) and ``_bucket`` (time bucket if hot, else 0).
 
-    The per-key counts are a map-side combined aggregate; the hot keys number
-    at most rows / hot_rows, so joining them back is a broadcast of a few rows.
+    The hot keys number at most rows / hot_rows, so joining them back is a
+    broadcast of a few rows. ``hot`` may pass keys already found by ``hot_keys``.
     """
-    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-           .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")))
+    hot = hot_keys(df, key, hot_rows) if hot is None else hot
     marked = df.join(F.broadcast(hot), df[key].eqNullSafe(hot["_hot_key"]), "left").drop("_hot_key")
     marked = marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
     return marked.withColumn("_bucket", F.when(F.col("_hot"), time_bucket(ts, bucket_seconds))
@@ -53,14 +61,21 @@ def _join_summary(df: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     return df.join(summary, cond, "left").drop("_s_key", "_s_bucket")
 
 
-def with_previous(df: DataFrame, key: str, order: list[str], values: list[str], out: str) -> DataFrame:
+def with_previous(df: DataFrame, key: str, order: list[str], values: list[str], out: str,
+                  any_hot: bool = True) -> DataFrame:
     """Add ``out``: struct of ``values`` of the previous row of the same key (NULL for the first).
 
-    ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``.
+    ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``; with
+    ``any_hot=False`` (no hot key) the per-key window alone is complete.
     """
     payload = F.struct(*[F.col(c) for c in order], *[F.col(v).alias(v) for v in values])
     inside = F.lag(payload).over(Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order]))
     staged = df.withColumn("_inside", inside)
+    if not any_hot:
+        picked = F.col("_inside")
+        return staged.select(*[F.col(c) for c in df.columns],
+                             F.struct(*[picked[v].alias(v) for v in values]).alias(out),
+                             picked.isNotNull().alias(f"{out}_exists"))
     edges = (df.filter("_hot").groupBy(key, "_bucket").agg(F.max(payload).alias("_last"))
              .withColumn("_edge", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
              .select(key, "_bucket", "_edge"))
@@ -72,14 +87,18 @@ def with_previous(df: DataFrame, key: str, order: list[str], values: list[str],
 
 
 def number_and_next(df: DataFrame, key: str, order: list[str], next_value: str, number_out: str,
-                    next_out: str) -> DataFrame:
+                    next_out: str, any_hot: bool = True) -> DataFrame:
     """Add ``number_out`` (1, 2, ... along the key's order) and ``next_out`` (``next_value`` of the next row).
 
-    ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``.
+    ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``; with
+    ``any_hot=False`` (no hot key) the per-key window alone is complete.
     """
     w = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
     staged = (df.withColumn("_rn", F.row_number().over(w))
               .withColumn("_inside_next", F.lead(next_value).over(w)))
+    if not any_hot:
+        return staged.select(*[F.col(c) for c in df.columns], F.col("_rn").alias(number_out),
+                             F.col("_inside_next").alias(next_out))
     first = F.struct(*[F.col(c) for c in order], F.col(next_value).alias("_v"))
     across = Window.partitionBy(key).orderBy("_bucket")
     summary = (df.filter("_hot").groupBy(key, "_bucket")

@@ -57,12 +57,18 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     """
     spark = lake.spark
     batch = batch.select(*[f.name for f in STAFF_RECORDS_SCHEMA.fields])
-    ledger = lake.read_or_empty(CURRENT_LEDGER, LEDGER_SCHEMA)
-    new_ids = K.unseen(batch.select("record_id", "employee_id").dropDuplicates(["record_id"]), ledger,
-                       ["record_id"])
-    added = new_ids.groupBy("employee_id").agg(F.count(F.lit(1)).alias("new_records"))
-    state = lake.read_or_empty(CURRENT, CURRENT_SCHEMA)
-    merged = H.merge_latest(state, H.latest_records(batch).drop("records"), added)
+    first = not lake.exists(CURRENT_LEDGER)
+    ids = batch.select("record_id", "employee_id").dropDuplicates(["record_id"])
+    if first:
+        # First merge: the batch's latest records are the state.
+        new_ids = ids
+        merged = H.latest_records(batch)
+    else:
+        ledger = lake.read_or_empty(CURRENT_LEDGER, LEDGER_SCHEMA)
+        new_ids = K.unseen(ids, ledger, ["record_id"])
+        added = new_ids.groupBy("employee_id").agg(F.count(F.lit(1)).alias("new_records"))
+        state = lake.read_or_empty(CURRENT, CURRENT_SCHEMA)
+        merged = H.merge_latest(state, H.latest_records(batch).drop("records"), added)
     writes = {
         CURRENT: TableWrite(merged, "silver", {"quality": "current"},
                             "Current state: the latest record of every employee id"),
@@ -73,12 +79,15 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     staged = [lake.stage(CURRENT, writes[CURRENT], commit_id)]
     if with_silver:
         stored_state = spark.read.parquet(staged[0].path)
-        touched = batch.select("employee_id").distinct()
-        fresh = clean_employees(K.restrict_to(stored_state, touched, ["employee_id"]), as_of, run_ts)
-        old = lake.read_or_empty(CURRENT_SILVER, fresh.schema)
-        kept = K.exclude(old, touched, ["employee_id"])
+        if first:
+            current_silver = clean_employees(stored_state, as_of, run_ts)
+        else:
+            touched = batch.select("employee_id").distinct()
+            fresh = clean_employees(K.restrict_to(stored_state, touched, ["employee_id"]), as_of, run_ts)
+            old = lake.read_or_empty(CURRENT_SILVER, fresh.schema)
+            current_silver = K.exclude(old, touched, ["employee_id"]).unionByName(fresh)
         staged.append(lake.stage(CURRENT_SILVER, TableWrite(
-            kept.unionByName(fresh), "silver", {"quality": "silver"},
+            current_silver, "silver", {"quality": "silver"},
             "Silver for the current workforce: one cleaned row per employee"), commit_id))
     staged.append(lake.stage(CURRENT_LEDGER, writes[CURRENT_LEDGER], commit_id))
     lake.publish(staged, commit_id)
@@ -98,10 +107,22 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
     """
     order = F.struct("ingestion_timestamp", "record_id")
     incoming = H.distinct_records(batch).select(*HISTORY_RECORD_SCHEMA.fieldNames())
+    if not lake.exists(HISTORY_LEDGER):
+        # First merge: every record is new and every timeline starts here.
+        new = checkpoint(incoming)
+        lake.commit({
+            HISTORY: TableWrite(H.build_history(new, hot_rows=hot_rows), "silver", {"quality": "history"},
+                                "Type 2 history of every employee id, one row per version"),
+            HISTORY_LEDGER: TableWrite(new, "silver", {"quality": "ledger"},
+                                       "Distinct records already merged into the history", mode="append"),
+        })
+        return
     ledger = lake.read_or_empty(HISTORY_LEDGER, HISTORY_RECORD_SCHEMA)
     new = checkpoint(K.unseen(incoming, ledger, ["record_id"]))
     # Per touched employee, where its timeline must be re-sequenced from.
-    starts = K.small_side(checkpoint(new.groupBy("employee_id").agg(F.min(order).alias("_t0"))))
+    starts = checkpoint(new.groupBy("employee_id").agg(F.min(order).alias("_t0")))
+    touched = starts.count()
+    starts = K.small_side(starts, known_rows=touched)
     s = starts.withColumnRenamed("employee_id", "_s_emp")
     old = lake.read_or_empty(HISTORY, HISTORY_SCHEMA)
     old_t = old.join(s, old["employee_id"].eqNullSafe(s["_s_emp"]), "left").drop("_s_emp")
@@ -112,13 +133,16 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
                        F.struct(*[F.col(f"_last.{c}").alias(c) for c in TRACKED_COLUMNS]).alias("_anchor")))
     stored_tail = (ledger.join(s, ledger["employee_id"].eqNullSafe(s["_s_emp"]))
                    .filter(order >= F.col("_t0")).drop("_s_emp", "_t0"))
-    rebuilt = H.build_history(stored_tail.unionByName(new), anchors=anchors, hot_rows=hot_rows)
+    rebuilt = H.build_history(stored_tail.unionByName(new), anchors=anchors, hot_rows=hot_rows,
+                              anchor_rows=touched)
     first_new = (rebuilt.groupBy("employee_id").agg(F.min("valid_from").alias("_first"))
                  .withColumnRenamed("employee_id", "_f_emp"))
     last_kept = anchors.select(F.col("employee_id").alias("_l_emp"), F.col("_base_version").alias("_l_version"))
-    closed = (kept.join(K.small_side(last_kept), kept["employee_id"].eqNullSafe(last_kept["_l_emp"])
+    closed = (kept.join(K.small_side(last_kept, known_rows=touched),
+                        kept["employee_id"].eqNullSafe(last_kept["_l_emp"])
                         & (kept["version"] == last_kept["_l_version"]), "left")
-              .join(K.small_side(first_new), kept["employee_id"].eqNullSafe(first_new["_f_emp"]), "left"))
+              .join(K.small_side(first_new, known_rows=touched),
+                    kept["employee_id"].eqNullSafe(first_new["_f_emp"]), "left"))
     reopened = F.col("_l_version").isNotNull()
     history = closed.select(
         *[F.when(reopened, F.col("_first")).otherwise(F.col("valid_to")).alias(c) if c == "valid_to"
