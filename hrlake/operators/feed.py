@@ -161,3 +161,12 @@ def feed_lateness(classified: DataFrame, late_seconds: int = 86400) -> DataFrame
                  F.max("lag").alias("max_lag_seconds"),
                  F.min("lag").alias("min_lag_seconds"))
             .orderBy("landed_date"))
+
+
+def quarantine_summary(classified: DataFrame) -> DataFrame:
+    """Rejected lines per UTC landing date, reason and offending field, with the files involved."""
+    rejected = classified.filter(F.col("klass") == REJECTED)
+    return (rejected.groupBy(utc_date("landed_at").alias("landed_date"), "reason", "bad_field")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("file_path").alias("files"))
+            .select("landed_date", "reason", "bad_field", "lines", F.col("files").cast("long"))
+            .orderBy("landed_date", "reason", "bad_field"))

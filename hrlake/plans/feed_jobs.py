@@ -106,6 +106,12 @@ def feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return FD.feed_lateness(FD.classify_lines(lines))
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected feed lines per landing day, reason and first bad field, to spot a broken producer."""
+    lines = FD.distinct_lines(read_feed_lines(spark, source_dir))
+    return FD.quarantine_summary(FD.classify_lines(lines))
+
+
 def feed_refresh_layers(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                         run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Landed files to bronze, silver and the five reports in one commit, with the quarantine."""

@@ -48,6 +48,7 @@ QUERIES = {
     "feed_quarantine": feed_jobs.feed_quarantine,
     "feed_file_audit": feed_jobs.feed_file_audit,
     "feed_lateness": feed_jobs.feed_lateness,
+    "quarantine_summary": feed_jobs.quarantine_summary,
     "feed_refresh_layers": feed_jobs.feed_refresh_layers,
     "stream_ingest": streams.stream_ingest,
     "stream_silver": streams.stream_silver,
