@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from hrlake.functions import enrich as E
 from hrlake.functions import measures as M
 from hrlake.operators.clean import stamp
+from hrlake.operators.lineage import checkpoint
+
+# Departments with at most this many records get an exact distinct count.
+SMALL_GROUP_ROWS = 10_000
 
 # Grain of the shared partial aggregate: every key any of the five reports needs.
 REPORT_GRAIN = ["department", "location", "salary_band", "tenure_category", "status", "is_active"]
@@ -267,17 +271,29 @@ def hire_cohort_report(silver: DataFrame) -> DataFrame:
 # Approximate measures for very large record sets
 # ---------------------------------------------------------------------------
 
-def approx_headcount_by_department(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact record count and HyperLogLog++ estimate of distinct employees per department.
-
-    The sketch is a fixed-size buffer per group, merged map-side, so the cost
-    does not grow with the number of distinct employees. ``rsd`` 0.01 keeps the
-    estimate well inside 5% of the exact count.
+def approx_headcount_by_department(silver: DataFrame, rsd: float = 0.01,
+                                   exact_below_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+    """Exact record count and an estimate of distinct employees per department.
+
+    Large departments use a HyperLogLog++ sketch: a fixed-size buffer per
+    group, merged map-side, so the cost does not grow with the number of
+    distinct employees; ``rsd`` 0.01 keeps estimates well inside 5%. A sketch
+    can be one short on very small counts (two ids sharing a register), so
+    departments with at most ``exact_below_rows`` records are counted exactly
+    in a second pass that keeps only their rows (a broadcast semi-join on the
+    few small department names) before anything is shuffled.
     """
-    return silver.groupBy("department").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("employee_id", rsd).alias("approx_employees"),
-    ).orderBy(F.col("records").desc(), "department")
+    sketch = (silver.groupBy("department")
+              .agg(F.count(F.lit(1)).alias("records"),
+                   F.approx_count_distinct("employee_id", rsd).alias("approx")))
+    sketch = checkpoint(sketch)
+    small = sketch.filter(F.col("records") <= exact_below_rows).select("department")
+    exact = (silver.join(F.broadcast(small), "department", "left_semi")
+             .groupBy("department").agg(F.count_distinct("employee_id").alias("exact")))
+    return (sketch.join(exact, "department", "left")
+            .select("department", "records",
+                    F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("approx_employees"))
+            .orderBy(F.col("records").desc(), "department"))
 
 
 def salary_quantiles_by_department(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
