@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -120,8 +121,11 @@ def refresh(spark: SparkSession, lake: Lake, bronze_source: DataFrame, as_of: dt
     # One scan of the stored silver into partial measures at the shared report
     # grain (one row per label combination); all five reports finish from it.
     grain = checkpoint(R.partials(spark.read.parquet(silver.path), R.REPORT_GRAIN))
-    for table, df in R.finish_gold_reports(grain, run_ts).items():
-        staged.append(lake.stage(table, gold_write(table, df), commit_id))
+    # The five reports are small, independent jobs over the same grain; run them together.
+    reports = R.finish_gold_reports(grain, run_ts)
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        futures = [pool.submit(lake.stage, table, gold_write(table, df), commit_id) for table, df in reports.items()]
+        staged.extend(f.result() for f in futures)
     lake.publish(staged, commit_id)
     return stored_counts(spark, [s for s in staged if s.name in LAYER_TABLES])
 
