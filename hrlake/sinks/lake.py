@@ -176,8 +176,12 @@ class Lake:
         if newer is not None and newer.select("commit_id").distinct().count() >= SNAPSHOT_EVERY:
             newest = max(r["commit_id"] for r in out)
             rows = [tuple(r[f] for f in COMMIT_SCHEMA.fieldNames()) for r in out]
-            (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite")
-             .json(f"{self.snapshot_dir}/upto={newest}"))
+            try:
+                (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
+                 .json(f"{self.snapshot_dir}/upto={newest}"))
+            except Exception as exc:  # another reader wrote the same snapshot first
+                if "already exists" not in str(exc).lower() and "PATH_ALREADY_EXISTS" not in str(exc):
+                    raise
         return out
 
     def latest(self, refresh: bool = False) -> dict[str, dict]:

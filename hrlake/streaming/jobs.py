@@ -10,8 +10,8 @@ micro-batch is either applied exactly once or replayed with the same result.
 * ``stream_reports`` keeps one streaming aggregate of combinable partial
   measures at the report grain (its state grows with label combinations, not
   rows) and republishes the finished reports after every micro-batch.
-* ``stream_rule_metrics`` stores per-micro-batch rule counts keyed by batch id
-  and republishes the running totals.
+* ``stream_rule_metrics`` publishes per-micro-batch rule counts and the new
+  running totals in one commit per batch id.
 * ``stream_current_employees``, ``stream_employee_history`` and
   ``stream_ingest_feed`` apply the idempotent batch merges to each
   micro-batch with ``foreachBatch``.
@@ -35,6 +35,7 @@ from hrlake.functions import measures as M
 from hrlake.operators import reports as R
 from hrlake.operators.clean import SILVER_COLUMNS, clean_employees, output_rule_frame
 from hrlake.operators.expectations import expectation_metrics, metrics_rows, silver_rules
+from hrlake.operators.lineage import checkpoint
 from hrlake.plans import feed_jobs as FJ
 from hrlake.plans import incremental as I
 from hrlake.plans import layers as L
@@ -45,6 +46,13 @@ REPORTING_DATE = dt.date(2026, 5, 3)
 REPORTING_RUN_TS = dt.datetime(2026, 5, 3, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 STREAM_RULE_TOTALS = "stream_rule_totals"
+STREAM_RULE_BATCHES = "stream_rule_batch_counts"
+RULE_TOTALS_SCHEMA = T.StructType([
+    T.StructField("rule", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("passed", T.LongType()),
+    T.StructField("failed", T.LongType()),
+])
 SILVER_SCHEMA = T.StructType([
     T.StructField(c, t) for c, t in zip(SILVER_COLUMNS, [
         T.StringType(), T.StringType(), T.StringType(), T.StringType(), T.StringType(), T.StringType(),
@@ -248,24 +256,29 @@ def start_rule_metrics_stream(stream: DataFrame, lake: Lake, as_of=REPORTING_DAT
                               trigger: str | None = "available_now", name: str = "rule_metrics") -> StreamingQuery:
     """Per-micro-batch rule counts (judged on silver values, before any drop) and running totals.
 
-    Each micro-batch's counts are written to a folder named by its batch id,
-    so a replayed batch overwrites itself; the totals are re-summed from those
-    folders and published after every batch.
+    Each micro-batch's counts and the new running totals (the stored totals
+    plus this batch) are published in one commit named by the batch id; a
+    replayed batch finds that commit and changes nothing.
     """
     rules = silver_rules(as_of)
-    batches_dir = lake.area(f"stream/{name}/batches")
+    order = F.array_position(F.array(*[F.lit(r.name) for r in rules]), F.col("rule"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = expectation_metrics(output_rule_frame(batch, as_of), rules).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "rule", "action", "passed", "failed")
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{batches_dir}/batch={batch_id}")
-        all_batches = lake.spark.read.schema(BATCH_METRICS_SCHEMA).parquet(f"{batches_dir}/batch=*")
-        order = F.array_position(F.array(*[F.lit(r.name) for r in rules]), F.col("rule"))
-        totals = (all_batches.groupBy("rule", "action")
+        if lake.has_batch(STREAM_RULE_BATCHES, batch_id):
+            return
+        counts = checkpoint(expectation_metrics(output_rule_frame(batch, as_of), rules).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), "rule", "action", "passed", "failed"))
+        previous = lake.read_or_empty(STREAM_RULE_TOTALS, RULE_TOTALS_SCHEMA)
+        totals = (previous.unionByName(counts.drop("batch_id")).groupBy("rule", "action")
                   .agg(F.sum("passed").cast("long").alias("passed"), F.sum("failed").cast("long").alias("failed"))
                   .orderBy(order))
-        lake.commit({STREAM_RULE_TOTALS: TableWrite(totals, "silver", {"quality": "metrics"},
-                                                    "Running totals of passed and failed rows per quality rule")})
+        lake.commit({
+            STREAM_RULE_BATCHES: TableWrite(counts, "silver", {"quality": "metrics"},
+                                            "Per-micro-batch passed and failed rows per quality rule",
+                                            mode="append", batch_id=batch_id),
+            STREAM_RULE_TOTALS: TableWrite(totals, "silver", {"quality": "metrics"},
+                                           "Running totals of passed and failed rows per quality rule"),
+        })
 
     writer = (stream.writeStream.foreachBatch(publish)
               .option("checkpointLocation", lake.area(f"stream/{name}/checkpoint")))
