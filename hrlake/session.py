@@ -2,8 +2,33 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
+# Target size of one task's input or shuffle partition.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
+                   min_partitions: int = 200, max_partitions: int = 200_000) -> dict[str, str]:
+    """Session settings sized to the data: about ``partition_bytes`` per task.
+
+    Scans split files to that size, shuffles start with enough partitions for
+    the input (adaptive execution then coalesces small ones and splits skewed
+    ones), and a partition is treated as skewed above five times the median.
+    For 100 TB of input this gives the 200,000-partition ceiling.
+    """
+    partitions = max(min_partitions, min(max_partitions, math.ceil(input_bytes / partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.rebalancePartitionsSmallPartitionFactor": "0.2",
+    }
+
 
 def build_session(master: str | None = None, app_name: str = "hrlake", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
