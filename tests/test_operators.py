@@ -85,3 +85,13 @@ def test_table_helpers(spark, lake):
     props = {r["key"]: r["value"] for r in TB.tag_table(spark, name, "retagged", {"steward": "hr"}).collect()}
     assert props["steward"] == "hr" and props["quality"] == "silver"
     assert TB.materialize(df.limit(1), "clustered", lake, "silver").count() == 1
+
+
+def test_scale_settings_and_job_listing():
+    from hrlake.__main__ import available_jobs
+    from hrlake.session import scale_settings
+
+    assert scale_settings(100 * 2**40)["spark.sql.shuffle.partitions"] == "200000"
+    assert scale_settings(10 * 2**30)["spark.sql.shuffle.partitions"] == "200"
+    jobs = available_jobs()
+    assert {"refresh_layers", "employee_history", "stream_silver", "ingest_feed_lines"} <= set(jobs)
