@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +11,12 @@ from hrlake.operators import keys as K
 from hrlake.plans import layers as L
 from hrlake.sinks.lake import Lake, TableWrite
 from hrlake.sources.tables import read_feed_lines
+from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS, job_lake
 
 FEED_BRONZE = "feed_bronze"
 FEED_QUARANTINE = "feed_quarantine"
 KEY = ["file_path", "line_number"]
 
-REPORTING_DATE = dt.date(2026, 5, 3)
-REPORTING_RUN_TS = dt.datetime(2026, 5, 3, 6, 0, 0, tzinfo=dt.timezone.utc)
-
 
 def _bronze_write(df: DataFrame) -> TableWrite:
     return TableWrite(df, "bronze", {"quality": "bronze"}, "Bronze rows parsed from landed feed files",
@@ -77,20 +74,16 @@ def read_feed_quarantine(lake: Lake) -> DataFrame:
     return lake.read(FEED_QUARANTINE).select(*FD.QUARANTINE_COLUMNS)
 
 
-def _lake(spark, source_dir, lake, purpose):
-    return lake if lake is not None else Lake.for_source(spark, source_dir, purpose)
-
-
 def ingest_feed_lines(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Ingest every landed feed file once into bronze; invalid lines go to quarantine."""
-    lake = _lake(spark, source_dir, lake, "feed-ingest")
+    lake = job_lake(spark, source_dir, lake, "feed-ingest")
     ingest_lines(lake, read_feed_lines(spark, source_dir))
     return read_feed_bronze(lake)
 
 
 def feed_quarantine(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Landed lines that cannot become bronze rows, with the reason and first bad field."""
-    lake = _lake(spark, source_dir, lake, "feed-quarantine")
+    lake = job_lake(spark, source_dir, lake, "feed-quarantine")
     ingest_lines(lake, read_feed_lines(spark, source_dir))
     return read_feed_quarantine(lake)
 
@@ -115,7 +108,7 @@ def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def feed_refresh_layers(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                         run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Landed files to bronze, silver and the five reports in one commit, with the quarantine."""
-    lake = _lake(spark, source_dir, lake, "feed")
+    lake = job_lake(spark, source_dir, lake, "feed")
     lines = FD.distinct_lines(read_feed_lines(spark, source_dir))
     commit_id = lake.new_commit_id()
     classified = _classify_once(lake, lines, commit_id)

@@ -22,6 +22,7 @@ from hrlake.operators.clean import clean_employees
 from hrlake.operators.lineage import checkpoint
 from hrlake.sinks.lake import Lake, TableWrite
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS, read_staff_records
+from hrlake.plans.defaults import HEADCOUNT_AT, REPORTING_DATE, REPORTING_RUN_TS, job_lake
 
 CURRENT = "current_employees"
 CURRENT_SILVER = "current_employees_silver"
@@ -40,11 +41,6 @@ HISTORY_SCHEMA = T.StructType(
     + [T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
        T.StructField("is_current", T.BooleanType())])
 
-# The feed's standard reporting parameters.
-REPORTING_DATE = dt.date(2026, 5, 3)
-REPORTING_RUN_TS = dt.datetime(2026, 5, 3, 6, 0, 0, tzinfo=dt.timezone.utc)
-HEADCOUNT_AT = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
-
 
 def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS,
                   with_silver: bool = True) -> None:
@@ -156,13 +152,9 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
     })
 
 
-def _lake(spark: SparkSession, source_dir: str, lake: Lake | None, purpose: str) -> Lake:
-    return lake if lake is not None else Lake.for_source(spark, source_dir, purpose)
-
-
 def current_employees(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Upsert every staff record into the current-state table; one row per employee id."""
-    lake = _lake(spark, source_dir, lake, "current")
+    lake = job_lake(spark, source_dir, lake, "current")
     merge_current(lake, read_staff_records(spark, source_dir))
     return lake.read(CURRENT)
 
@@ -170,7 +162,7 @@ def current_employees(spark: SparkSession, source_dir: str, *, lake: Lake | None
 def current_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                    run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Silver of each employee's latest record only; employees whose latest record is dropped are absent."""
-    lake = _lake(spark, source_dir, lake, "current-silver")
+    lake = job_lake(spark, source_dir, lake, "current-silver")
     merge_current(lake, read_staff_records(spark, source_dir), as_of, run_ts)
     return lake.read(CURRENT_SILVER)
 
@@ -178,40 +170,40 @@ def current_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None =
 def current_department_report(spark: SparkSession, source_dir: str, *, lake: Lake | None = None,
                               as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS) -> DataFrame:
     """The department report over current employees: one row per person, not per record."""
-    lake = _lake(spark, source_dir, lake, "current-report")
+    lake = job_lake(spark, source_dir, lake, "current-report")
     silver = current_silver(spark, source_dir, lake=lake, as_of=as_of, run_ts=run_ts)
     return R.department_report(silver, run_ts)
 
 
 def employee_history(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Merge every staff record into the stored type 2 history and return it."""
-    lake = _lake(spark, source_dir, lake, "history")
+    lake = job_lake(spark, source_dir, lake, "history")
     merge_history(lake, read_staff_records(spark, source_dir))
     return lake.read(HISTORY)
 
 
 def status_transitions(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Employment status changes between consecutive versions, per (from, to) pair."""
-    lake = _lake(spark, source_dir, lake, "history-transitions")
+    lake = job_lake(spark, source_dir, lake, "history-transitions")
     return H.status_transitions(employee_history(spark, source_dir, lake=lake))
 
 
 def department_transfers(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Moves between departments across consecutive versions of each employee."""
-    lake = _lake(spark, source_dir, lake, "history-transfers")
+    lake = job_lake(spark, source_dir, lake, "history-transfers")
     return H.department_transfers(employee_history(spark, source_dir, lake=lake))
 
 
 def salary_changes(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Raises and cuts across consecutive versions, per department."""
-    lake = _lake(spark, source_dir, lake, "history-pay")
+    lake = job_lake(spark, source_dir, lake, "history-pay")
     return H.salary_changes(employee_history(spark, source_dir, lake=lake))
 
 
 def headcount_as_of(spark: SparkSession, source_dir: str, *, at: dt.datetime = HEADCOUNT_AT,
                     lake: Lake | None = None) -> DataFrame:
     """Who was employed where at ``at``: headcount per department from the history."""
-    lake = _lake(spark, source_dir, lake, "history-headcount")
+    lake = job_lake(spark, source_dir, lake, "history-headcount")
     return H.headcount_as_of(employee_history(spark, source_dir, lake=lake), at)
 
 

@@ -13,7 +13,6 @@ to use the current date and time of the query instead.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +27,12 @@ from hrlake.plans import layers as L
 from hrlake.sinks.lake import Lake, TableWrite
 from hrlake.sources.generator import generate_employees
 from hrlake.sources.tables import read_name_lists, read_staff_records
+from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS, job_lake
 
-# The feed's standard reporting date and run stamp.
-REPORTING_DATE = dt.date(2026, 5, 3)
-REPORTING_RUN_TS = dt.datetime(2026, 5, 3, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 DROPPED_ROWS = "silver_dropped_rows"
 
 
-def _lake(spark: SparkSession, source_dir: str, lake: Lake | None) -> Lake:
-    return lake if lake is not None else Lake.for_source(spark, source_dir)
-
-
 def silver(spark: SparkSession, source_dir: str, as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS,
            check: str = "output") -> DataFrame:
     """Silver rows computed on the fly from staff_records (rules enforced, nothing stored)."""
@@ -57,7 +50,7 @@ def silver_refresh(spark: SparkSession, source_dir: str, *, lake: Lake | None =
     A fail-rule violation aborts before anything is published; the per-rule
     counts are stored with the commit.
     """
-    lake = _lake(spark, source_dir, lake)
+    lake = job_lake(spark, source_dir, lake)
     lake.commit({L.SILVER: L.silver_write(read_staff_records(spark, source_dir), as_of, run_ts, check)})
     return lake.read(L.SILVER)
 
@@ -94,7 +87,7 @@ def expectation_metrics(spark: SparkSession, source_dir: str, *, as_of=REPORTING
 def dropped_rows(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                  run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Quarantine of records the silver drop rules remove, stored beside silver in one commit."""
-    lake = _lake(spark, source_dir, lake)
+    lake = job_lake(spark, source_dir, lake)
     records = read_staff_records(spark, source_dir)
     lake.commit({
         L.SILVER: L.silver_write(records, as_of, run_ts),
@@ -114,7 +107,7 @@ def warned_rows(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -
 # ---------------------------------------------------------------------------
 
 def _report_job(spark, source_dir, lake, as_of, run_ts, table, build) -> DataFrame:
-    lake = _lake(spark, source_dir, lake)
+    lake = job_lake(spark, source_dir, lake)
     report = build(silver(spark, source_dir, as_of, run_ts), run_ts)
     lake.commit({table: L.gold_write(table, report)})
     return L.report_order(table, lake.read(table))
@@ -229,7 +222,7 @@ def refresh_layers(spark: SparkSession, source_dir: str, *, lake: Lake | None =
 
     Returns one row per stored table with its layer and stored row count.
     """
-    lake = _lake(spark, source_dir, lake)
+    lake = job_lake(spark, source_dir, lake)
     return L.refresh(spark, lake, read_staff_records(spark, source_dir), as_of, run_ts).orderBy(
         F.array_position(F.array(*[F.lit(t) for t in L.LAYER_TABLES]), F.col("table_name")))
 
@@ -237,7 +230,7 @@ def refresh_layers(spark: SparkSession, source_dir: str, *, lake: Lake | None =
 def layer_properties(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                      run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Run the full refresh, then read back the layer and report-type properties of its tables."""
-    lake = _lake(spark, source_dir, lake)
+    lake = job_lake(spark, source_dir, lake)
     refresh_layers(spark, source_dir, lake=lake, as_of=as_of, run_ts=run_ts).collect()
     return L.layer_properties(spark, lake)
 

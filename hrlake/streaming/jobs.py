@@ -22,7 +22,6 @@ and stop, or with a processing-time interval to run continuously.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 
@@ -41,9 +40,8 @@ from hrlake.plans import incremental as I
 from hrlake.plans import layers as L
 from hrlake.sinks.lake import Lake, TableWrite
 from hrlake.sources.tables import FEED_LINES_SCHEMA, STAFF_RECORDS_SCHEMA, table_path
+from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS
 
-REPORTING_DATE = dt.date(2026, 5, 3)
-REPORTING_RUN_TS = dt.datetime(2026, 5, 3, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 STREAM_RULE_TOTALS = "stream_rule_totals"
 STREAM_RULE_BATCHES = "stream_rule_batch_counts"
