@@ -64,7 +64,11 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
         new_ids = K.unseen(ids, ledger, ["record_id"])
         added = new_ids.groupBy("employee_id").agg(F.count(F.lit(1)).alias("new_records"))
         state = lake.read_or_empty(CURRENT, CURRENT_SCHEMA)
-        merged = H.merge_latest(state, H.latest_records(batch).drop("records"), added)
+        # Only the batch's employees meet the batch; every other stored row is carried over.
+        touched_keys = batch.select("employee_id").distinct()
+        merged = H.merge_latest(K.restrict_to(state, touched_keys, ["employee_id"]),
+                                H.latest_records(batch).drop("records"), added).unionByName(
+            K.exclude(state, touched_keys, ["employee_id"]))
     writes = {
         CURRENT: TableWrite(merged, "silver", {"quality": "current"},
                             "Current state: the latest record of every employee id"),
@@ -127,7 +131,11 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
                .agg(F.max(F.struct("version", *TRACKED_COLUMNS)).alias("_last"))
                .select("employee_id", F.col("_last.version").alias("_base_version"),
                        F.struct(*[F.col(f"_last.{c}").alias(c) for c in TRACKED_COLUMNS]).alias("_anchor")))
-    stored_tail = (ledger.join(s, ledger["employee_id"].eqNullSafe(s["_s_emp"]))
+    # Nothing before the earliest new record can change: this bound reaches the
+    # Parquet scan, so row-group statistics skip the older part of the ledger.
+    earliest = starts.agg(F.min("_t0.ingestion_timestamp")).first()[0]
+    recent = ledger.filter(F.col("ingestion_timestamp") >= F.lit(earliest))
+    stored_tail = (recent.join(s, recent["employee_id"].eqNullSafe(s["_s_emp"]))
                    .filter(order >= F.col("_t0")).drop("_s_emp", "_t0"))
     rebuilt = H.build_history(stored_tail.unionByName(new), anchors=anchors, hot_rows=hot_rows,
                               anchor_rows=touched)
