@@ -245,7 +245,8 @@ class Lake:
 
     def publish(self, staged: list[StagedTable], commit_id: str) -> dict[str, int]:
         """Make staged versions current in one commit record; returns stored row counts."""
-        previous = self.latest(refresh=True)
+        # Appends extend the newest path list, so they re-read the log first.
+        previous = self.latest(refresh=any(st.write.mode == "append" for st in staged))
         now = dt.datetime.now(dt.timezone.utc).isoformat()
         records, counts = [], {}
         for st in staged:

@@ -72,8 +72,8 @@ def test_commit_log_snapshots_keep_reads_short(spark, lake, monkeypatch):
     from hrlake.sinks import lake as LK
 
     monkeypatch.setattr(LK, "SNAPSHOT_EVERY", 3)
-    for i in range(8):
-        lake.commit({f"t{i % 2}": TableWrite(spark.range(i + 1).toDF("x"), "bronze")})
+    for i in range(8):  # one lake object per commit, as separate jobs would
+        Lake(spark, lake.root, lake.database).commit({f"t{i % 2}": TableWrite(spark.range(i + 1).toDF("x"), "bronze")})
     fresh = Lake(spark, lake.root, lake.database)
     assert fresh.read("t0").count() == 7 and fresh.read("t1").count() == 8
     assert spark.read.json(lake.snapshot_dir).select("upto").distinct().count() >= 2
