@@ -31,14 +31,19 @@ class Rule:
         return ~F.coalesce(self.predicate, F.lit(False))
 
 
-def silver_rules(as_of: dt.date | Column | None = None) -> list[Rule]:
+def silver_rules(as_of: dt.date | Column | None = None, columns: dict[str, Column] | None = None) -> list[Rule]:
     """The eight rules of the silver layer, in their declared order.
 
     ``as_of`` is the reporting date that bounds hire dates; ``None`` means the
-    current date of the query.
+    current date of the query. ``columns`` maps a rule column name to another
+    column expression, to judge the rules on differently named columns.
     """
     today = F.current_date() if as_of is None else (as_of if isinstance(as_of, Column) else F.lit(as_of))
-    c = F.col
+    mapped = columns or {}
+
+    def c(name: str) -> Column:
+        return mapped.get(name, F.col(name))
+
     return [
         Rule("valid_employee_id", c("employee_id").isNotNull() & (c("employee_id") != ""), FAIL),
         Rule("valid_name", c("first_name").isNotNull() & c("last_name").isNotNull(), DROP),

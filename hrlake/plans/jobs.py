@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hrlake.functions import enrich as E
 from hrlake.operators import audits as A
 from hrlake.operators import reports as R
-from hrlake.operators.clean import clean_employees, output_rule_frame
+from hrlake.operators.clean import clean_employees
 from hrlake.operators.clean import enrich_employees as _enrich
 from hrlake.operators.expectations import expectation_metrics as _metrics
 from hrlake.operators.expectations import silver_rules
@@ -70,18 +71,38 @@ def enrich_employees(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DA
 def expectation_metrics(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
     """Passed and failed counts of the eight rules, on cleaned values and on raw values.
 
-    One scan of the records and one global aggregate of 17 counters.
+    One scan of the records and one global aggregate of 17 counters: each
+    rule is judged on the raw columns and on the cleaned ones side by side.
     """
     records = read_staff_records(spark, source_dir)
     rules = silver_rules(as_of)
-    judged = output_rule_frame(records, as_of)
-    raw = records.select("employee_id", "first_name", "last_name", "email", "department", "location",
-                         "salary", "hire_date")
-    out = _metrics(judged, rules).select(F.lit("output").alias("check_mode"), "*")
-    inp = _metrics(raw, rules).select(F.lit("input").alias("check_mode"), "*")
-    return (out.unionByName(inp)
-            .orderBy(F.col("check_mode").desc(), "rule_order")
-            .select("check_mode", "rule", "action", "passed", "failed"))
+    raw_cols = ["employee_id", "first_name", "last_name", "email", "department", "location", "salary", "hire_date"]
+    both = records.select(*[F.col(c).alias(f"raw_{c}") for c in raw_cols],
+                          *[cleaned_col.alias(f"out_{name}") for name, cleaned_col in
+                            zip(raw_cols, _cleaned_columns(as_of))])
+    counters = []
+    for mode in ("output", "input"):
+        prefix = "out_" if mode == "output" else "raw_"
+        renamed = {c: F.col(f"{prefix}{c}") for c in raw_cols}
+        for i, r in enumerate(silver_rules(as_of, columns=renamed)):
+            counters.append(F.count_if(r.violation()).alias(f"{mode}_{i}"))
+    agg = both.agg(F.count(F.lit(1)).alias("rows"), *counters)
+    pairs = ", ".join(f"'{mode}', {i}, '{r.name}', '{r.action}', {mode}_{i}"
+                      for mode in ("output", "input") for i, r in enumerate(rules))
+    stacked = agg.selectExpr("rows", f"stack({2 * len(rules)}, {pairs}) as (check_mode, o, rule, action, failed)")
+    return (stacked.select("check_mode", "o", "rule", "action",
+                           (F.col("rows") - F.col("failed")).cast("long").alias("passed"),
+                           F.col("failed").cast("long").alias("failed"))
+            .orderBy(F.col("check_mode").desc(), "o").drop("o"))
+
+
+def _cleaned_columns(as_of):
+    """The rule columns as silver presents them, in the order of expectation_metrics' raw columns."""
+    c = F.col
+    return [c("employee_id"), c("first_name"), c("last_name"), E.normalize_email("email"),
+            F.coalesce(c("department"), F.lit(E.SILVER_DEFAULTS["department"])),
+            F.coalesce(c("location"), F.lit(E.SILVER_DEFAULTS["location"])),
+            E.normalize_salary("salary"), c("hire_date")]
 
 
 def dropped_rows(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
