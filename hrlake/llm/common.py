@@ -25,6 +25,17 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and go on from the files.
+
+    Like a checkpoint, this cuts the lineage. Unlike one, it also starts afresh
+    with the size estimates, which otherwise multiply with every join of a loop.
+    """
+    folder = scratch_folder(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds about ``size`` bytes of text."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

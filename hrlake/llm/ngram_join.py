@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hrlake.llm.common import map_blocks
+from hrlake.llm.common import map_blocks, stored
 from hrlake.llm.components import connected_components
 from hrlake.llm.words import FACTOR, mix, word_hashes
 from hrlake.operators.lineage import checkpoint
@@ -139,7 +139,7 @@ def _candidate_links(postings: DataFrame) -> DataFrame:
 
     found = postings.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInArrow(runs, "key long, a long, b long")
     # Within a task links are few; a key that spans tasks is joined up by its first document in each.
-    found = checkpoint(found.select("a", "b", F.when(F.col("b").isNull(), F.col("key")).alias("key")).distinct())
+    found = stored(found.select("a", "b", F.when(F.col("b").isNull(), F.col("key")).alias("key")).distinct())
     ends = found.where("b IS NULL").groupBy("key").agg(F.min("a").alias("b"), F.collect_set("a").alias("all")).select(F.explode("all").alias("a"), "b")
     return found.where("b IS NOT NULL").select("a", "b").union(ends.where("a <> b"))
 
@@ -218,15 +218,15 @@ def _similar_links(grouped: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect the classes of similar documents; ``grouped`` has doc_id, grams and a candidate group."""
     edges = from_arrow_schema(EDGES)
     blocks = grouped.groupBy("group").agg(F.ceil(F.sum(F.length("grams")) / (8 * BLOCK_NGRAMS)).cast("int").alias("blocks"))
-    members = checkpoint(grouped.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
-    links = checkpoint(members.select("group", "block", "doc_id", "grams").groupBy("group", "block")
+    members = stored(grouped.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
+    links = stored(members.select("group", "block", "doc_id", "grams").groupBy("group", "block")
                        .applyInArrow(lambda table: _search_block(table, percent), edges))
     large = members.where("blocks > 1")
     if large.isEmpty():
         return links
     for everything in (False, True):
         roots = connected_components(links)
-        labelled = checkpoint(large.join(roots, large.doc_id == roots.node).drop("node"))
+        labelled = stored(large.join(roots, large.doc_id == roots.node).drop("node"))
         if everything:
             sizes = labelled.groupBy("group", "root").count()
             largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
@@ -241,7 +241,7 @@ def _similar_links(grouped: DataFrame, percent: int) -> DataFrame:
         columns = ["group", "block", "part", "root", "grams"]
         both = (labelled.join(parts, "group").select(*columns, F.lit(False).alias("query"))
                 .union(sent.select(*columns, F.lit(True).alias("query"))))
-        links = checkpoint(links.union(both.groupBy("group", "block", "part").applyInArrow(lambda table: _search_across(table, percent), edges)))
+        links = stored(links.union(both.groupBy("group", "block", "part").applyInArrow(lambda table: _search_across(table, percent), edges)))
     return links
 
 
