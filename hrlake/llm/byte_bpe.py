@@ -140,6 +140,19 @@ class PieceCache:
         return self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))], sizes
 
 
+def encode_texts(texts: list[str], cache: PieceCache) -> tuple[np.ndarray, np.ndarray]:
+    """Split the texts into pieces and look their ids up: the ids of all texts in a row, and how many each text has."""
+    points, text_starts = code_points(texts)
+    starts = piece_starts(points, text_starts)
+    joined = "\0".join(texts) + "\0"
+    ends = np.append(starts[1:], len(points))
+    closing = np.isin(starts, np.append(text_starts[1:], len(points)) - 1)
+    pieces = [joined[a:b] for a, b in zip(starts[~closing].tolist(), ends[~closing].tolist())]
+    ids, sizes = cache.look_up(pieces)
+    text_of_piece = np.searchsorted(text_starts, starts[~closing], "right") - 1
+    return ids, np.bincount(text_of_piece, sizes, len(texts)).astype(np.int64)
+
+
 class ByteBpe:
     """Encoder and decoder for a file of base64 tokens and their ranks."""
 
@@ -153,15 +166,7 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        points, text_starts = code_points(texts)
-        starts = piece_starts(points, text_starts)
-        joined = "\0".join(texts) + "\0"
-        ends = np.append(starts[1:], len(points))
-        closing = np.isin(starts, np.append(text_starts[1:], len(points)) - 1)
-        pieces = [joined[a:b] for a, b in zip(starts[~closing].tolist(), ends[~closing].tolist())]
-        ids, sizes = self.cache.look_up(pieces)
-        text_of_piece = np.searchsorted(text_starts, starts[~closing], "right") - 1
-        return ids, np.bincount(text_of_piece, sizes, len(texts)).astype(np.int64)
+        return encode_texts(texts, self.cache)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

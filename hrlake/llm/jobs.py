@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlake.llm import byte_bpe, decontaminate, language_id, ngram_join, personal_data, quality_rules, url_filter
-from hrlake.llm.common import read_table
+from hrlake.llm import byte_bpe, decontaminate, language_id, ngram_join, personal_data, quality_rules, token_grammar, url_filter
+from hrlake.llm.common import read_table, scratch_folder
 
 
 def predict_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,3 +41,10 @@ def tokenize(spark: SparkSession, source_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rule that covers each page's URL, and the verdict."""
     return url_filter.judge_urls(read_table(spark, source_dir, "pages"))
+
+
+def write_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents' token ids to compressed shards in the shared scratch folder, and read them back."""
+    path = scratch_folder(spark, "token-shards")
+    token_grammar.write_shards(read_table(spark, source_dir, "documents"), path)
+    return token_grammar.read_shards(spark, path)
