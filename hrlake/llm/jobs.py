@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlake.llm import byte_bpe, decontaminate, language_id, ngram_join, personal_data, quality_rules, token_grammar, url_filter
+from hrlake.llm import byte_bpe, decontaminate, language_id, ngram_join, personal_data, quality_rules, repeated_text, token_grammar, url_filter
 from hrlake.llm.common import read_table, scratch_folder
 
 
@@ -48,3 +48,8 @@ def write_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     path = scratch_folder(spark, "token-shards")
     token_grammar.write_shards(read_table(spark, source_dir, "documents"), path)
     return token_grammar.read_shards(spark, path)
+
+
+def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occur earlier."""
+    return repeated_text.remove_repeated_text(read_table(spark, source_dir, "documents"))

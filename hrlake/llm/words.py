@@ -9,7 +9,7 @@ _INVERSE = pow(FACTOR, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers_to(n: int) -> list[np.ndarray]:
+def powers_to(n: int) -> list[np.ndarray]:
     """Powers of the hash factor and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
         for i, factor in enumerate((FACTOR, _INVERSE)):
@@ -33,7 +33,7 @@ def word_hashes(texts: list[bytes], fold: np.ndarray) -> tuple[np.ndarray, np.nd
     data = fold[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
     edges = np.flatnonzero(np.diff(data != 0, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    powers, inverse = _powers_to(len(data) + 1)
+    powers, inverse = powers_to(len(data) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * powers[: len(data)], dtype=np.uint64)])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     text_starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)])
