@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("source_dir", nargs="?", help="folder holding the source tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
-    parser.add_argument("--as-of", help="reporting date, yyyy-mm-dd (jobs that take one)")
+    parser.add_argument("--as-of", help="reporting date, yyyy-mm-dd (default: today, UTC)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--output", help="also write the result as Parquet to this folder")
     args = parser.parse_args(argv)
@@ -54,9 +54,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     fn = found[args.job]
-    kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
-        kwargs["as_of"] = dt.date.fromisoformat(args.as_of)
+    now = dt.datetime.now(dt.timezone.utc)  # read once, so all tables of a run carry the same stamp
+    clock = {"as_of": dt.date.fromisoformat(args.as_of) if args.as_of else now.date(), "run_ts": now}
+    kwargs = {k: v for k, v in clock.items() if k in inspect.signature(fn).parameters}
     result = fn(spark, args.source_dir, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

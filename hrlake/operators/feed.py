@@ -67,10 +67,12 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     base = ["file_path", "line_number", "landed_at", "line", *keep]
     text = F.regexp_replace(F.col("line"), "^\ufeff", "")
-    # Wrapping in brackets makes trailing text after the object a parse error.
+    # The parser ignores text after the value it has read. In brackets, a second value
+    # shows; as a field, so does text that closes the brackets early.
     s1 = lines.select(*base, text.alias("_text"),
-                      F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_w"))
-    single_object = (F.col("_w").isNotNull()
+                      F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_w"),
+                      F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull().alias("_whole"))
+    single_object = (F.col("_w").isNotNull() & F.col("_whole")
                      & F.coalesce(F.schema_of_variant(F.col("_w")).startswith("ARRAY<OBJECT"), F.lit(False))
                      & F.try_variant_get(F.col("_w"), "$[1]", "variant").isNull())
     s2 = s1.select(*base, "_text",

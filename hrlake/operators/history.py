@@ -159,12 +159,13 @@ def salary_changes(history: DataFrame) -> DataFrame:
     """Pay changes between consecutive versions, per department of the later version.
 
     Only pairs with both salaries known and different count. ``avg_change_pct`` is
-    the mean of (new - old) / old * 100 over the changes, rounded half-up to 2 places.
+    the mean of (new - old) / old * 100, rounded half-up to 2 places, over the
+    changes from a salary above 0; others have no percentage.
     """
     pairs = consecutive_versions(history, ["salary", "department"])
     changed = pairs.filter(F.col("from_salary").isNotNull() & F.col("to_salary").isNotNull()
-                           & (F.col("from_salary") != F.col("to_salary")) & (F.col("from_salary") > 0))
-    pct = (F.col("to_salary") - F.col("from_salary")) / F.col("from_salary") * F.lit(100.0)
+                           & (F.col("from_salary") != F.col("to_salary")))
+    pct = F.when(F.col("from_salary") > 0, (F.col("to_salary") - F.col("from_salary")) / F.col("from_salary") * F.lit(100.0))
     return (changed.groupBy(F.coalesce(F.col("to_department"), F.lit("Unknown")).alias("department"))
             .agg(F.count(F.lit(1)).alias("changes"),
                  F.count_if(F.col("to_salary") > F.col("from_salary")).alias("raises"),

@@ -23,8 +23,6 @@ from hrlake.functions import measures as M
 from hrlake.operators.clean import stamp
 from hrlake.operators.lineage import checkpoint
 
-# Departments with at most this many records get an exact distinct count.
-SMALL_GROUP_ROWS = 10_000
 
 # Grain of the shared partial aggregate: every key any of the five reports needs.
 REPORT_GRAIN = ["department", "location", "salary_band", "tenure_category", "status", "is_active"]
@@ -271,31 +269,32 @@ def hire_cohort_report(silver: DataFrame) -> DataFrame:
 # Approximate measures for very large record sets
 # ---------------------------------------------------------------------------
 
-def approx_headcount_by_department(silver: DataFrame, rsd: float = 0.01,
-                                   exact_below_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+def approx_headcount_by_department(silver: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Exact record count and an estimate of distinct employees per department.
 
-    Large departments use a HyperLogLog++ sketch: a fixed-size buffer per
-    group, merged map-side, so the cost does not grow with the number of
-    distinct employees; ``rsd`` 0.01 keeps estimates well inside 5%. A sketch
-    can be one short on very small counts (two ids sharing a register), so
-    departments with at most ``exact_below_rows`` records are counted exactly
-    in a second pass that keeps only their rows (a broadcast semi-join on the
-    few small department names) before anything is shuffled.
+    Each department keeps a theta sketch of at most ``2 ** lg_entries`` hashes,
+    merged map-side, so the cost does not grow with the number of employees.
+    Up to that many ids the estimate is exact; beyond, it is well inside 5%.
     """
-    sketch = (silver.groupBy("department")
-              .agg(F.count(F.lit(1)).alias("records"),
-                   F.approx_count_distinct("employee_id", rsd).alias("approx")))
-    sketch = checkpoint(sketch)
-    small = sketch.filter(F.col("records") <= exact_below_rows).select("department")
-    exact = (silver.join(F.broadcast(small), "department", "left_semi")
-             .groupBy("department").agg(F.count_distinct("employee_id").alias("exact")))
-    return (sketch.join(exact, "department", "left")
-            .select("department", "records",
-                    F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("approx_employees"))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("employee_id", lg_entries))
+    return (silver.groupBy("department")
+            .agg(F.count(F.lit(1)).alias("records"), F.coalesce(sketch, F.lit(0)).cast("long").alias("approx_employees"))
             .orderBy(F.col("records").desc(), "department"))
 
 
+def pay_comparison(silver: DataFrame) -> DataFrame:
+    """Each row's salary against the exact median of its job title.
+
+    A title's salaries are combined as counts per value before the shuffle, so a
+    common title costs no more than its distinct salaries.
+    """
+    titles = silver.groupBy(F.col("job_title").alias("_title")).agg(
+        F.count(F.lit(1)).alias("title_employees"), F.percentile(F.col("salary").cast("double"), 0.5).alias("title_median"))
+    return silver.join(titles, F.col("job_title").eqNullSafe(F.col("_title"))).select(
+        "employee_id", "job_title", "salary", "title_employees", "title_median",
+        F.try_divide(F.col("salary").cast("double"), F.col("title_median")).alias("compa_ratio"))
+
+
 def salary_quantiles_by_department(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile salary per department.
 

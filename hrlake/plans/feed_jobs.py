@@ -48,6 +48,7 @@ def ingest_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
     """
     spark = lake.spark
     lines = FD.distinct_lines(lines.select("file_path", "line_number", "landed_at", "line"))
+    versions = lake.versions()
     latest = lake.latest()
     seen_parts = [spark.read.parquet(*latest[t]["paths"]).select(*KEY) for t in (FEED_BRONZE, FEED_QUARANTINE)
                   if t in latest]
@@ -61,7 +62,7 @@ def ingest_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
     classified = _classify_once(lake, lines, commit_id)
     staged = [lake.stage(FEED_BRONZE, _bronze_write(FD.valid_rows(classified)), commit_id),
               lake.stage(FEED_QUARANTINE, _quarantine_write(FD.quarantine_rows(classified)), commit_id)]
-    return lake.publish(staged, commit_id)
+    return lake.publish(staged, {s.name: versions.get(s.name) for s in staged})
 
 
 def read_feed_bronze(lake: Lake) -> DataFrame:
@@ -114,6 +115,6 @@ def feed_refresh_layers(spark: SparkSession, source_dir: str, *, lake: Lake | No
     classified = _classify_once(lake, lines, commit_id)
     quarantine = lake.stage(FEED_QUARANTINE, _quarantine_write(FD.quarantine_rows(classified), "replace"), commit_id)
     bronze = FD.valid_rows(classified)
-    return L.refresh(spark, lake, bronze, as_of, run_ts, "Bronze layer - employee rows parsed from landed feed files",
+    return L.refresh(spark, lake, bronze, as_of, run_ts, "One row per valid line of the landed feed files",
                      extra_staged=[quarantine], commit_id=commit_id).orderBy(
         F.array_position(F.array(*[F.lit(t) for t in L.LAYER_TABLES]), F.col("table_name")))

@@ -52,6 +52,7 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     when that record no longer passes the drop rules.
     """
     spark = lake.spark
+    seen = lake.versions()
     batch = batch.select(*[f.name for f in STAFF_RECORDS_SCHEMA.fields])
     first = not lake.exists(CURRENT_LEDGER)
     ids = batch.select("record_id", "employee_id").dropDuplicates(["record_id"])
@@ -90,7 +91,7 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
             current_silver, "silver", {"quality": "silver"},
             "Silver for the current workforce: one cleaned row per employee"), commit_id))
     staged.append(lake.stage(CURRENT_LEDGER, writes[CURRENT_LEDGER], commit_id))
-    lake.publish(staged, commit_id)
+    lake.publish(staged, {s.name: seen.get(s.name) for s in staged})
 
 
 def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_ROWS) -> None:
@@ -106,6 +107,7 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
     included). Employees without new records keep their stored versions.
     """
     order = F.struct("ingestion_timestamp", "record_id")
+    seen = lake.versions()
     incoming = H.distinct_records(batch).select(*HISTORY_RECORD_SCHEMA.fieldNames())
     if not lake.exists(HISTORY_LEDGER):
         # First merge: every record is new and every timeline starts here.
@@ -115,10 +117,12 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
                                 "Type 2 history of every employee id, one row per version"),
             HISTORY_LEDGER: TableWrite(new, "silver", {"quality": "ledger"},
                                        "Distinct records already merged into the history", mode="append"),
-        })
+        }, based_on=seen)
         return
     ledger = lake.read_or_empty(HISTORY_LEDGER, HISTORY_RECORD_SCHEMA)
     new = checkpoint(K.unseen(incoming, ledger, ["record_id"]))
+    if new.isEmpty():
+        return
     # Per touched employee, where its timeline must be re-sequenced from.
     starts = checkpoint(new.groupBy("employee_id").agg(F.min(order).alias("_t0")))
     touched = starts.count()
@@ -133,8 +137,9 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
                        F.struct(*[F.col(f"_last.{c}").alias(c) for c in TRACKED_COLUMNS]).alias("_anchor")))
     # Nothing before the earliest new record can change: this bound reaches the
     # Parquet scan, so row-group statistics skip the older part of the ledger.
-    earliest = starts.agg(F.min("_t0.ingestion_timestamp")).first()[0]
-    recent = ledger.filter(F.col("ingestion_timestamp") >= F.lit(earliest))
+    # It is passed as microseconds, which no driver time zone can shift.
+    earliest = starts.agg(F.min(F.unix_micros("_t0.ingestion_timestamp"))).first()[0]
+    recent = ledger.filter(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(earliest)))
     stored_tail = (recent.join(s, recent["employee_id"].eqNullSafe(s["_s_emp"]))
                    .filter(order >= F.col("_t0")).drop("_s_emp", "_t0"))
     rebuilt = H.build_history(stored_tail.unionByName(new), anchors=anchors, hot_rows=hot_rows,
@@ -152,7 +157,7 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
         *[F.when(reopened, F.col("_first")).otherwise(F.col("valid_to")).alias(c) if c == "valid_to"
           else F.when(reopened, F.col("_first").isNull()).otherwise(F.col("is_current")).alias(c) if c == "is_current"
           else F.col(c) for c in HISTORY_SCHEMA.fieldNames()])
-    lake.commit({
+    lake.commit(based_on=seen, writes={
         HISTORY: TableWrite(history.unionByName(rebuilt), "silver", {"quality": "history"},
                             "Type 2 history of every employee id, one row per version"),
         HISTORY_LEDGER: TableWrite(new, "silver", {"quality": "ledger"},
@@ -163,7 +168,7 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
 def current_employees(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Upsert every staff record into the current-state table; one row per employee id."""
     lake = job_lake(spark, source_dir, lake, "current")
-    merge_current(lake, read_staff_records(spark, source_dir))
+    merge_current(lake, read_staff_records(spark, source_dir), with_silver=False)
     return lake.read(CURRENT)
 
 
@@ -175,6 +180,13 @@ def current_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None =
     return lake.read(CURRENT_SILVER)
 
 
+def pay_comparison(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
+                   run_ts=REPORTING_RUN_TS) -> DataFrame:
+    """Each current employee's salary against the exact median of their job title."""
+    lake = job_lake(spark, source_dir, lake, "current-pay")
+    return R.pay_comparison(current_silver(spark, source_dir, lake=lake, as_of=as_of, run_ts=run_ts))
+
+
 def current_department_report(spark: SparkSession, source_dir: str, *, lake: Lake | None = None,
                               as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS) -> DataFrame:
     """The department report over current employees: one row per person, not per record."""

@@ -13,6 +13,7 @@ to use the current date and time of the query instead.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,6 +248,13 @@ def refresh_layers(spark: SparkSession, source_dir: str, *, lake: Lake | None =
         F.array_position(F.array(*[F.lit(t) for t in L.LAYER_TABLES]), F.col("table_name")))
 
 
+def scheduled_refresh(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
+    """The regular production run: the full refresh for today (UTC), with one clock reading for all tables."""
+    run_ts = dt.datetime.now(dt.timezone.utc)
+    stored = refresh_layers(spark, source_dir, lake=job_lake(spark, source_dir, lake, "scheduled"), as_of=run_ts.date(), run_ts=run_ts)
+    return stored.withColumns({"as_of": F.lit(run_ts.date()), "run_ts": F.lit(run_ts).cast("timestamp")})
+
+
 def layer_properties(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                      run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Run the full refresh, then read back the layer and report-type properties of its tables."""

@@ -43,13 +43,13 @@ REPORT_TYPES = {
 }
 
 COMMENTS = {
-    BRONZE: "Bronze layer - raw employee records as delivered",
-    SILVER: "Silver layer - cleaned and enriched employee records with quality checks",
-    SUMMARY: "Gold layer - executive workforce KPI summary",
-    BY_DEPARTMENT: "Gold layer - department-level workforce analytics",
-    SALARY: "Gold layer - salary band distribution and compensation analytics",
-    TENURE: "Gold layer - tenure distribution and workforce experience analytics",
-    STATUS: "Gold layer - employment status distribution and turnover analytics",
+    BRONZE: "One row per record as the source sent it, repeats included",
+    SILVER: "Records that pass the drop rules, with defaults filled in, pay band, tenure and active flag",
+    SUMMARY: "A single row: headcount, active share, mean pay and tenure of everyone in silver",
+    BY_DEPARTMENT: "Headcount, active share, pay range and mean tenure, one row per department",
+    SALARY: "How many people fall into each pay band, and their share of the headcount",
+    TENURE: "How many people fall into each length of service, and their share of the headcount",
+    STATUS: "How many people have each employment status, spelled as the source does",
 }
 
 SILVER_CLUSTER_KEYS = ("department", "status")
@@ -126,7 +126,7 @@ def refresh(spark: SparkSession, lake: Lake, bronze_source: DataFrame, as_of: dt
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
         futures = [pool.submit(lake.stage, table, gold_write(table, df), commit_id) for table, df in reports.items()]
         staged.extend(f.result() for f in futures)
-    lake.publish(staged, commit_id)
+    lake.publish(staged)
     return stored_counts(spark, [s for s in staged if s.name in LAYER_TABLES])
 
 

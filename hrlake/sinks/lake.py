@@ -78,8 +78,8 @@ class TableWrite:
     cluster_by: tuple[str, ...] = ()
     sort_within: tuple[str, ...] = ()
     mode: str = "replace"  # or "append"
-    # Streaming micro-batch that produced the rows; recorded in the version's folder name.
-    batch_id: int | None = None
+    # Stream and micro-batch that produced the rows; recorded in the version's folder name.
+    batch_id: str | None = None
     # Counters stored with the commit; a callable is evaluated after the write,
     # which is how metrics observed while writing are recorded.
     metrics: dict | Callable[[], dict] | None = None
@@ -129,19 +129,17 @@ class Lake:
         """A folder of the lake for auxiliary state, such as stream checkpoints."""
         return f"{self.root}/{name}"
 
-    def _new_version_path(self, table: str, commit_id: str, batch_id: int | None = None) -> str:
+    def _new_version_path(self, table: str, commit_id: str, batch_id: str | None = None) -> str:
         if batch_id is not None:
             return f"{self.root}/tables/{table}/batch={batch_id}-{commit_id}"
         return f"{self.root}/tables/{table}/{commit_id}"
 
     # -- reading -------------------------------------------------------------
     def _read_log(self, path: str, schema: T.StructType):
-        try:
-            return self.spark.read.schema(schema).json(path)
-        except Exception as exc:  # the folder does not exist before its first file
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return None  # nothing was committed yet
+        return self.spark.read.schema(schema).json(path)
 
     def _commits(self):
         """Latest commit of every table: the newest snapshot plus the commits after it.
@@ -201,8 +199,12 @@ class Lake:
         self._latest_cache = out
         return dict(out)
 
-    def has_batch(self, table: str, batch_id: int) -> bool:
-        """True when an appended version of ``table`` from micro-batch ``batch_id`` is committed."""
+    def versions(self) -> dict[str, str]:
+        """The commit that made each table current, read afresh; a merge gives it back when it publishes."""
+        return {name: info["commit_id"] for name, info in self.latest(refresh=True).items()}
+
+    def has_batch(self, table: str, batch_id: str) -> bool:
+        """True when an appended version of ``table`` from micro-batch ``batch_id`` (see ``stream_batch``) is committed."""
         info = self.latest(refresh=True).get(table)
         marker = f"/batch={batch_id}-"
         return info is not None and any(marker in p for p in info["paths"])
@@ -243,10 +245,19 @@ class Lake:
         metrics = w.metrics() if callable(w.metrics) else w.metrics
         return StagedTable(name, path, rows, w, metrics)
 
-    def publish(self, staged: list[StagedTable], commit_id: str) -> dict[str, int]:
-        """Make staged versions current in one commit record; returns stored row counts."""
-        # Appends extend the newest path list, so they re-read the log first.
-        previous = self.latest(refresh=any(st.write.mode == "append" for st in staged))
+    def publish(self, staged: list[StagedTable], based_on: dict[str, str] | None = None) -> dict[str, int]:
+        """Make staged versions current in one commit record; returns stored row counts.
+
+        Commits are ordered by when they are published, not by when their jobs
+        began. ``based_on`` (from ``versions``) is what a merge read: if another
+        job has changed one of its tables since, nothing is published.
+        """
+        previous = self.latest(refresh=True)
+        if based_on is not None:
+            changed = [st.name for st in staged if based_on.get(st.name) != previous.get(st.name, {}).get("commit_id")]
+            if changed:
+                raise RuntimeError(f"another job changed {', '.join(changed)} meanwhile; run the merge again")
+        commit_id = self.new_commit_id()
         now = dt.datetime.now(dt.timezone.utc).isoformat()
         records, counts = [], {}
         for st in staged:
@@ -268,41 +279,51 @@ class Lake:
         self.sync_catalog(names=[st.name for st in staged])
         return counts
 
-    def commit(self, writes: dict[str, TableWrite], commit_id: str | None = None) -> dict[str, int]:
+    def commit(self, writes: dict[str, TableWrite], based_on: dict[str, str] | None = None) -> dict[str, int]:
         """Write every table to a new version, then publish them in one commit record.
 
         Returns the stored row count of each table. Raises (and publishes
         nothing) if any write fails.
         """
-        commit_id = commit_id or self.new_commit_id()
-        staged = [self.stage(name, w, commit_id) for name, w in writes.items()]
-        return self.publish(staged, commit_id)
+        version = self.new_commit_id()
+        staged = [self.stage(name, w, version) for name, w in writes.items()]
+        return self.publish(staged, based_on)
 
     def write(self, name: str, df: DataFrame, layer: str, **kw) -> int:
         return self.commit({name: TableWrite(df, layer, **kw)})[name]
 
     # -- catalog -------------------------------------------------------------
     def sync_catalog(self, names: list[str] | None = None) -> None:
-        """Register (or repoint) committed single-version tables in the session catalog."""
+        """Register (or repoint) committed tables in the session catalog; one with several appended versions is a view over all of them."""
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         for name, info in self.latest().items():
             if names is not None and name not in names:
                 continue
-            if len(info["paths"]) != 1:
-                continue  # appended tables are read through Lake.read
             qualified = f"{self.database}.{name}"
             path = info["paths"][0]
             props = dict(info["properties"])
             prop_sql = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(props.items()))
-            if spark.catalog.tableExists(qualified):
+            comment = info["comment"].replace("'", "\\'")
+            existing = spark.catalog.getTable(qualified).tableType if spark.catalog.tableExists(qualified) else None
+            if len(info["paths"]) > 1:
+                if existing not in (None, "VIEW"):
+                    spark.sql(f"DROP TABLE {qualified}")  # the entry only: the files are external
+                versions = ",".join(p.rpartition("/")[2] for p in info["paths"])
+                spark.sql(f"CREATE OR REPLACE VIEW {qualified} COMMENT '{comment}' "
+                          + (f"TBLPROPERTIES ({prop_sql}) " if prop_sql else "")
+                          + f"AS SELECT * FROM parquet.`{path.rpartition('/')[0]}/{{{versions}}}`")
+                continue
+            if existing == "VIEW":
+                spark.sql(f"DROP VIEW {qualified}")
+                existing = None
+            if existing:
                 spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             else:
                 spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
             if prop_sql:
                 spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({prop_sql})")
             if info["comment"]:
-                comment = info["comment"].replace("'", "\\'")
                 spark.sql(f"COMMENT ON TABLE {qualified} IS '{comment}'")
             spark.catalog.refreshTable(qualified)
 

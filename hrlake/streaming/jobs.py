@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,15 @@ BATCH_METRICS_SCHEMA = T.StructType([
 ])
 
 
+# Measures of the five reports when they are returned together.
+ALL_REPORTS_COLUMNS = {
+    "is_active": "boolean", "employee_count": "bigint", "active_count": "bigint", "inactive_count": "bigint",
+    "retention_rate_pct": "decimal(27,2)", "percentage_of_workforce": "decimal(27,2)",
+    "avg_salary_zar": "decimal(15,2)", "min_salary_zar": "decimal(15,2)", "max_salary_zar": "decimal(15,2)",
+    "avg_tenure_years": "decimal(10,2)", "total_departments": "bigint", "total_locations": "bigint",
+}
+
+
 def _parquet_stream(spark: SparkSession, schema: T.StructType, path: str,
                     max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -95,6 +105,11 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def stream_batch(lake: Lake, batch_id: int) -> str:
+    """A micro-batch by its stream's own id and its number; the number alone restarts with every new checkpoint."""
+    return f"{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -156,19 +171,20 @@ def start_silver_stream(stream: DataFrame, lake: Lake, as_of=REPORTING_DATE, run
     rules = silver_rules(as_of)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if lake.has_batch(STREAM_SILVER, batch_id):
+        marker = stream_batch(lake, batch_id)
+        if lake.has_batch(STREAM_SILVER, marker):
             return
         obs = Observation(f"stream_silver_{batch_id}_{uuid.uuid4().hex[:6]}")
         silver = clean_employees(batch, as_of, run_ts, rules=rules, metrics_name=obs)
         commit_id = lake.new_commit_id()
         rows_staged = lake.stage(STREAM_SILVER, TableWrite(silver, "silver", {"quality": "silver"},
                                                            "Silver rows appended by the stream", mode="append",
-                                                           batch_id=batch_id), commit_id)
+                                                           batch_id=marker), commit_id)
         counts = [(int(batch_id), *m) for m in metrics_rows(obs.get, rules)]
         metrics = lake.stage(STREAM_SILVER_METRICS, TableWrite(
             lake.spark.createDataFrame(counts, BATCH_METRICS_SCHEMA), "silver", {"quality": "metrics"},
-            "Per-micro-batch rule counts of streamed silver", mode="append", batch_id=batch_id), commit_id)
-        lake.publish([rows_staged, metrics], commit_id)
+            "Per-micro-batch rule counts of streamed silver", mode="append", batch_id=marker), commit_id)
+        lake.publish([rows_staged, metrics])
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation",
                                                            lake.area(f"stream/{name}/checkpoint"))
@@ -203,7 +219,8 @@ def start_report_stream(stream: DataFrame, lake: Lake, tables: list[str], as_of=
     partial = silver.groupBy(*R.REPORT_GRAIN).agg(*M.partial_measures())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finished = R.finish_gold_reports(batch, run_ts)
+        # Stored once, so that the state is read once for all reports.
+        finished = R.finish_gold_reports(checkpoint(batch), run_ts)
         lake.commit({t: L.gold_write(t, finished[t]) for t in tables})
 
     writer = (partial.writeStream.outputMode("complete").foreachBatch(publish)
@@ -211,7 +228,7 @@ def start_report_stream(stream: DataFrame, lake: Lake, tables: list[str], as_of=
     return _trigger(writer, trigger).start()
 
 
-def stream_reports(spark: SparkSession, source_dir: str, tables: list[str], *, lake: Lake | None = None,
+def stream_report_tables(spark: SparkSession, source_dir: str, tables: list[str], *, lake: Lake | None = None,
                    as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS, max_files_per_trigger: int | None = None,
                    name: str = "reports") -> dict[str, DataFrame]:
     """Stream staff records into the given gold tables (catch up and stop); returns them in report order."""
@@ -221,29 +238,49 @@ def stream_reports(spark: SparkSession, source_dir: str, tables: list[str], *, l
     return {t: L.report_order(t, lake.read(t)) for t in tables}
 
 
+def stream_reports(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    """Keep all five gold reports current from one stream; returns their rows together.
+
+    ``report`` names a row's table and ``label`` its department, salary band,
+    tenure category or status. Columns that a report lacks are null.
+    """
+    found = stream_report_tables(spark, source_dir, L.GOLD_TABLES, **kw)
+    labels = {L.BY_DEPARTMENT: "department", L.SALARY: "salary_band", L.TENURE: "tenure_category", L.STATUS: "status"}
+    renamed = {"employee_count": "total_employees", "active_count": "active_employees", "inactive_count": "inactive_employees"}
+    parts = []
+    for table, df in found.items():
+        columns = []
+        for name, kind in ALL_REPORTS_COLUMNS.items():
+            source = renamed.get(name, name) if table == L.SUMMARY else name
+            columns.append((F.col(source) if source in df.columns else F.lit(None)).cast(kind).alias(name))
+        label = F.col(labels[table]) if table in labels else F.lit(None)
+        parts.append(df.select(F.lit(table).alias("report"), label.cast("string").alias("label"), *columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stream_summary_report(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     """Keep the executive summary current while records stream in."""
-    return stream_reports(spark, source_dir, [L.SUMMARY], name="summary", **kw)[L.SUMMARY]
+    return stream_report_tables(spark, source_dir, [L.SUMMARY], name="summary", **kw)[L.SUMMARY]
 
 
 def stream_department_report(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     """Keep the department report current while records stream in."""
-    return stream_reports(spark, source_dir, [L.BY_DEPARTMENT], name="department", **kw)[L.BY_DEPARTMENT]
+    return stream_report_tables(spark, source_dir, [L.BY_DEPARTMENT], name="department", **kw)[L.BY_DEPARTMENT]
 
 
 def stream_salary_distribution(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     """Keep the salary band distribution current while records stream in."""
-    return stream_reports(spark, source_dir, [L.SALARY], name="salary", **kw)[L.SALARY]
+    return stream_report_tables(spark, source_dir, [L.SALARY], name="salary", **kw)[L.SALARY]
 
 
 def stream_tenure_distribution(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     """Keep the tenure distribution current while records stream in."""
-    return stream_reports(spark, source_dir, [L.TENURE], name="tenure", **kw)[L.TENURE]
+    return stream_report_tables(spark, source_dir, [L.TENURE], name="tenure", **kw)[L.TENURE]
 
 
 def stream_status_report(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     """Keep the employment status report current while records stream in."""
-    return stream_reports(spark, source_dir, [L.STATUS], name="status", **kw)[L.STATUS]
+    return stream_report_tables(spark, source_dir, [L.STATUS], name="status", **kw)[L.STATUS]
 
 
 # ---------------------------------------------------------------------------
@@ -262,7 +299,8 @@ def start_rule_metrics_stream(stream: DataFrame, lake: Lake, as_of=REPORTING_DAT
     order = F.array_position(F.array(*[F.lit(r.name) for r in rules]), F.col("rule"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if lake.has_batch(STREAM_RULE_BATCHES, batch_id):
+        marker = stream_batch(lake, batch_id)
+        if lake.has_batch(STREAM_RULE_BATCHES, marker):
             return
         counts = checkpoint(expectation_metrics(output_rule_frame(batch, as_of), rules).select(
             F.lit(batch_id).cast("long").alias("batch_id"), "rule", "action", "passed", "failed"))
@@ -273,7 +311,7 @@ def start_rule_metrics_stream(stream: DataFrame, lake: Lake, as_of=REPORTING_DAT
         lake.commit({
             STREAM_RULE_BATCHES: TableWrite(counts, "silver", {"quality": "metrics"},
                                             "Per-micro-batch passed and failed rows per quality rule",
-                                            mode="append", batch_id=batch_id),
+                                            mode="append", batch_id=marker),
             STREAM_RULE_TOTALS: TableWrite(totals, "silver", {"quality": "metrics"},
                                            "Running totals of passed and failed rows per quality rule"),
         })
@@ -355,3 +393,9 @@ def stream_ingest_feed(spark: SparkSession, source_dir: str, *, lake: Lake | Non
     _run(start_feed_stream(stream, lake), wait=True)
     return FJ.read_feed_bronze(lake)
 
+
+def stream_feed_quarantine(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    """Ingest landed feed lines as they arrive and return the quarantine that this stores."""
+    lake = kw.pop("lake", None) or Lake.for_source(spark, source_dir, "stream-quarantine")
+    stream_ingest_feed(spark, source_dir, lake=lake, **kw)
+    return FJ.read_feed_quarantine(lake)

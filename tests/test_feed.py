@@ -41,6 +41,9 @@ CASES = {
     19: (GOOD.replace('"salary": 512000.5', '"Salary": 1'), "valid", None),
     20: (GOOD.replace('"E1"', '"E1"').replace('"first_name": "A"', '"first_name": 5').replace('512000.5', '"x"'),
          "rejected", "first_name"),
+    21: (GOOD + "]", "rejected", "not_json_object"),
+    22: (GOOD + "] junk", "rejected", "not_json_object"),
+    23: (GOOD + "],[1", "rejected", "not_json_object"),
 }
 
 
@@ -76,8 +79,8 @@ def test_file_audit_and_lateness(spark):
     rows = [line(n, t) for n, (t, _, _) in CASES.items()]
     df = spark.createDataFrame(rows + rows[:3], FEED_LINES_SCHEMA)
     audit = FD.feed_file_audit(df).collect()[0]
-    assert (audit["lines"], audit["extra_copies"]) == (20, 3)
-    assert audit["skipped"] + audit["valid"] + audit["rejected"] == 20
+    assert (audit["lines"], audit["extra_copies"]) == (len(CASES), 3)
+    assert audit["skipped"] + audit["valid"] + audit["rejected"] == len(CASES)
     late = FD.feed_lateness(FD.classify_lines(FD.distinct_lines(df))).collect()[0]
     lag = int((LANDED - dt.datetime(2026, 1, 30, 10, tzinfo=dt.timezone.utc)).total_seconds())
     assert (late["max_lag_seconds"], late["late_records"]) == (lag, late["records"])

@@ -68,3 +68,11 @@ def test_approximate_measures_are_within_bounds(spark, data_dir):
             assert ranks, "quantile must be an observed salary"
             slack = max(1, 0.01 * n)
             assert min(abs(k - target) for k in ranks) <= slack
+
+
+def test_headcount_estimate_beyond_the_sketch_size(spark):
+    rows = spark.range(60_000).selectExpr("concat('E', id % 40000) AS employee_id", "'IT' AS department")
+    few = spark.range(900).selectExpr("concat('E', id % 300) AS employee_id", "'HR' AS department")
+    got = {r["department"]: (r["records"], r["approx_employees"]) for r in R.approx_headcount_by_department(rows.union(few)).collect()}
+    assert got["HR"] == (900, 300)
+    assert got["IT"][0] == 60_000 and abs(got["IT"][1] - 40_000) <= 0.05 * 40_000

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from hrlake.operators import reports as R
 from hrlake.operators import history as H
 from hrlake.plans import incremental as I
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS
@@ -136,16 +137,40 @@ def test_salary_changes_against_brute_force(spark, recs):
         vs.sort(key=lambda v: v[1])
         for a, b in zip(vs, vs[1:]):
             old, new = a[8], b[8]
-            if old is not None and new is not None and old != new and old > 0:
+            if old is not None and new is not None and old != new:
                 d = expected.setdefault(b[6] or "Unknown", [0, 0, 0, set(), []])
                 d[0] += 1
                 d[1] += new > old
                 d[2] += new < old
                 d[3].add(b[0])
-                d[4].append((new - old) / old * 100.0)
+                if old > 0:
+                    d[4].append((new - old) / old * 100.0)
     got = {r["department"]: r for r in H.salary_changes(hist).collect()}
     assert set(got) == set(expected)
     for dept, (n, up, down, emps, pcts) in expected.items():
         r = got[dept]
         assert (r["changes"], r["raises"], r["cuts"], r["employees"]) == (n, up, down, len(emps - {None}))
-        assert abs(r["avg_change_pct"] - sum(pcts) / len(pcts)) < 0.006
+        assert r["avg_change_pct"] is None if not pcts else abs(r["avg_change_pct"] - sum(pcts) / len(pcts)) < 0.006
+
+
+def test_a_raise_from_zero_counts_but_has_no_percentage(spark):
+    rows = [("E1", 1, 0.0, "Sales"), ("E1", 2, 100.0, "Sales"), ("E1", 3, 150.0, "Sales"), ("E1", 4, -5.0, "Sales")]
+    r = H.salary_changes(spark.createDataFrame([(*x, None) for x in rows], "employee_id string, version int, salary double, department string, valid_from timestamp")).first()
+    assert (r["changes"], r["raises"], r["cuts"], r["employees"]) == (3, 2, 1, 1)
+    assert r["avg_change_pct"] == round((50.0 - 155 / 150 * 100) / 2, 2)
+
+
+def test_current_state_accepts_missing_ids(spark, lake, tmp_path):
+    ts = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up rows: two without an employee id, one employee delivered twice.
+    rows = [(i, e, "A", "B", "a@b.co", "IT", "T", float(i), dt.date(2020, 1, 1), "D", "Active", ts + dt.timedelta(days=i), "f")
+            for i, e in [(1, None), (2, "E1"), (3, None), (4, "E1"), (5, "")]]
+    spark.createDataFrame(rows, STAFF_RECORDS_SCHEMA).write.parquet(str(tmp_path / "staff_records.parquet"))
+    got = {r["employee_id"]: r["salary"] for r in I.current_employees(spark, str(tmp_path), lake=lake).collect()}
+    assert got == {None: 3.0, "E1": 4.0, "": 5.0}
+
+
+def test_pay_is_compared_with_the_median_of_the_title(spark):
+    rows = [("a", "T", 100.0), ("b", "T", 300.0), ("c", "T", 200.0), ("d", "T", 500.0), ("e", "U", 70.0)]
+    got = {r["employee_id"]: tuple(r)[3:] for r in R.pay_comparison(spark.createDataFrame(rows, "employee_id string, job_title string, salary float")).collect()}
+    assert got["a"] == (4, 250.0, 0.4) and got["d"] == (4, 250.0, 2.0) and got["e"] == (1, 70.0, 1.0)

@@ -45,7 +45,7 @@ def test_rerun_stores_the_same_rows_and_tags(spark, lake, data_dir):
     assert props[(L.SILVER, "quality")] == "silver"
     assert props[(L.STATUS, "report_type")] == "status_monitoring"
     comment = spark.sql(f"DESCRIBE TABLE EXTENDED {lake.database}.{L.SILVER}").filter("col_name = 'Comment'").collect()
-    assert comment and "Silver layer" in comment[0]["data_type"]
+    assert comment and comment[0]["data_type"] == L.COMMENTS[L.SILVER]
 
 
 def test_silver_metrics_are_stored_with_the_commit(spark, lake, data_dir):
@@ -81,8 +81,33 @@ def test_commit_log_snapshots_keep_reads_short(spark, lake, monkeypatch):
 
 def test_batches_are_recognised_for_replays(spark, lake):
     cid = lake.new_commit_id()
-    st = lake.stage("appended", TableWrite(spark.range(2).toDF("x"), "silver", mode="append", batch_id=7), cid)
-    assert not lake.has_batch("appended", 7)
-    lake.publish([st], cid)
-    assert lake.has_batch("appended", 7) and not lake.has_batch("appended", 8)
-    assert not lake.has_batch("appended", 70)
+    st = lake.stage("appended", TableWrite(spark.range(2).toDF("x"), "silver", mode="append", batch_id="q-7"), cid)
+    assert not lake.has_batch("appended", "q-7")
+    lake.publish([st])
+    assert lake.has_batch("appended", "q-7") and not lake.has_batch("appended", "q-8")
+    assert not lake.has_batch("appended", "q-70")
+
+
+def test_the_catalog_shows_all_appended_rows(spark, lake):
+    for i in range(3):
+        lake.write("log", spark.range(i, i + 2).toDF("x"), "bronze", mode="append", comment="the log's rows")
+        assert sorted(r.x for r in spark.table(f"{lake.database}.log").collect()) == sorted(x for k in range(i + 1) for x in (k, k + 1))
+    lake.write("log", spark.range(5).toDF("x"), "bronze")
+    assert spark.table(f"{lake.database}.log").count() == 5
+
+
+def test_a_slow_job_that_publishes_last_is_current(spark, lake):
+    slow, fast = (Lake(spark, lake.root, lake.database) for _ in range(2))
+    staged = slow.stage("t", TableWrite(spark.range(3).toDF("x"), "gold"), slow.new_commit_id())
+    fast.write("t", spark.range(9).toDF("x"), "gold")
+    slow.publish([staged])
+    assert Lake(spark, lake.root, lake.database).read("t").count() == 3
+
+
+def test_a_merge_on_outdated_rows_is_refused(spark, lake):
+    lake.write("t", spark.range(3).toDF("x"), "gold")
+    seen = lake.versions()
+    Lake(spark, lake.root, lake.database).write("t", spark.range(9).toDF("x"), "gold")
+    with pytest.raises(RuntimeError, match="another job changed t"):
+        lake.commit({"t": TableWrite(spark.range(1).toDF("x"), "gold")}, based_on=seen)
+    assert Lake(spark, lake.root, lake.database).read("t").count() == 9

@@ -84,6 +84,33 @@ def test_stream_silver_current_and_history_follow_the_batch_results(spark, tmp_p
     assert metrics.select("batch_id").distinct().count() >= 2
 
 
+def test_a_second_stream_into_one_table_stores_its_own_rows(spark, tmp_path, landing):
+    src, _ = landing
+    lake = lake_for(spark, tmp_path, "second")
+    n = S.stream_silver(spark, str(src), lake=lake, max_files_per_trigger=1).count()
+    # Another checkpoint counts its micro-batches from 0 again.
+    stream = S.read_records_stream(spark, str(src / "staff_records.parquet"), 1)
+    S.start_silver_stream(stream, lake, name="other").awaitTermination()
+    assert Lake(spark, lake.root, lake.database).read(S.STREAM_SILVER).count() == 2 * n
+    assert spark.table(f"{lake.database}.{S.STREAM_SILVER}").count() == 2 * n
+
+
+def test_one_stream_keeps_all_reports_current(spark, tmp_path, landing):
+    src, land_rest = landing
+    lake = lake_for(spark, tmp_path, "all")
+    for step in range(2):
+        got = S.stream_reports(spark, str(src), lake=lake, max_files_per_trigger=1).collect()
+        batch = lake_for(spark, tmp_path, f"a{step}")
+        for table, job, label in [("quality_by_department", jobs.department_report, "department"), ("quality_salary_distribution", jobs.salary_distribution, "salary_band")]:
+            expected = {r[label]: (r["employee_count"], r["avg_salary_zar"]) for r in job(spark, str(src), lake=batch).collect()}
+            assert {r["label"]: (r["employee_count"], r["avg_salary_zar"]) for r in got if r["report"] == table} == expected
+        total = jobs.summary_report(spark, str(src), lake=batch).first()["total_employees"]
+        assert [r["employee_count"] for r in got if r["report"] == "quality_summary_report"] == [total]
+        assert len({r["report"] for r in got}) == 5
+        if step == 0:
+            land_rest()
+
+
 def test_stream_silver_stops_on_a_fail_rule(spark, tmp_path):
     src = tmp_path / "bad"
     ts = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
