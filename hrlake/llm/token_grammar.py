@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 
 from hrlake.llm.byte_bpe import PieceCache, encode_texts
 from hrlake.llm.common import text_slices, texts_of
+from hrlake.llm.words import FACTOR
 
 END_ID = 2
 #: Symbols from here on are rules.
@@ -43,6 +44,10 @@ SHARD = pa.schema([("part", pa.int64()), ("start_in_part", pa.int64()), ("n_ids"
 READ_BACK = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(FACTOR)) >> np.uint64(48)
+
+
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, rules (a pair per row) and the rules' expansion lengths.
 
@@ -69,11 +74,17 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not chosen:
             break
         keys = np.sort(np.array(chosen))
-        place = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
-        at = np.flatnonzero(keys[place] == pairs)
+        # A small table drops most pairs that aren't chosen before the binary search.
+        wanted = np.zeros(1 << 16, bool)
+        wanted[_slot(keys)] = True
+        at = np.flatnonzero(wanted[_slot(pairs)])
+        place = np.minimum(np.searchsorted(keys, pairs[at]), len(keys) - 1)
+        same = keys[place] == pairs[at]
+        at, place = at[same], place[same]
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
-        symbols[at] = FIRST_RULE + len(rules) + place[at]
+        apart = (np.arange(len(at)) - run_start) % 2 == 0
+        at, place = at[apart], place[apart]
+        symbols[at] = FIRST_RULE + len(rules) + place
         symbols = np.delete(symbols, at + 1)
         rules = np.concatenate([rules, np.stack([keys >> 32, keys & 0xFFFFFFFF], 1)])
     lengths = np.ones(len(rules), np.int64)
