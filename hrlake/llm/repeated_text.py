@@ -8,11 +8,14 @@ document of a smaller id, or further up in the same one.
    place, so repeats can only be found among equal anchors.
 2. The anchors are brought together by hash. Where all that surrounds an anchor
    (every window that holds it) is the same as at an earlier one, all of it is
-   repeated. Most repeats end here.
+   repeated. Most repeats end here, those within one block of texts before the
+   shuffle, so that a line which a third of all documents share stays spread out.
 3. Left are anchors whose surroundings differ in part: the ends of passages. The
    texts around them go through a logarithmic index family: each batch of their
    suffixes, cut to LENGTH bytes, is sorted, merge-scanned against the existing
-   levels, and added as a level; levels of like size are merged.
+   levels, and added as a level; levels of like size are merged. One anchor with
+   more than LARGE_GROUP different surroundings would make an index too large for
+   a task: its windows are sorted among all tasks instead.
 4. What was found is joined with the documents, and the bytes are cut out.
 
 Defined results: a null or empty text, and any of fewer than LENGTH bytes, loses
@@ -27,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,10 +40,13 @@ from hrlake.llm.words import mix, powers_to
 LENGTH, GRAM = 100, 32
 #: How far before an anchor a window that holds it may start.
 REACH = LENGTH - GRAM
+#: Surroundings of one anchor that a single index may hold.
+LARGE_GROUP = 50_000
 
 ANCHORS = pa.schema([("hash", pa.int64()), ("around", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int64())])
 MARKS = pa.schema([("doc_id", pa.int64()), ("at", pa.int64()), ("hash", pa.int64())])
 ENDS = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int64()), ("left", pa.int32()), ("around", pa.binary())])
+SURROUNDINGS = ENDS.append(pa.field("large", pa.bool_()))
 SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
 
@@ -93,15 +100,31 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _anchor_rows(batch: pa.RecordBatch) -> dict | None:
+    """The anchors of a block; one that repeats an earlier one of the block, surroundings included, has no hash any more."""
     hashes, around, text, at = find_anchors(_bytes_of(batch))
-    return {"hash": hashes, "around": around, "doc_id": batch.column("doc_id").take(pa.array(text)), "at": at} if len(at) else None
+    if not len(at):
+        return None
+    docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
+    order = np.lexsort((at, docs, around, hashes))
+    again = (np.diff(hashes[order]) == 0) & (np.diff(around[order]) == 0)
+    repeated = np.zeros(len(at), bool)
+    repeated[order[1:][again]] = True
+    return {"hash": pa.array(hashes, mask=repeated), "around": around, "doc_id": docs, "at": at}
+
+
+def _apart(batch: pa.RecordBatch, column: str) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The rows where the column is null, and the others."""
+    null = pc.is_null(batch.column(column))
+    return batch.filter(null), batch.filter(pc.invert(null))
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From anchors sorted by hash, surroundings, document and place: repeated ones (hash null) and those that differ in part."""
     last_hash = last_around = None
     first: tuple[int, int] | None = None  # of the current hash, until it is given out
-    for batch in batches:
+    for whole in batches:
+        known, batch = _apart(whole, "hash")
+        yield pa.RecordBatch.from_arrays([known.column(c) for c in ("doc_id", "at", "hash")], schema=MARKS)
         hashes, around, docs, at = (batch.column(i).to_numpy() for i in range(4))
         if not len(hashes):
             continue
@@ -148,23 +171,45 @@ class SuffixLevels:
             self.levels.append(suffixes)
 
 
-def _passage_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows around anchors that are sorted by hash, document and place, as byte spans."""
-    index, current = SuffixLevels(), None
+def _windows(hashes: np.ndarray, left: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of the texts around anchors: its text, its place there, and a hash of it, the anchor and the distance between them."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    starts = np.cumsum(sizes) - sizes
+    sums = _sums(np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64))
+    counts = np.maximum(0, sizes - LENGTH + 1)
+    row = np.repeat(np.arange(len(texts)), counts)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = starts[row] + offset
+    return row, offset, mix(_part_hash(sums, place, place + LENGTH) + (left[row] - offset).astype(np.uint64)) ^ mix(hashes.view(np.uint64))[row]
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors of large groups as one row per window, by the window's own hash and without the text."""
     for whole in batches:
         for lo in range(0, len(whole), 4000):
             batch = whole.slice(lo, 4000)
+            yield batch.filter(pc.invert(batch.column("large"))).select(ENDS.names)
+            batch = batch.filter(batch.column("large"))
             hashes, docs, at, left = (batch.column(i).to_numpy() for i in range(4))
-            texts = batch.column("around").to_pylist()
-            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            starts = np.cumsum(sizes) - sizes
-            sums = _sums(np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64))
-            # Every window of every text, with its distance to the anchor.
-            counts = np.maximum(0, sizes - LENGTH + 1)
-            row = np.repeat(np.arange(len(texts)), counts)
-            offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            place = starts[row] + offset
-            windows = mix(_part_hash(sums, place, place + LENGTH) + (left[row] - offset).astype(np.uint64)) ^ mix(hashes.view(np.uint64))[row]
+            row, offset, windows = _windows(hashes, left, batch.column("around").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(windows.view(np.int64)), pa.array(docs[row]), pa.array(at[row] - left[row] + offset),
+                                              pa.array(np.zeros(len(row), np.int32)), pa.nulls(len(row), pa.binary())], schema=ENDS)
+
+
+def _passage_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated windows, as byte spans, from anchors and single windows that are sorted by hash, document and place."""
+    index, current, last_window = SuffixLevels(), None, None
+    for mixed in batches:
+        single, whole = _apart(mixed, "around")
+        if len(single):
+            windows, docs, start = (single.column(i).to_numpy() for i in range(3))
+            again = np.diff(windows, prepend=windows[0]) == 0
+            again[0], last_window = windows[0] == last_window, windows[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(docs[again]), pa.array(start[again]), pa.array(start[again] + LENGTH)], schema=SPANS)
+        for lo in range(0, len(whole), 4000):
+            batch = whole.slice(lo, 4000)
+            hashes, docs, at, left = (batch.column(i).to_numpy() for i in range(4))
+            row, offset, windows = _windows(hashes, left, batch.column("around").to_pylist())
             if hashes[0] != current:
                 index = SuffixLevels()
             order = np.argsort(windows, kind="stable")  # equal windows stay in order of document and place
@@ -182,20 +227,28 @@ def _passage_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays([pa.array(docs[row[hit[begins]]]), pa.array(start[begins]), pa.array(start[stops] + LENGTH)], schema=SPANS)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, large_group: int = LARGE_GROUP) -> DataFrame:
     """Byte spans (doc_id, start, end) that cover all repeated strings; they may overlap and reach past a text's end."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    anchors = map_blocks(texts, _anchor_rows, ANCHORS).repartition("hash").sortWithinPartitions("hash", "around", "doc_id", "at")
+    anchors = map_blocks(texts, _anchor_rows, ANCHORS).repartition(F.coalesce("hash", "doc_id")).sortWithinPartitions("hash", "around", "doc_id", "at")
     marks = stored(anchors.mapInArrow(_mark, from_arrow_schema(MARKS)))
     whole = marks.where("hash IS NULL").select("doc_id", F.greatest(F.lit(0), F.col("at") - REACH).alias("start"), (F.col("at") + LENGTH).alias("end"))
 
     def surroundings(batch: pa.RecordBatch) -> dict:
-        rows = [(p["hash"], doc, p["at"], min(p["at"], REACH), text[max(0, p["at"] - REACH) : p["at"] + LENGTH])
+        rows = [(p["hash"], doc, p["at"], min(p["at"], REACH), text[max(0, p["at"] - REACH) : p["at"] + LENGTH], p["large"])
                 for doc, text, places in zip(batch.column("doc_id").to_pylist(), _bytes_of(batch), batch.column("places").to_pylist()) for p in places]
-        return dict(zip(ENDS.names, zip(*rows)))
-
-    partial = marks.where("hash IS NOT NULL").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("at", "hash")).alias("places"))
-    ends = map_blocks(texts.join(partial, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "places"), surroundings, ENDS)
+        return dict(zip(SURROUNDINGS.names, zip(*rows)))
+
+    partial = marks.where("hash IS NOT NULL")
+    large = stored(partial.groupBy(F.col("hash").alias("_large")).count().where(F.col("count") > large_group).select("_large"))
+    some_large = not large.isEmpty()
+    if some_large:
+        partial = partial.join(large, F.col("hash") == F.col("_large"), "left").withColumn("large", F.col("_large").isNotNull())
+    else:
+        partial = partial.withColumn("large", F.lit(False))
+    partial = partial.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("at", "hash", "large")).alias("places"))
+    ends = map_blocks(texts.join(partial, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "places"), surroundings, SURROUNDINGS)
+    ends = ends.mapInArrow(_spread, from_arrow_schema(ENDS)) if some_large else ends.drop("large")
     ends = ends.repartition("hash").sortWithinPartitions("hash", "doc_id", "at").mapInArrow(_passage_ends, from_arrow_schema(SPANS))
     return whole.union(ends)
 
@@ -213,9 +266,9 @@ def cut(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
     return b"".join(kept) + text[at:], removed
 
 
-def remove_repeated_text(docs: DataFrame) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, large_group: int = LARGE_GROUP) -> DataFrame:
     """Per document: its bytes, how many of them are repeated, in how many parts, and the SHA-256 of the rest."""
-    by_doc = repeated_spans(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_doc = repeated_spans(docs, large_group).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def block(batch: pa.RecordBatch) -> dict:
         texts = _bytes_of(batch)
