@@ -24,7 +24,7 @@ from hrlake.operators.keys import small_side
 from hrlake.operators.lineage import checkpoint
 from hrlake.operators.sequence import (DEFAULT_BUCKET_SECONDS, DEFAULT_HOT_ROWS, hot_keys, mark_hot_keys,
                                        number_and_next, with_previous)
-from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS
+from hrlake.sources.tables import BRONZE_FIELDS, STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS
 
 RECORD_COLUMNS = [f.name for f in STAFF_RECORDS_SCHEMA.fields]
 CURRENT_COLUMNS = RECORD_COLUMNS + ["records"]
@@ -47,6 +47,24 @@ def latest_records(records: DataFrame) -> DataFrame:
                         for c in RECORD_COLUMNS], F.col("records").cast("long"))
 
 
+def latest_of_both(records: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per employee_id the newest row of the extracted records and the landed feed, with its ``source``.
+
+    Ties on the extraction time go to the extracted records, there to the
+    greatest record_id, and in the feed to the last line of the last file. A
+    missing time is older than any other.
+    """
+    fields = [f.name for f in BRONZE_FIELDS.fields if f.name not in ("employee_id", "ingestion_timestamp")]
+
+    def rows(df: DataFrame, source: str, rank: int, file, number: str) -> DataFrame:
+        newest = F.struct("ingestion_timestamp", F.lit(rank).alias("rank"), file.cast("string").alias("file"), F.col(number).alias("number"),
+                          F.lit(source).alias("source"), *fields)
+        return df.select("employee_id", newest.alias("r"))
+
+    both = rows(records, "staff_records", 1, F.lit(None), "record_id").union(rows(feed, "staff_feed_lines", 0, F.col("file_path"), "line_number"))
+    return both.groupBy("employee_id").agg(F.max("r").alias("r")).select("employee_id", "r.source", "r.ingestion_timestamp", *[f"r.{c}" for c in fields])
+
+
 def merge_latest(current: DataFrame, incoming_latest: DataFrame, added: DataFrame) -> DataFrame:
     """Upsert newer records into a current-state table.
 

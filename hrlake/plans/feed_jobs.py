@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrlake.operators import feed as FD
+from hrlake.operators import history as H
 from hrlake.operators import keys as K
+from hrlake.operators.clean import SILVER_COLUMNS, clean_employees
 from hrlake.plans import layers as L
 from hrlake.sinks.lake import Lake, TableWrite
-from hrlake.sources.tables import read_feed_lines
+from hrlake.sources.tables import read_feed_lines, read_staff_records
 from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS, job_lake
 
 FEED_BRONZE = "feed_bronze"
 FEED_QUARANTINE = "feed_quarantine"
+UNIFIED = "unified_workforce"
 KEY = ["file_path", "line_number"]
 
 
@@ -106,6 +108,20 @@ def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return FD.quarantine_summary(FD.classify_lines(lines))
 
 
+def unified_workforce(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
+                      run_ts=REPORTING_RUN_TS) -> DataFrame:
+    """One current silver table from both sources: each employee's newest record, extracted or landed.
+
+    A missing employee id in either source fails the run before anything is published.
+    """
+    lake = job_lake(spark, source_dir, lake, "unified")
+    feed = FD.valid_rows(FD.classify_lines(FD.distinct_lines(read_feed_lines(spark, source_dir))))
+    newest = H.latest_of_both(read_staff_records(spark, source_dir), feed)
+    silver = clean_employees(newest, as_of, run_ts, keep=("source",)).select(*SILVER_COLUMNS, "source")
+    lake.commit({UNIFIED: TableWrite(silver, "silver", {"quality": "silver"}, "Current workforce from extracted records and landed feed files")})
+    return lake.read(UNIFIED)
+
+
 def feed_refresh_layers(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                         run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Landed files to bronze, silver and the five reports in one commit, with the quarantine."""

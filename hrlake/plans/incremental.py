@@ -10,6 +10,7 @@ record that arrives late is placed by its extraction time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from pyspark.sql import types as T
 from hrlake.operators import history as H
 from hrlake.operators import reports as R
 from hrlake.operators import keys as K
+from hrlake.operators import movement
 from hrlake.operators.clean import clean_employees
 from hrlake.operators.lineage import checkpoint
-from hrlake.sinks.lake import Lake, TableWrite
+from hrlake.operators.release import anonymous_groups
+from hrlake.sinks.lake import Conflict, Lake, TableWrite
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS, read_staff_records
 from hrlake.plans.defaults import HEADCOUNT_AT, REPORTING_DATE, REPORTING_RUN_TS, job_lake
 
@@ -42,6 +45,19 @@ HISTORY_SCHEMA = T.StructType(
        T.StructField("is_current", T.BooleanType())])
 
 
+def merge_until_published(merge: Callable[[], None], attempts: int = 5) -> None:
+    """Run a merge, and run it again when another job changed the same tables meanwhile.
+
+    Records merged by the other job are no longer new then, so they count once.
+    """
+    for left in reversed(range(attempts)):
+        try:
+            return merge()
+        except Conflict:
+            if not left:
+                raise
+
+
 def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS,
                   with_silver: bool = True) -> None:
     """Fold a batch of records into the current-state table (and its silver view).
@@ -49,20 +65,26 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     Only a strictly newer record (by ingestion_timestamp, then record_id)
     replaces a stored row. The current silver table is updated for the
     employees of the batch: re-cleaned from their current record, and removed
-    when that record no longer passes the drop rules.
+    when that record no longer passes the drop rules. It is cleaned anew as a
+    whole when the stored one has another reporting date or run stamp. A batch
+    without new records writes nothing.
     """
     spark = lake.spark
     seen = lake.versions()
     batch = batch.select(*[f.name for f in STAFF_RECORDS_SCHEMA.fields])
     first = not lake.exists(CURRENT_LEDGER)
     ids = batch.select("record_id", "employee_id").dropDuplicates(["record_id"])
+    silver_properties = {"quality": "silver", "as_of": str(as_of), "run_ts": str(run_ts)}
+    same_silver = None not in (as_of, run_ts) and lake.latest().get(CURRENT_SILVER, {}).get("properties") == silver_properties
     if first:
         # First merge: the batch's latest records are the state.
         new_ids = ids
         merged = H.latest_records(batch)
     else:
         ledger = lake.read_or_empty(CURRENT_LEDGER, LEDGER_SCHEMA)
-        new_ids = K.unseen(ids, ledger, ["record_id"])
+        new_ids = checkpoint(K.unseen(ids, ledger, ["record_id"]))
+        if (same_silver or not with_silver) and new_ids.isEmpty():
+            return
         added = new_ids.groupBy("employee_id").agg(F.count(F.lit(1)).alias("new_records"))
         state = lake.read_or_empty(CURRENT, CURRENT_SCHEMA)
         # Only the batch's employees meet the batch; every other stored row is carried over.
@@ -80,7 +102,7 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     staged = [lake.stage(CURRENT, writes[CURRENT], commit_id)]
     if with_silver:
         stored_state = spark.read.parquet(staged[0].path)
-        if first:
+        if first or not same_silver:
             current_silver = clean_employees(stored_state, as_of, run_ts)
         else:
             touched = batch.select("employee_id").distinct()
@@ -88,7 +110,7 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
             old = lake.read_or_empty(CURRENT_SILVER, fresh.schema)
             current_silver = K.exclude(old, touched, ["employee_id"]).unionByName(fresh)
         staged.append(lake.stage(CURRENT_SILVER, TableWrite(
-            current_silver, "silver", {"quality": "silver"},
+            current_silver, "silver", silver_properties,
             "Silver for the current workforce: one cleaned row per employee"), commit_id))
     staged.append(lake.stage(CURRENT_LEDGER, writes[CURRENT_LEDGER], commit_id))
     lake.publish(staged, {s.name: seen.get(s.name) for s in staged})
@@ -168,7 +190,7 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
 def current_employees(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Upsert every staff record into the current-state table; one row per employee id."""
     lake = job_lake(spark, source_dir, lake, "current")
-    merge_current(lake, read_staff_records(spark, source_dir), with_silver=False)
+    merge_until_published(lambda: merge_current(lake, read_staff_records(spark, source_dir), with_silver=False))
     return lake.read(CURRENT)
 
 
@@ -176,21 +198,21 @@ def current_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None =
                    run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Silver of each employee's latest record only; employees whose latest record is dropped are absent."""
     lake = job_lake(spark, source_dir, lake, "current-silver")
-    merge_current(lake, read_staff_records(spark, source_dir), as_of, run_ts)
+    merge_until_published(lambda: merge_current(lake, read_staff_records(spark, source_dir), as_of, run_ts))
     return lake.read(CURRENT_SILVER)
 
 
 def pay_comparison(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                    run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Each current employee's salary against the exact median of their job title."""
-    lake = job_lake(spark, source_dir, lake, "current-pay")
+    lake = job_lake(spark, source_dir, lake, "current-silver")
     return R.pay_comparison(current_silver(spark, source_dir, lake=lake, as_of=as_of, run_ts=run_ts))
 
 
 def current_department_report(spark: SparkSession, source_dir: str, *, lake: Lake | None = None,
                               as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS) -> DataFrame:
     """The department report over current employees: one row per person, not per record."""
-    lake = job_lake(spark, source_dir, lake, "current-report")
+    lake = job_lake(spark, source_dir, lake, "current-silver")
     silver = current_silver(spark, source_dir, lake=lake, as_of=as_of, run_ts=run_ts)
     return R.department_report(silver, run_ts)
 
@@ -198,35 +220,48 @@ def current_department_report(spark: SparkSession, source_dir: str, *, lake: Lak
 def employee_history(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Merge every staff record into the stored type 2 history and return it."""
     lake = job_lake(spark, source_dir, lake, "history")
-    merge_history(lake, read_staff_records(spark, source_dir))
+    merge_until_published(lambda: merge_history(lake, read_staff_records(spark, source_dir)))
     return lake.read(HISTORY)
 
 
 def status_transitions(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Employment status changes between consecutive versions, per (from, to) pair."""
-    lake = job_lake(spark, source_dir, lake, "history-transitions")
+    lake = job_lake(spark, source_dir, lake, "history")
     return H.status_transitions(employee_history(spark, source_dir, lake=lake))
 
 
 def department_transfers(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Moves between departments across consecutive versions of each employee."""
-    lake = job_lake(spark, source_dir, lake, "history-transfers")
+    lake = job_lake(spark, source_dir, lake, "history")
     return H.department_transfers(employee_history(spark, source_dir, lake=lake))
 
 
 def salary_changes(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Raises and cuts across consecutive versions, per department."""
-    lake = job_lake(spark, source_dir, lake, "history-pay")
+    lake = job_lake(spark, source_dir, lake, "history")
     return H.salary_changes(employee_history(spark, source_dir, lake=lake))
 
 
 def headcount_as_of(spark: SparkSession, source_dir: str, *, at: dt.datetime = HEADCOUNT_AT,
                     lake: Lake | None = None) -> DataFrame:
     """Who was employed where at ``at``: headcount per department from the history."""
-    lake = job_lake(spark, source_dir, lake, "history-headcount")
+    lake = job_lake(spark, source_dir, lake, "history")
     return H.headcount_as_of(employee_history(spark, source_dir, lake=lake), at)
 
 
+def headcount_movement(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
+    """Monthly bridge from opening to closing active headcount per department, from the history."""
+    lake = job_lake(spark, source_dir, lake, "history")
+    return movement.headcount_movement(employee_history(spark, source_dir, lake=lake))
+
+
+def anonymous_release(spark: SparkSession, source_dir: str, *, smallest: int = 10, lake: Lake | None = None,
+                      as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS) -> DataFrame:
+    """Counts of current employees in groups of at least ``smallest``, to share outside HR."""
+    lake = job_lake(spark, source_dir, lake, "current-silver")
+    return anonymous_groups(current_silver(spark, source_dir, lake=lake, as_of=as_of, run_ts=run_ts), smallest)
+
+
 def late_arrival_report(spark: SparkSession, source_dir: str, *, batch_hours: int = 6) -> DataFrame:
     """Records that landed in a later batch than their extraction time implies."""
     return H.late_arrivals(read_staff_records(spark, source_dir), batch_hours)

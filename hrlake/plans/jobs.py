@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hrlake.functions import enrich as E
 from hrlake.operators import audits as A
 from hrlake.operators import reports as R
+from hrlake.operators.profile import column_profile
 from hrlake.operators.clean import clean_employees
 from hrlake.operators.clean import enrich_employees as _enrich
 from hrlake.operators.expectations import silver_rules
@@ -208,6 +209,11 @@ def salary_quantiles_by_department(spark: SparkSession, source_dir: str, *, as_o
 # Feed audits
 # ---------------------------------------------------------------------------
 
+def bronze_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, blank, distinct and most common values of every column of the raw records."""
+    return column_profile(read_staff_records(spark, source_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records delivered more than once, identical in every column, with their copy counts."""
     return A.duplicate_deliveries(read_staff_records(spark, source_dir))

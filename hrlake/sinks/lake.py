@@ -68,6 +68,10 @@ def _source_tag(source: str) -> str:
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
 
 
+class Conflict(RuntimeError):
+    """Another job has changed a table since a merge read it; nothing was published."""
+
+
 @dataclass
 class TableWrite:
     """One table of a commit."""
@@ -256,7 +260,7 @@ class Lake:
         if based_on is not None:
             changed = [st.name for st in staged if based_on.get(st.name) != previous.get(st.name, {}).get("commit_id")]
             if changed:
-                raise RuntimeError(f"another job changed {', '.join(changed)} meanwhile; run the merge again")
+                raise Conflict(f"another job changed {', '.join(changed)} meanwhile; run the merge again")
         commit_id = self.new_commit_id()
         now = dt.datetime.now(dt.timezone.utc).isoformat()
         records, counts = [], {}
