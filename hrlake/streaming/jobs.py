@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hrlake.functions import measures as M
 from hrlake.operators import reports as R
@@ -44,6 +44,9 @@ from hrlake.sources.tables import FEED_LINES_SCHEMA, STAFF_RECORDS_SCHEMA, table
 from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS
 
 
+#: New files that one micro-batch takes at most, in bytes; what is left waits for the next one.
+MAX_BATCH_BYTES = 50 * 2**30
+
 STREAM_RULE_TOTALS = "stream_rule_totals"
 STREAM_RULE_BATCHES = "stream_rule_batch_counts"
 RULE_TOTALS_SCHEMA = T.StructType([
@@ -77,11 +80,17 @@ ALL_REPORTS_COLUMNS = {
 }
 
 
-def _parquet_stream(spark: SparkSession, schema: T.StructType, path: str,
-                    max_files_per_trigger: int | None) -> DataFrame:
+def _limited_reader(spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None) -> DataStreamReader:
+    """A reader that splits a backlog into micro-batches, by number of files if given, else by MAX_BATCH_BYTES."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
+
+def _parquet_stream(spark: SparkSession, schema: T.StructType, path: str,
+                    max_files_per_trigger: int | None) -> DataFrame:
+    reader = _limited_reader(spark, schema, max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
         # A single landed file: watch its folder for that file name.
         folder, name = os.path.split(os.path.abspath(path))
@@ -131,10 +140,7 @@ def start_ingest_stream(spark: SparkSession, path: str, lake: Lake, fmt: str = "
     if fmt == "parquet":
         stream = _parquet_stream(spark, schema, path, max_files_per_trigger)
     else:
-        reader = spark.readStream.format(fmt).schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.load(path)
+        stream = _limited_reader(spark, schema, max_files_per_trigger).format(fmt).load(path)
     writer = (stream.writeStream.format("parquet")
               .option("path", lake.area(f"stream/{name}/data"))
               .option("checkpointLocation", lake.area(f"stream/{name}/checkpoint"))
