@@ -18,8 +18,10 @@ import base64
 import hashlib
 import os
 import unicodedata
+from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -59,11 +61,22 @@ def _machine() -> tuple[np.ndarray, np.ndarray]:
 
 
 NEXT_STATE, NEW_PIECE = _machine()
-#: The next state, times 16, by 16 * state + class: one small table to index while scanning.
-STEP = np.zeros(128, np.uint8)
-STEP.reshape(8, 16)[:, :9] = NEXT_STATE * 16
-BEGINS = np.zeros(128, bool)
-BEGINS.reshape(8, 16)[:, :9] = NEW_PIECE
+
+
+def _by_byte(values: np.ndarray) -> bytes:
+    """A table of values by 16 * state + class, padded to all bytes."""
+    table = np.zeros((16, 16), np.uint8)
+    table[:8, :9] = values
+    return table.tobytes()
+
+
+#: The next state, times 16, and whether a new piece begins.
+STEP, BEGINS = _by_byte(NEXT_STATE * 16), _by_byte(NEW_PIECE)
+
+
+def _look_up(table: bytes, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places that are bytes, which translating does faster than indexing."""
+    return np.frombuffer(places.tobytes().translate(table), np.uint8).reshape(places.shape)
 
 
 @lru_cache(1)
@@ -96,9 +109,9 @@ def piece_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     # The function of each block, as the end state (times 16) for every entry state.
     block = np.repeat(np.arange(0, 128, 16, dtype=np.uint8)[:, None], width, 1)
     for column in steps:
-        block = STEP[block | column]
+        block = _look_up(STEP, block | column)
     # Prefix scan: afterwards a column composes all blocks up to its own.
-    block //= 16
+    block = block // 16
     span = 1
     while span < width:
         block[:, span:] = np.take_along_axis(block[:, span:], block[:, :-span].astype(np.intp), 0)
@@ -106,34 +119,49 @@ def piece_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     state = np.append(np.uint8(DONE), block[DONE, :-1] * 16)
     marks = np.empty((SCAN_STEPS, width), bool)
     for i, column in enumerate(steps):
-        state |= column
-        marks[i] = BEGINS[state]
-        state = STEP[state]
+        state = state | column
+        marks[i] = _look_up(BEGINS, state)
+        state = _look_up(STEP, state)
     return np.flatnonzero(marks.T.reshape(-1)[:n])
 
 
+def cut(points: np.ndarray, starts: np.ndarray) -> list[str]:
+    """The pieces that begin at ``starts`` (the first at 0), as strings."""
+    seen = np.zeros(0x110000, bool)
+    seen[points] = True
+    seen[0xD800:0xE000] = True  # not characters
+    if seen.all():
+        text = points.tobytes().decode("utf-32-le")
+        return [text[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), None])]
+    # Splitting at a character that doesn't occur is faster than slicing.
+    mark = int(seen.argmin())
+    return np.insert(points, starts[1:], mark).tobytes().decode("utf-32-le").split(chr(mark))
+
+
 class PieceCache:
-    """Ids of text pieces, each computed once until the cache is full."""
+    """Ids of text pieces, each computed once until the cache is full.
+
+    ``encode`` gets distinct pieces and returns all their ids in a row and how many each piece has.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number: dict[str, int] = defaultdict(count().__next__)  # a new piece gets the next number
         self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and how many each piece has."""
         if len(self.number) > CACHE_PIECES:
             self.clear()
-        if missing := list(set(pieces).difference(self.number)):
-            found = self.encode(missing)
-            self.number.update(zip(missing, range(len(self.number), len(self.number) + len(missing))))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
-            self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum())))
+        known = len(self.number)
         numbers = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
+        if missing := list(islice(reversed(self.number), len(self.number) - known)):
+            ids, sizes = self.encode(missing[::-1])
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+            self.ids = np.append(self.ids, ids)
         starts = self.starts[numbers]
         sizes = self.starts[numbers + 1] - starts
         before = np.cumsum(sizes) - sizes
@@ -144,12 +172,11 @@ def encode_texts(texts: list[str], cache: PieceCache) -> tuple[np.ndarray, np.nd
     """Split the texts into pieces and look their ids up: the ids of all texts in a row, and how many each text has."""
     points, text_starts = code_points(texts)
     starts = piece_starts(points, text_starts)
-    joined = "\0".join(texts) + "\0"
-    ends = np.append(starts[1:], len(points))
-    closing = np.isin(starts, np.append(text_starts[1:], len(points)) - 1)
-    pieces = [joined[a:b] for a, b in zip(starts[~closing].tolist(), ends[~closing].tolist())]
-    ids, sizes = cache.look_up(pieces)
-    text_of_piece = np.searchsorted(text_starts, starts[~closing], "right") - 1
+    in_text = np.ones(len(points), bool)
+    in_text[np.append(text_starts[1:], len(points)) - 1] = False  # the closing zeros
+    in_text = in_text[starts]
+    ids, sizes = cache.look_up(list(compress(cut(points, starts), in_text.tolist())))
+    text_of_piece = np.searchsorted(text_starts, starts[in_text], "right") - 1
     return ids, np.bincount(text_of_piece, sizes, len(texts)).astype(np.int64)
 
 
@@ -162,7 +189,12 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         # The pattern takes all it gets as one piece: the library only merges pairs here.
         merging = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
-        self.cache = PieceCache(lambda pieces: [merging.encode_ordinary(x) for x in pieces])
+
+        def merge(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            found = [merging.encode_ordinary(x) for x in pieces]
+            return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+        self.cache = PieceCache(merge)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""

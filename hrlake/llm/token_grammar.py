@@ -93,8 +93,20 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return symbols, rules, lengths
 
 
+def _expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
+    """The ids that the symbols stand for, in a row."""
+    while (nested := symbols >= FIRST_RULE).any():
+        width = 1 + nested
+        at = np.cumsum(width) - width
+        wider = np.empty(int(width.sum()), np.int64)
+        wider[at] = np.where(nested, rules[np.where(nested, symbols - FIRST_RULE, 0), 0], symbols)
+        wider[at[nested] + 1] = rules[symbols[nested] - FIRST_RULE, 1]
+        symbols = wider
+    return symbols
+
+
 def read_ids(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """The ids from ``start`` to ``stop``; only symbols that reach into this part are expanded."""
+    """The ids from ``start`` to ``stop``; only rules that reach into this part are expanded, each once."""
     is_rule = symbols >= FIRST_RULE
     sizes = np.ones(len(symbols), np.int64)
     sizes[is_rule] = lengths[symbols[is_rule] - FIRST_RULE]
@@ -102,15 +114,15 @@ def read_ids(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, start:
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = start - int(ends[lo - 1] if lo else 0)
-    part = symbols[lo:hi]
-    while (nested := part >= FIRST_RULE).any():
-        width = 1 + nested
-        at = np.cumsum(width) - width
-        wider = np.empty(int(width.sum()), np.int64)
-        wider[at] = np.where(nested, rules[np.where(nested, part - FIRST_RULE, 0), 0], part)
-        wider[at[nested] + 1] = rules[part[nested] - FIRST_RULE, 1]
-        part = wider
-    return part[skipped : skipped + stop - start]
+    part, sizes, is_rule = symbols[lo:hi], sizes[lo:hi], is_rule[lo:hi]
+    used = np.zeros(len(rules), bool)
+    used[part[is_rule] - FIRST_RULE] = True
+    # The part itself, for its plain ids, and after it the expansions of its rules.
+    source = np.concatenate([part, _expand(np.flatnonzero(used) + FIRST_RULE, rules)])
+    places = np.arange(len(part))
+    places[is_rule] = (len(part) + np.cumsum(lengths * used) - lengths)[part[is_rule] - FIRST_RULE]
+    ids = source[np.repeat(places - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))]
+    return ids[skipped : skipped + stop - start]
 
 
 @lru_cache(2)
@@ -118,7 +130,12 @@ def _cache(tokenizer_file: str) -> PieceCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    return PieceCache(lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, np.int32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
+
+    return PieceCache(encode)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer_file: str | None = None) -> None:
