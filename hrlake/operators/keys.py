@@ -2,27 +2,43 @@
 
 An incremental run meets a stored ledger or state table that grows with all
 history, while the batch of new keys is usually small. Broadcasting the batch
-keys (after counting them) lets the stored side be scanned, column-pruned, in
+keys (after measuring them) lets the stored side be scanned, column-pruned, in
 place instead of shuffled; above the limit the joins fall back to a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
-# Largest key set broadcast to every task; larger sets are joined by shuffle.
-BROADCAST_KEY_ROWS = 5_000_000
+# Largest table, in bytes of its values, broadcast to every task; larger ones are joined by shuffle.
+BROADCAST_BYTES = 128 << 20
 
 
-def small_side(keys: DataFrame, limit: int = BROADCAST_KEY_ROWS, known_rows: int | None = None) -> DataFrame:
-    """``keys`` marked for broadcast when it has at most ``limit`` rows.
+def _width(value: Column, data_type: DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    if isinstance(data_type, StructType):
+        return sum((_width(value[f.name], f.dataType) for f in data_type), F.lit(16))
+    if isinstance(data_type, StringType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+    return F.lit(16)
 
-    ``known_rows`` is an upper bound on the row count already established
-    (for example the number of touched keys), which saves counting again.
+
+def size_in_bytes(df: DataFrame) -> int:
+    """About how many bytes the values of ``df`` take in memory."""
+    row = sum((_width(F.col(f.name), f.dataType) for f in df.schema), F.lit(0))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def small_side(keys: DataFrame, known_bytes: int | None = None) -> DataFrame:
+    """``keys`` marked for broadcast when it takes at most ``BROADCAST_BYTES``.
+
+    ``known_bytes`` is an upper bound on the size already established (for
+    example that of a table with the same keys), which saves measuring again.
     """
-    rows = known_rows if known_rows is not None else keys.count()
-    return F.broadcast(keys) if rows <= limit else keys
+    size = size_in_bytes(keys) if known_bytes is None else known_bytes
+    return F.broadcast(keys) if size <= BROADCAST_BYTES else keys
 
 
 def _condition(left: DataFrame, right: DataFrame, columns: list[str]):

@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hrlake.operators.keys import small_side
+
 DEFAULT_BUCKET_SECONDS = 60
 # Keys with more rows than this are split into time buckets.
 DEFAULT_HOT_ROWS = 1_000_000
-# Largest per-bucket summary that is broadcast; larger ones are joined by shuffle.
-BROADCAST_SUMMARY_ROWS = 2_000_000
 
 
 def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
@@ -55,8 +55,7 @@ def mark_hot_keys(df: DataFrame, key: str, ts: str, hot_rows: int = DEFAULT_HOT_
 def _join_summary(df: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Left-join a per-(key, bucket) summary of hot buckets; broadcast when checked small."""
     summary = summary.withColumnRenamed(key, "_s_key").withColumnRenamed("_bucket", "_s_bucket")
-    if summary.count() <= BROADCAST_SUMMARY_ROWS:
-        summary = F.broadcast(summary)
+    summary = small_side(summary)
     cond = df[key].eqNullSafe(summary["_s_key"]) & (df["_bucket"] == summary["_s_bucket"])
     return df.join(summary, cond, "left").drop("_s_key", "_s_bucket")
 

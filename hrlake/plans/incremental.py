@@ -147,16 +147,16 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
         return
     # Per touched employee, where its timeline must be re-sequenced from.
     starts = checkpoint(new.groupBy("employee_id").agg(F.min(order).alias("_t0")))
-    touched = starts.count()
-    starts = K.small_side(starts, known_rows=touched)
+    start_bytes = K.size_in_bytes(starts)
+    starts = K.small_side(starts, start_bytes)
     s = starts.withColumnRenamed("employee_id", "_s_emp")
     old = lake.read_or_empty(HISTORY, HISTORY_SCHEMA)
     old_t = old.join(s, old["employee_id"].eqNullSafe(s["_s_emp"]), "left").drop("_s_emp")
     kept = old_t.filter(F.col("_t0").isNull() | (F.struct(F.col("valid_from"), F.col("record_id")) < F.col("_t0")))
-    anchors = (kept.filter(F.col("_t0").isNotNull()).groupBy("employee_id")
-               .agg(F.max(F.struct("version", *TRACKED_COLUMNS)).alias("_last"))
-               .select("employee_id", F.col("_last.version").alias("_base_version"),
-                       F.struct(*[F.col(f"_last.{c}").alias(c) for c in TRACKED_COLUMNS]).alias("_anchor")))
+    anchors = checkpoint(kept.filter(F.col("_t0").isNotNull()).groupBy("employee_id")
+                         .agg(F.max(F.struct("version", *TRACKED_COLUMNS)).alias("_last"))
+                         .select("employee_id", F.col("_last.version").alias("_base_version"),
+                                 F.struct(*[F.col(f"_last.{c}").alias(c) for c in TRACKED_COLUMNS]).alias("_anchor")))
     # Nothing before the earliest new record can change: this bound reaches the
     # Parquet scan, so row-group statistics skip the older part of the ledger.
     # It is passed as microseconds, which no driver time zone can shift.
@@ -164,15 +164,15 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
     recent = ledger.filter(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(earliest)))
     stored_tail = (recent.join(s, recent["employee_id"].eqNullSafe(s["_s_emp"]))
                    .filter(order >= F.col("_t0")).drop("_s_emp", "_t0"))
-    rebuilt = H.build_history(stored_tail.unionByName(new), anchors=anchors, hot_rows=hot_rows,
-                              anchor_rows=touched)
+    rebuilt = H.build_history(stored_tail.unionByName(new), anchors=anchors, hot_rows=hot_rows)
     first_new = (rebuilt.groupBy("employee_id").agg(F.min("valid_from").alias("_first"))
                  .withColumnRenamed("employee_id", "_f_emp"))
     last_kept = anchors.select(F.col("employee_id").alias("_l_emp"), F.col("_base_version").alias("_l_version"))
-    closed = (kept.join(K.small_side(last_kept, known_rows=touched),
+    # Both sides have a row per touched employee at most, no wider than those of ``starts``.
+    closed = (kept.join(K.small_side(last_kept, start_bytes),
                         kept["employee_id"].eqNullSafe(last_kept["_l_emp"])
                         & (kept["version"] == last_kept["_l_version"]), "left")
-              .join(K.small_side(first_new, known_rows=touched),
+              .join(K.small_side(first_new, start_bytes),
                     kept["employee_id"].eqNullSafe(first_new["_f_emp"]), "left"))
     reopened = F.col("_l_version").isNotNull()
     history = closed.select(

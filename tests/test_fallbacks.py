@@ -6,7 +6,6 @@ import datetime as dt
 
 from hrlake.operators import history as H
 from hrlake.operators import keys as K
-from hrlake.operators import sequence as SEQ
 from hrlake.plans import incremental as I
 from hrlake.sources import generator as GEN
 from hrlake.sources.tables import read_name_lists, read_staff_records
@@ -31,11 +30,16 @@ def test_merges_and_history_without_broadcast(spark, data_dir, tmp_path, monkeyp
     records = read_staff_records(spark, str(data_dir / "sf0.001"))
     first, second = records.filter("record_id % 2 = 0"), records.filter("record_id % 2 = 1")
     expected = rows(H.build_history(records, hot_rows=50))
-    monkeypatch.setattr(K, "BROADCAST_KEY_ROWS", 0)
-    monkeypatch.setattr(SEQ, "BROADCAST_SUMMARY_ROWS", 0)
+    monkeypatch.setattr(K, "BROADCAST_BYTES", 0)
     lake = Lake(spark, str(tmp_path / "lake"), "fallback_" + tmp_path.name[-6:].lower())
     for part in (second, first):
         I.merge_history(lake, part, hot_rows=50)
         I.merge_current(lake, part, with_silver=False)
     assert rows(lake.read(I.HISTORY)) == expected
     assert rows(lake.read(I.CURRENT)) == rows(H.latest_records(records))
+
+
+def test_size_counts_text_and_nested_values(spark):
+    df = spark.createDataFrame([("a" * 1000, (1, "b" * 500)), (None, None)], "k string, s struct<n: long, t: string>")
+    assert 1500 < K.size_in_bytes(df) < 1800
+    assert K.size_in_bytes(df.limit(0)) == 0
