@@ -61,10 +61,15 @@ def normalize_email(email: Column | str) -> Column:
     return F.lower(F.trim(_col(email)))
 
 
+def with_default(name: str, defaults: dict[str, str] = SILVER_DEFAULTS) -> Column:
+    """The named column with its default label for NULLs."""
+    return F.coalesce(F.col(name), F.lit(defaults[name])).alias(name)
+
+
 def fill_defaults(df, defaults: dict[str, str] = SILVER_DEFAULTS):
     """Replace NULLs in the named columns by their default labels."""
     return df.select(*[
-        F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
+        with_default(c, defaults) if c in defaults else F.col(c)
         for c in df.columns
     ])
 

@@ -3,7 +3,7 @@
 Reports are computed in two steps. ``partial_measures`` aggregates silver rows
 into combinable columns (counts, sums, minima, maxima) by any set of keys;
 ``merge_measures`` re-aggregates such partials by fewer keys; the ``mean_*`` and
-``percent`` finishers turn the merged columns into the rounded report values.
+``safe_percent`` finishers turn the merged columns into the rounded report values.
 Batch reports and streaming reports use the same finishers, so both give the
 same numbers, and the partial step is a map-side combinable hash aggregate that
 stays small whatever the input size or key skew.
@@ -31,8 +31,8 @@ def partial_measures(salary: str = "salary", tenure: str = "tenure_years",
     """Combinable aggregates over silver rows."""
     return [
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(active) == F.lit(True)).alias("n_active"),
-        F.count_if(F.col(active) == F.lit(False)).alias("n_inactive"),
+        conditional_count(F.col(active) == F.lit(True)).alias("n_active"),
+        conditional_count(F.col(active) == F.lit(False)).alias("n_inactive"),
         F.sum(F.col(salary).cast("double")).alias("salary_sum"),
         F.min(salary).alias("salary_min"),
         F.max(salary).alias("salary_max"),
@@ -69,11 +69,6 @@ def rounded_stat(fn, c: Column | str, precision: int = 15, scale: int = 2) -> Co
     return F.round(F.coalesce(fn(_col(c)), F.lit(0)), scale).cast(f"decimal({precision},{scale})")
 
 
-def safe_percent(part: Column | str, whole: Column | str) -> Column:
-    """``part`` as a percentage of ``whole`` to 2 places; NULL for a zero whole."""
-    return percent(part, whole)
-
-
 def global_stats(df, measures: list[Column]):
     """Whole-table aggregate with a row count: always exactly one row, also for empty input."""
     return df.agg(F.count(F.lit(1)).alias("row_count"), *measures)
@@ -109,7 +104,7 @@ def mean_years(total: Column | str, n: Column | str) -> Column:
     return F.round(F.coalesce(avg, F.lit(Decimal("0"))), 2).cast("decimal(10,2)")
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
+def safe_percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``, half-up to 2 places; NULL for a zero whole.
 
     Decimal arithmetic gives decimal(27,2) for two bigint counts.

@@ -58,15 +58,15 @@ def silver_projection(as_of: dt.date | None = None, run_ts: dt.datetime | None =
         c("first_name"),
         c("last_name"),
         E.normalize_email("email").alias("email"),
-        F.coalesce(c("department"), F.lit(E.SILVER_DEFAULTS["department"])).alias("department"),
-        F.coalesce(c("job_title"), F.lit(E.SILVER_DEFAULTS["job_title"])).alias("job_title"),
-        F.coalesce(c("location"), F.lit(E.SILVER_DEFAULTS["location"])).alias("location"),
+        E.with_default("department"),
+        E.with_default("job_title"),
+        E.with_default("location"),
         E.normalize_salary("salary").alias("salary"),
         E.salary_band("salary").alias("salary_band"),
         c("hire_date"),
         E.tenure_years("hire_date", day).alias("tenure_years"),
         E.tenure_category("hire_date", day).alias("tenure_category"),
-        F.coalesce(c("status"), F.lit(E.SILVER_DEFAULTS["status"])).alias("status"),
+        E.with_default("status"),
         E.active_flag("status").alias("is_active"),
         c("ingestion_timestamp").alias("bronze_ingestion_timestamp"),
         stamp(run_ts).alias("silver_processed_timestamp"),
@@ -114,8 +114,8 @@ def output_rule_frame(bronze: DataFrame, as_of: dt.date | None = None, keep: tup
         *[c(k) for k in keep],
         c("employee_id"), c("first_name"), c("last_name"),
         E.normalize_email("email").alias("email"),
-        F.coalesce(c("department"), F.lit(E.SILVER_DEFAULTS["department"])).alias("department"),
-        F.coalesce(c("location"), F.lit(E.SILVER_DEFAULTS["location"])).alias("location"),
+        E.with_default("department"),
+        E.with_default("location"),
         E.normalize_salary("salary").alias("salary"),
         c("hire_date"),
     )

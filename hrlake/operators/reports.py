@@ -44,13 +44,13 @@ def _ts(run_ts: dt.datetime | None):
 def finish_summary(p: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """One row of workforce KPIs from partials that include department and location."""
     row = p.agg(*M.merge_measures(),
-                F.count_distinct("department").alias("total_departments"),
-                F.count_distinct("location").alias("total_locations"))
+                M.distinct_count("department").alias("total_departments"),
+                M.distinct_count("location").alias("total_locations"))
     return row.select(
         F.col("n").alias("total_employees"),
         F.col("n_active").alias("active_employees"),
         (F.col("n") - F.col("n_active")).alias("inactive_employees"),
-        M.percent("n_active", "n").alias("retention_rate_pct"),
+        M.safe_percent("n_active", "n").alias("retention_rate_pct"),
         M.mean_money("salary_sum", "n").alias("avg_salary_zar"),
         M.mean_years("tenure_sum", "n").alias("avg_tenure_years"),
         F.col("total_departments").cast("long").alias("total_departments"),
@@ -78,7 +78,7 @@ def finish_breakdown(p: DataFrame, key: str, run_ts: dt.datetime | None = None,
         F.col("n").alias("employee_count"),
         F.col("n_active").alias("active_count"),
         F.col("n_inactive").alias("inactive_count"),
-        M.percent("n_active", "n").alias("retention_rate_pct"),
+        M.safe_percent("n_active", "n").alias("retention_rate_pct"),
         M.mean_money("salary_sum", "n").alias("avg_salary_zar"),
         M.rounded_money("salary_min").alias("min_salary_zar"),
         M.rounded_money("salary_max").alias("max_salary_zar"),
@@ -112,7 +112,7 @@ def share_of_total(df: DataFrame, count_col: str, out: str) -> DataFrame:
     to employee rows.
     """
     total = F.sum(count_col).over(Window.partitionBy())
-    return df.withColumn(out, M.percent(F.col(count_col), total))
+    return df.withColumn(out, M.safe_percent(F.col(count_col), total))
 
 
 def order_by_count(df: DataFrame, count_col: str, keys: list[str]) -> DataFrame:
@@ -234,7 +234,7 @@ def _mix_by_department(silver: DataFrame, key: str, with_tenure: bool) -> DataFr
         F.col("department"), F.col(key),
         F.col("n").alias("employee_count"),
         F.col("n_active").alias("active_count"),
-        M.percent(F.col("n"), dept_total).alias("share_of_department_pct"),
+        M.safe_percent(F.col("n"), dept_total).alias("share_of_department_pct"),
         M.mean_money("salary_sum", "n").alias("avg_salary_zar"),
     ]
     if with_tenure:
@@ -260,7 +260,7 @@ def hire_cohort_report(silver: DataFrame) -> DataFrame:
         F.col("hire_year").cast("int"),
         F.col("n").alias("employee_count"),
         F.col("n_active").alias("active_count"),
-        M.percent("n_active", "n").alias("retention_rate_pct"),
+        M.safe_percent("n_active", "n").alias("retention_rate_pct"),
         M.mean_money("salary_sum", "n").alias("avg_salary_zar"),
     ).orderBy("hire_year")
 

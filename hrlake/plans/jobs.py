@@ -101,9 +101,7 @@ def _cleaned_columns(as_of):
     """The rule columns as silver presents them, in the order of expectation_metrics' raw columns."""
     c = F.col
     return [c("employee_id"), c("first_name"), c("last_name"), E.normalize_email("email"),
-            F.coalesce(c("department"), F.lit(E.SILVER_DEFAULTS["department"])),
-            F.coalesce(c("location"), F.lit(E.SILVER_DEFAULTS["location"])),
-            E.normalize_salary("salary"), c("hire_date")]
+            E.with_default("department"), E.with_default("location"), E.normalize_salary("salary"), c("hire_date")]
 
 
 def dropped_rows(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,

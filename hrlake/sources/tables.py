@@ -76,8 +76,3 @@ def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_name_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vocabularies for synthetic employees: (list_name, position, value)."""
     return read_table(spark, source_dir, "name_lists", NAME_LISTS_SCHEMA)
-
-
-def bronze_view(records: DataFrame) -> DataFrame:
-    """The eleven bronze fields of a records DataFrame, in bronze order."""
-    return records.select(*[f.name for f in BRONZE_FIELDS.fields])
