@@ -9,8 +9,8 @@ neighbours still count as features. The runs of a block are decoded together by
 Viterbi in numpy.
 
 Defined results: positions count code points, end exclusive; a null or empty
-text has no spans; a span of the model that touches one of a pattern is dropped;
-repeated rows give repeated results.
+text has no spans; a span of the model is dropped if those of the patterns cover
+all of it, and otherwise kept whole; repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -232,10 +232,15 @@ def all_spans(model: ChainModel, texts: list[str]) -> list[tuple[list[Span], lis
     for text, added in zip(texts, model_spans(model, texts)):
         base = pattern_spans(text)
         if added and base:
-            taken = sorted((a, b) for _, a, b in base)
-            ends = np.maximum.accumulate([b for _, b in taken])
-            before = np.searchsorted([a for a, _ in taken], [b for _, _, b in added], "left") - 1
-            added = [x for x, k in zip(added, before.tolist()) if k < 0 or ends[k] <= x[1]]
+            # Pattern spans that overlap or touch count as one.
+            joined: list[list[int]] = []
+            for a, b in sorted((a, b) for _, a, b in base):
+                if joined and a <= joined[-1][1]:
+                    joined[-1][1] = max(joined[-1][1], b)
+                else:
+                    joined.append([a, b])
+            before = np.searchsorted([a for a, _ in joined], [a for _, a, _ in added], "right") - 1
+            added = [x for x, k in zip(added, before.tolist()) if k < 0 or joined[k][1] < x[2]]
         out.append((base, sorted(added)))
     return out
 
