@@ -16,8 +16,8 @@
    representative per class against all blocks, and last whatever isn't in the
    group's largest class, so that no link between classes is missed.
 
-The number of segments makes the chance to miss a pair exactly at the threshold
-about one in 10^8; the more similar the texts, the smaller it is.
+The number of segments keeps the chance to miss a pair exactly at the threshold
+below one in 10^8; the more similar the texts, the smaller it is.
 
 Defined results: words are runs of characters other than the space and the ASCII
 controls 9 to 13, in ASCII lower case. A text with fewer words than n has all of
@@ -43,8 +43,8 @@ from hrlake.operators.lineage import checkpoint
 
 #: N-grams that one index may hold.
 BLOCK_NGRAMS = 1_500_000
-#: Segments that similar sets have in common at the threshold, on average.
-COMMON_SEGMENTS = 20
+#: The chance that a similar pair has no segment in common stays below this.
+MISS_CHANCE = 1e-8
 #: Each class of set sizes ends this many times above its start.
 SIZE_STEP = 1.4
 
@@ -75,13 +75,30 @@ def ngram_sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
+def _miss_chance(common: int, differ: int, segments: int) -> float:
+    """An upper bound for the chance that each of the ``common`` n-grams shares its segment with one of ``differ`` others.
+
+    The others fill ``differ`` segments at most, and all common ones have to fall
+    into these. For large sets it is closer to take the segments as independent,
+    which overstates the chance, as n-grams missing in one segment are in another.
+    """
+    empty = 1 - 1 / segments
+    return min(min(1, differ / segments) ** common, (1 - empty**differ * (1 - empty**common)) ** segments)
+
+
 @lru_cache(1000)
 def _size_class(number: int, percent: int) -> tuple[int, int]:
     """The largest set of a size class, and its number of segments (0: only equal sets are similar)."""
-    largest = math.ceil(4 * SIZE_STEP ** (number + 1)) - 1
+    smallest, largest = math.ceil(4 * SIZE_STEP**number) if number else 1, math.ceil(4 * SIZE_STEP ** (number + 1)) - 1
     differ = (100 - percent) * largest // percent
-    segments = next((v for v in range(1, 2 * differ + 4) if v * math.exp(-differ / v) >= COMMON_SEGMENTS), 2 * differ + 4)
-    return largest, segments if differ else 0
+    if not differ:
+        return largest, 0
+    # The fewest n-grams that two similar, but not equal, sets of this class have in common.
+    common = max(-(-2 * percent * smallest // (100 + percent)), -(-percent // (100 - percent)))
+    segments = 2
+    while _miss_chance(common, differ, segments) > MISS_CHANCE:
+        segments += 1 + segments // 20
+    return largest, segments
 
 
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
