@@ -1,9 +1,9 @@
 r"""Quality rules on documents, tightened for hosts that break them often.
 
 Each document is measured once: words, symbols, repeated lines and repeated
-eight-word windows. Too short and too repetitive documents fail outright. Then
-the softer rules (many symbols, exclamation marks or repeated lines) are counted by host, and
-each host's failure rate is shrunk towards what is usual among hosts by a beta
+eight-word windows. Too short and too repetitive documents fail outright. These
+failures and those of the softer rules (many symbols, exclamation marks or
+repeated lines) are counted by host, and each host's failure rate is shrunk towards what is usual among hosts by a beta
 prior fitted to all hosts, so that a host of three documents isn't judged on
 them alone. Documents of a host whose shrunken rate is high have to keep the
 softer limits too; elsewhere only the wide limits hold. A clean document passes
@@ -25,7 +25,7 @@ from hrlake.operators.lineage import checkpoint
 
 WINDOW = 8
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
-#: The softer rules per 100 words: symbols, exclamation marks, repeated lines. A host's rate counts what is above the strict limits.
+#: The softer rules per 100 words: symbols, exclamation marks, repeated lines. A host's rate counts what is above the strict limits, besides outright failures.
 STRICT_LIMITS, WIDE_LIMITS = (10, 10, 2), (30, 40, 10)
 #: A host is strict when its shrunken failure rate is above this share.
 STRICT_RATE = 0.2
@@ -76,14 +76,18 @@ def _breaks(limits: tuple[int, int, int]) -> Column:
     return symbols | shouts | lines
 
 
+def _fails_outright() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
+
+
 def host_rates(measures: DataFrame) -> DataFrame:
-    """Per host: documents, failures of the softer rules, and the failure rate shrunk by the prior of all hosts.
+    """Per host: documents, those that fail any rule, and the failure rate shrunk by the prior of all hosts.
 
     The beta prior has the mean and variance of the hosts' own rates (method of
     moments); with one host, or rates all alike, it weighs as much as the mean
     host's documents.
     """
-    hosts = measures.groupBy("host").agg(F.count("*").alias("n"), F.sum(_breaks(STRICT_LIMITS).cast("long")).alias("failed"))
+    hosts = measures.groupBy("host").agg(F.count("*").alias("n"), F.sum((_fails_outright() | _breaks(STRICT_LIMITS)).cast("long")).alias("failed"))
     rate = F.col("failed") / F.col("n")
     prior = hosts.agg((F.sum("failed") / F.sum("n")).alias("mean"), F.avg(rate * rate).alias("square"), F.avg(rate).alias("centre"), F.avg("n").alias("size"))
     spread = F.col("square") - F.col("centre") * F.col("centre")
@@ -97,9 +101,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """The measures of each document, ``base_failed``, and the verdict ``kept``."""
     measures = checkpoint(document_measures(docs))
     strict = host_rates(measures).where(F.col("rate") > STRICT_RATE).select(F.col("host").alias("strict_host"))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
     return (measures.join(strict, F.col("host").eqNullSafe(F.col("strict_host")), "left")
-            .withColumn("base_failed", base_failed)
+            .withColumn("base_failed", _fails_outright())
             .withColumn("strict", F.col("strict_host").isNotNull())
             .withColumn("kept", ~F.col("base_failed") & ~_breaks(WIDE_LIMITS) & ~(F.col("strict") & _breaks(STRICT_LIMITS)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host", "strict"))
