@@ -36,8 +36,8 @@ END_ID = 2
 FIRST_RULE = 1 << 20
 #: Ids in a shard; a longer document makes a longer one.
 SHARD_IDS = 1 << 19
-#: Replacement rounds, new symbols in a round, and how often a pair must occur to be worth a rule.
-ROUNDS, ROUND_RULES, MIN_COUNT = 5, 4000, 12
+#: New symbols in a replacement round, and how often a pair must occur to be worth a rule.
+ROUND_RULES, MIN_COUNT = 4000, 12
 
 SHARD = pa.schema([("part", pa.int64()), ("start_in_part", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_sizes", pa.list_(pa.int64())),
                    ("symbols", pa.binary()), ("rules", pa.binary()), ("lengths", pa.binary())])
@@ -53,10 +53,11 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A round replaces many pairs at once. They are taken by frequency, as long as
     no symbol ends one pair and begins another, so that occurrences never overlap
-    except in runs of one symbol, where every other one counts.
+    except in runs of one symbol, where every other one counts. Rounds go on until
+    no pair is frequent enough.
     """
     symbols, rules = ids.astype(np.int64), np.empty((0, 2), np.int64)
-    for _ in range(ROUNDS):
+    while True:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         found, counts = np.unique(pairs, return_counts=True)
         found, counts = found[counts >= MIN_COUNT], counts[counts >= MIN_COUNT]
