@@ -168,10 +168,10 @@ class PieceCache:
         return self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))], sizes
 
 
-def encode_texts(texts: list[str], cache: PieceCache) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: list[str], cache: PieceCache, find_starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts) -> tuple[np.ndarray, np.ndarray]:
     """Split the texts into pieces and look their ids up: the ids of all texts in a row, and how many each text has."""
     points, text_starts = code_points(texts)
-    starts = piece_starts(points, text_starts)
+    starts = find_starts(points, text_starts)
     in_text = np.ones(len(points), bool)
     in_text[np.append(text_starts[1:], len(points)) - 1] = False  # the closing zeros
     in_text = in_text[starts]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hrlake.llm import byte_bpe, decontaminate, language_id, ngram_join, personal_data, quality_rules, repeated_text, token_grammar, url_filter
+from hrlake.llm import (byte_bpe, decontaminate, language_id, lexical_search, ngram_join, personal_data, quality_rules, repeated_text, source_mix,
+                        token_alignment, token_grammar, url_filter)
 from hrlake.llm.common import read_table, scratch_folder
 
 
@@ -53,3 +54,20 @@ def write_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that occur earlier."""
     return repeated_text.remove_repeated_text(read_table(spark, source_dir, "documents"))
+
+
+def align_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.align_tokenizers(read_table(spark, source_dir, "documents"))
+
+
+def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix of half as many words again takes of every document, with sources weighing 3, 1 and 2 in turn."""
+    docs = read_table(spark, source_dir, "documents")
+    mix = source_mix.mix_sources(docs, source_mix.cycled_weights(docs, (3, 1, 2)), percent=150, most=2)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def search_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.best_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))

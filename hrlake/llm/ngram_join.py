@@ -155,10 +155,14 @@ def _candidate_links(postings: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([head]), pa.array([None], pa.int64())], schema=schema)
 
     found = postings.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInArrow(runs, "key long, a long, b long")
-    # Within a task links are few; a key that spans tasks is joined up by its first document in each.
+    # A key that spans tasks is joined up by its first document in each.
     found = stored(found.select("a", "b", F.when(F.col("b").isNull(), F.col("key")).alias("key")).distinct())
     ends = found.where("b IS NULL").groupBy("key").agg(F.min("a").alias("b"), F.collect_set("a").alias("all")).select(F.explode("all").alias("a"), "b")
-    return found.where("b IS NOT NULL").select("a", "b").union(ends.where("a <> b"))
+    links = found.where("b IS NOT NULL").select("a", "b").union(ends.where("a <> b"))
+    # A document with links to several others keeps the one to the smallest, which the others are linked to instead:
+    # these links repeat from document to document, so few are left.
+    near = links.groupBy("a").agg(F.min("b").alias("near"), F.collect_set("b").alias("all")).select("a", "near", F.explode("all").alias("b"))
+    return near.select(F.when(F.col("b") == F.col("near"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("near").alias("b")).distinct()
 
 
 class OccurrenceIndex:

@@ -127,7 +127,8 @@ def read_ids(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, start:
 
 
 @lru_cache(2)
-def _cache(tokenizer_file: str) -> PieceCache:
+def piece_cache(tokenizer_file: str) -> PieceCache:
+    """Piece ids by a file of the tokenizers library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
@@ -155,7 +156,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str | None = None)
 
         for batch in batches:
             for block in text_slices(batch):
-                found, counts = encode_texts(texts_of(block), _cache(tokenizer_file))
+                found, counts = encode_texts(texts_of(block), piece_cache(tokenizer_file))
                 ids.append(np.insert(found, np.cumsum(counts), END_ID))
                 doc_ids += block.column("doc_id").to_pylist()
                 sizes += (counts + 1).tolist()
