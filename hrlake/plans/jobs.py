@@ -272,7 +272,7 @@ def bronze_generate(spark: SparkSession, source_dir: str, *, n: int = 200, lake:
     """Generate ``n`` repeatable synthetic employees from the name lists into the bronze table."""
     lake = lake or Lake.for_source(spark, source_dir, "generated")
     bronze = generate_employees(spark, read_name_lists(spark, source_dir), n, run_ts)
-    lake.commit({L.BRONZE: L.bronze_write(bronze, f"Bronze layer - synthetic employee data ({n} records)")})
+    lake.commit({L.BRONZE: L.bronze_write(bronze, f"{n} made-up employees, drawn from the name lists and the same on every run")})
     return lake.read(L.BRONZE)
 
 
