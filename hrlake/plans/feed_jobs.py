@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from hrlake.operators import history as H
 from hrlake.operators import keys as K
 from hrlake.operators.clean import SILVER_COLUMNS, clean_employees
 from hrlake.plans import layers as L
-from hrlake.sinks.lake import Lake, TableWrite
+from hrlake.plans.incremental import merge_until_published
+from hrlake.sinks.lake import Lake, StagedTable, TableWrite
 from hrlake.sources.tables import read_feed_lines, read_staff_records
 from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS, job_lake
 
@@ -18,53 +21,37 @@ FEED_BRONZE = "feed_bronze"
 FEED_QUARANTINE = "feed_quarantine"
 UNIFIED = "unified_workforce"
 KEY = ["file_path", "line_number"]
+BRONZE_COMMENT = "Bronze rows parsed from landed feed files"
 
 
-def _bronze_write(df: DataFrame) -> TableWrite:
-    return TableWrite(df, "bronze", {"quality": "bronze"}, "Bronze rows parsed from landed feed files",
-                      mode="append")
-
-
-def _quarantine_write(df: DataFrame, mode: str = "append") -> TableWrite:
-    return TableWrite(df, "bronze", {"quality": "quarantine"},
-                      "Landed feed lines that cannot become bronze rows", mode=mode)
-
+def _stage_classified(lake: Lake, lines: DataFrame, bronze: str, mode: str, commit_id: str, comment: str = BRONZE_COMMENT) -> list[StagedTable]:
+    """Parse and classify the lines and write them once: valid ones as bronze, rejected ones as quarantine."""
+    classified = FD.classify_lines(lines).where(F.col("klass").isin(FD.VALID, FD.REJECTED))
+    text = F.when(F.col("klass") == FD.REJECTED, F.col("line")).alias("line")  # a valid line is stored as its fields only
+    rows = classified.select(*[text if c == "line" else c for c in classified.columns])
+    tables = {
+        FD.VALID: (bronze, TableWrite(FD.valid_rows(classified), "bronze", {"quality": "bronze"}, comment, mode=mode)),
+        FD.REJECTED: (FEED_QUARANTINE, TableWrite(FD.quarantine_rows(classified), "bronze", {"quality": "quarantine"},
+                                                  "Landed feed lines that cannot become bronze rows", mode=mode))}
+    return lake.stage_split(rows, "klass", tables, commit_id)
 
-def _classify_once(lake: Lake, lines: DataFrame, commit_id: str) -> DataFrame:
-    """Parse and classify the lines once into a scratch version; later steps read it back.
 
-    The scratch copy cuts the lineage, so bronze and quarantine are two cheap
-    column-pruned scans instead of two parses of the raw text.
-    """
-    classified = FD.classify_lines(lines)
-    scratch = lake.stage("_feed_classified", TableWrite(classified, "scratch"), commit_id)
-    return lake.spark.read.parquet(scratch.path)
-
-
-def ingest_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
+def ingest_lines(lake: Lake, lines: DataFrame) -> None:
     """Append the valid lines of newly landed files to bronze and rejected ones to quarantine.
 
     Lines already ingested or quarantined (by file_path and line_number) are
-    skipped, so a file that lands again adds nothing. Both tables are
-    published in one commit.
+    skipped, so a file that lands again adds nothing, and without new lines
+    nothing is published. Both tables are published at once.
     """
-    spark = lake.spark
     lines = FD.distinct_lines(lines.select("file_path", "line_number", "landed_at", "line"))
     versions = lake.versions()
-    latest = lake.latest()
-    seen_parts = [spark.read.parquet(*latest[t]["paths"]).select(*KEY) for t in (FEED_BRONZE, FEED_QUARANTINE)
-                  if t in latest]
-    if seen_parts:
-        seen = seen_parts[0]
-        for p in seen_parts[1:]:
-            seen = seen.unionByName(p)
+    seen = [lake.read(t).select(*KEY) for t in (FEED_BRONZE, FEED_QUARANTINE) if lake.exists(t)]
+    if seen:
         # Only keys of files present in this batch can collide.
-        lines = K.unseen(lines, K.restrict_to(seen, lines, ["file_path"]), KEY)
-    commit_id = lake.new_commit_id()
-    classified = _classify_once(lake, lines, commit_id)
-    staged = [lake.stage(FEED_BRONZE, _bronze_write(FD.valid_rows(classified)), commit_id),
-              lake.stage(FEED_QUARANTINE, _quarantine_write(FD.quarantine_rows(classified)), commit_id)]
-    return lake.publish(staged, {s.name: versions.get(s.name) for s in staged})
+        lines = K.unseen(lines, K.restrict_to(reduce(DataFrame.unionByName, seen), lines, ["file_path"]), KEY)
+    staged = _stage_classified(lake, lines, FEED_BRONZE, "append", lake.new_commit_id())
+    if not seen or any(s.parts for s in staged):
+        lake.publish(staged, {s.name: versions.get(s.name) for s in staged})
 
 
 def read_feed_bronze(lake: Lake) -> DataFrame:
@@ -80,14 +67,14 @@ def read_feed_quarantine(lake: Lake) -> DataFrame:
 def ingest_feed_lines(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Ingest every landed feed file once into bronze; invalid lines go to quarantine."""
     lake = job_lake(spark, source_dir, lake, "feed-ingest")
-    ingest_lines(lake, read_feed_lines(spark, source_dir))
+    merge_until_published(lambda: ingest_lines(lake, read_feed_lines(spark, source_dir)))
     return read_feed_bronze(lake)
 
 
 def feed_quarantine(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Landed lines that cannot become bronze rows, with the reason and first bad field."""
     lake = job_lake(spark, source_dir, lake, "feed-quarantine")
-    ingest_lines(lake, read_feed_lines(spark, source_dir))
+    merge_until_published(lambda: ingest_lines(lake, read_feed_lines(spark, source_dir)))
     return read_feed_quarantine(lake)
 
 
@@ -128,9 +115,6 @@ def feed_refresh_layers(spark: SparkSession, source_dir: str, *, lake: Lake | No
     lake = job_lake(spark, source_dir, lake, "feed")
     lines = FD.distinct_lines(read_feed_lines(spark, source_dir))
     commit_id = lake.new_commit_id()
-    classified = _classify_once(lake, lines, commit_id)
-    quarantine = lake.stage(FEED_QUARANTINE, _quarantine_write(FD.quarantine_rows(classified), "replace"), commit_id)
-    bronze = FD.valid_rows(classified)
-    return L.refresh(spark, lake, bronze, as_of, run_ts, "One row per valid line of the landed feed files",
-                     extra_staged=[quarantine], commit_id=commit_id).orderBy(
+    bronze, quarantine = _stage_classified(lake, lines, L.BRONZE, "replace", commit_id, "One row per valid line of the landed feed files")
+    return L.refresh(spark, lake, bronze, as_of, run_ts, extra_staged=[quarantine], commit_id=commit_id).orderBy(
         F.array_position(F.array(*[F.lit(t) for t in L.LAYER_TABLES]), F.col("table_name")))

@@ -63,13 +63,11 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     """Fold a batch of records into the current-state table (and its silver view).
 
     Only a strictly newer record (by ingestion_timestamp, then record_id)
-    replaces a stored row. The current silver table is updated for the
-    employees of the batch: re-cleaned from their current record, and removed
-    when that record no longer passes the drop rules. It is cleaned anew as a
-    whole when the stored one has another reporting date or run stamp. A batch
-    without new records writes nothing.
+    replaces a stored row. Only the buckets of the batch's employees are read
+    and written. Their current silver is cleaned anew from their current
+    records; all of it is when the stored one has another reporting date or run
+    stamp. A batch without new records writes nothing.
     """
-    spark = lake.spark
     seen = lake.versions()
     batch = batch.select(*[f.name for f in STAFF_RECORDS_SCHEMA.fields])
     first = not lake.exists(CURRENT_LEDGER)
@@ -78,51 +76,54 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     same_silver = None not in (as_of, run_ts) and lake.latest().get(CURRENT_SILVER, {}).get("properties") == silver_properties
     if first:
         # First merge: the batch's latest records are the state.
-        new_ids = ids
-        merged = H.latest_records(batch)
+        touched, merged = None, H.latest_records(batch)
     else:
-        ledger = lake.read_or_empty(CURRENT_LEDGER, LEDGER_SCHEMA)
+        touched = lake.buckets_of(batch.select("employee_id"))
+        ledger = lake.read_or_empty(CURRENT_LEDGER, LEDGER_SCHEMA, touched)
         new_ids = checkpoint(K.unseen(ids, ledger, ["record_id"]))
         if (same_silver or not with_silver) and new_ids.isEmpty():
             return
         added = new_ids.groupBy("employee_id").agg(F.count(F.lit(1)).alias("new_records"))
-        state = lake.read_or_empty(CURRENT, CURRENT_SCHEMA)
-        # Only the batch's employees meet the batch; every other stored row is carried over.
+        state = lake.read_or_empty(CURRENT, CURRENT_SCHEMA, touched)
+        # Only the batch's employees meet the batch; every other row of their buckets is carried over.
         touched_keys = batch.select("employee_id").distinct()
         merged = H.merge_latest(K.restrict_to(state, touched_keys, ["employee_id"]),
                                 H.latest_records(batch).drop("records"), added).unionByName(
             K.exclude(state, touched_keys, ["employee_id"]))
-    writes = {
-        CURRENT: TableWrite(merged, "silver", {"quality": "current"},
-                            "Current state: the latest record of every employee id"),
-        CURRENT_LEDGER: TableWrite(new_ids, "silver", {"quality": "ledger"},
-                                   "record_ids already merged into the current state", mode="append"),
-    }
+        ids = ledger.unionByName(new_ids)
     commit_id = lake.new_commit_id()
-    staged = [lake.stage(CURRENT, writes[CURRENT], commit_id)]
+    state = lake.stage(CURRENT, TableWrite(
+        merged, "silver", {"quality": "current"}, "Current state: the latest record of every employee id",
+        bucket_by="employee_id", replaces=touched), commit_id)
+    staged = [state, lake.stage(CURRENT_LEDGER, TableWrite(
+        ids, "silver", {"quality": "ledger"}, "record_ids already merged into the current state",
+        bucket_by="employee_id", replaces=touched), commit_id)]
     if with_silver:
-        stored_state = spark.read.parquet(staged[0].path)
-        if first or not same_silver:
-            current_silver = clean_employees(stored_state, as_of, run_ts)
-        else:
-            touched = batch.select("employee_id").distinct()
-            fresh = clean_employees(K.restrict_to(stored_state, touched, ["employee_id"]), as_of, run_ts)
-            old = lake.read_or_empty(CURRENT_SILVER, fresh.schema)
-            current_silver = K.exclude(old, touched, ["employee_id"]).unionByName(fresh)
+        rows = lake.read_staged(state)
+        if not first and not same_silver:
+            others = [k for k in range(lake.bucket_count()) if k not in touched]
+            rows, touched = rows.unionByName(lake.read_or_empty(CURRENT, CURRENT_SCHEMA, others)), None
         staged.append(lake.stage(CURRENT_SILVER, TableWrite(
-            current_silver, "silver", silver_properties,
-            "Silver for the current workforce: one cleaned row per employee"), commit_id))
-    staged.append(lake.stage(CURRENT_LEDGER, writes[CURRENT_LEDGER], commit_id))
+            clean_employees(rows, as_of, run_ts), "silver", silver_properties,
+            "Silver for the current workforce: one cleaned row per employee", bucket_by="employee_id", replaces=touched), commit_id))
     lake.publish(staged, {s.name: seen.get(s.name) for s in staged})
 
 
+def _history_writes(history: DataFrame, records: DataFrame, touched: list[int] | None = None) -> dict[str, TableWrite]:
+    return {HISTORY: TableWrite(history, "silver", {"quality": "history"}, "Type 2 history of every employee id, one row per version",
+                                bucket_by="employee_id", replaces=touched),
+            HISTORY_LEDGER: TableWrite(records, "silver", {"quality": "ledger"}, "Distinct records already merged into the history",
+                                       bucket_by="employee_id", replaces=touched)}
+
+
 def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_ROWS) -> None:
     """Fold a batch of records into the stored type 2 history.
 
     Only the tail of each touched timeline is re-sequenced: from the earliest
     new record of an employee onward, its stored and new records are numbered
     again, continuing from the version open just before (the anchor), whose
-    validity is then closed at the first new version. A late record therefore
+    validity is then closed at the first new version. Only the buckets of these
+    employees are read and written. A late record therefore
     opens a version between two others and shortens the interval it falls in,
     while the work per batch grows with the late window, not with an
     employee's whole history (a placeholder id with millions of records
@@ -134,14 +135,10 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
     if not lake.exists(HISTORY_LEDGER):
         # First merge: every record is new and every timeline starts here.
         new = checkpoint(incoming)
-        lake.commit({
-            HISTORY: TableWrite(H.build_history(new, hot_rows=hot_rows), "silver", {"quality": "history"},
-                                "Type 2 history of every employee id, one row per version"),
-            HISTORY_LEDGER: TableWrite(new, "silver", {"quality": "ledger"},
-                                       "Distinct records already merged into the history", mode="append"),
-        }, based_on=seen)
+        lake.commit(_history_writes(H.build_history(new, hot_rows=hot_rows), new), based_on=seen)
         return
-    ledger = lake.read_or_empty(HISTORY_LEDGER, HISTORY_RECORD_SCHEMA)
+    touched = lake.buckets_of(incoming.select("employee_id"))
+    ledger = lake.read_or_empty(HISTORY_LEDGER, HISTORY_RECORD_SCHEMA, touched)
     new = checkpoint(K.unseen(incoming, ledger, ["record_id"]))
     if new.isEmpty():
         return
@@ -150,7 +147,7 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
     start_bytes = K.size_in_bytes(starts)
     starts = K.small_side(starts, start_bytes)
     s = starts.withColumnRenamed("employee_id", "_s_emp")
-    old = lake.read_or_empty(HISTORY, HISTORY_SCHEMA)
+    old = lake.read_or_empty(HISTORY, HISTORY_SCHEMA, touched)
     old_t = old.join(s, old["employee_id"].eqNullSafe(s["_s_emp"]), "left").drop("_s_emp")
     kept = old_t.filter(F.col("_t0").isNull() | (F.struct(F.col("valid_from"), F.col("record_id")) < F.col("_t0")))
     anchors = checkpoint(kept.filter(F.col("_t0").isNotNull()).groupBy("employee_id")
@@ -179,12 +176,7 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
         *[F.when(reopened, F.col("_first")).otherwise(F.col("valid_to")).alias(c) if c == "valid_to"
           else F.when(reopened, F.col("_first").isNull()).otherwise(F.col("is_current")).alias(c) if c == "is_current"
           else F.col(c) for c in HISTORY_SCHEMA.fieldNames()])
-    lake.commit(based_on=seen, writes={
-        HISTORY: TableWrite(history.unionByName(rebuilt), "silver", {"quality": "history"},
-                            "Type 2 history of every employee id, one row per version"),
-        HISTORY_LEDGER: TableWrite(new, "silver", {"quality": "ledger"},
-                                   "Distinct records already merged into the history", mode="append"),
-    })
+    lake.commit(_history_writes(history.unionByName(rebuilt), ledger.unionByName(new), touched), based_on=seen)
 
 
 def current_employees(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:

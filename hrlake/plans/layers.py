@@ -102,21 +102,21 @@ def report_order(table: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def refresh(spark: SparkSession, lake: Lake, bronze_source: DataFrame, as_of: dt.date | None,
+def refresh(spark: SparkSession, lake: Lake, bronze_source: DataFrame | StagedTable, as_of: dt.date | None,
             run_ts: dt.datetime | None, bronze_comment: str = COMMENTS[BRONZE],
             extra_staged: list[StagedTable] | None = None, commit_id: str | None = None) -> DataFrame:
     """Write bronze, silver and the five reports, then publish them together.
 
     Silver is computed from the stored bronze version and gold from the stored
-    silver version; ``extra_staged`` tables (such as a quarantine) are
+    silver version; bronze may be written already. ``extra_staged`` tables (such as a quarantine) are
     published in the same commit. Returns (table_name, layer, row_count)
     counted on the stored tables.
     """
     commit_id = commit_id or lake.new_commit_id()
     staged: list[StagedTable] = list(extra_staged or [])
-    bronze = lake.stage(BRONZE, bronze_write(bronze_source, bronze_comment), commit_id)
+    bronze = bronze_source if isinstance(bronze_source, StagedTable) else lake.stage(BRONZE, bronze_write(bronze_source, bronze_comment), commit_id)
     staged.append(bronze)
-    silver = lake.stage(SILVER, silver_write(spark.read.parquet(bronze.path), as_of, run_ts), commit_id)
+    silver = lake.stage(SILVER, silver_write(lake.read_staged(bronze), as_of, run_ts), commit_id)
     staged.append(silver)
     # One scan of the stored silver into partial measures at the shared report
     # grain (one row per label combination); all five reports finish from it.
@@ -127,12 +127,12 @@ def refresh(spark: SparkSession, lake: Lake, bronze_source: DataFrame, as_of: dt
         futures = [pool.submit(lake.stage, table, gold_write(table, df), commit_id) for table, df in reports.items()]
         staged.extend(f.result() for f in futures)
     lake.publish(staged)
-    return stored_counts(spark, [s for s in staged if s.name in LAYER_TABLES])
+    return stored_counts(lake, [s for s in staged if s.name in LAYER_TABLES])
 
 
-def stored_counts(spark: SparkSession, staged: list[StagedTable]) -> DataFrame:
+def stored_counts(lake: Lake, staged: list[StagedTable]) -> DataFrame:
     """(table_name, layer, row_count) counted on the stored files of each table."""
-    parts = [spark.read.parquet(s.path).agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [lake.read_staged(s).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(s.name).alias("table_name"), F.lit(s.write.layer).alias("layer"), "row_count")
              for s in staged]
     out = parts[0]

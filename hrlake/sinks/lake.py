@@ -1,56 +1,51 @@
 """Safe, versioned table storage on plain Parquet.
 
-A lake is a folder on shared storage. Every write goes to a fresh version
-folder ``<root>/tables/<table>/<commit_id>``; nothing existing is overwritten.
-Once all tables of one refresh are written, a single commit record naming every
-new version is appended to ``<root>/_commits`` as one small JSON file. Readers
-take the latest committed version of each table, so a refresh of several
-tables becomes visible at once, and a refresh that fails part-way (a failed
-quality rule, a lost job) leaves every previous table readable and unchanged.
-
-The session catalog is kept in step: each committed table is registered as an
+A lake is a folder on shared storage. Every write goes to a fresh folder
+``<root>/tables/<table>/<version>``; nothing existing is overwritten. Once all
+tables of one refresh are written, one small numbered pointer file (see
+``pointers``) names the current folders of every table. Readers take the newest
+one, so a refresh of several tables becomes visible at once, and a refresh that
+fails part-way (a failed quality rule, a lost job) leaves every previous table
+readable and unchanged. Of two jobs that publish at the same time one gets the
+next number; the other adds its tables to what the first published.
+
+A table is a set of parts, one folder each. Appending adds a part. A table that
+is merged into is stored in buckets by a key: a merge reads and rewrites only the
+buckets of its keys, and the other parts stay as they are.
+
+The session catalog is kept in step: each published table is registered as an
 external Parquet table ``<database>.<table>`` with its comment and properties,
 so ``spark.table`` and ``SHOW TBLPROPERTIES`` work as usual.
 
-Old versions are kept; they are the history a reader pinned to an earlier
-commit still reads. Removing them is a retention decision for the operator.
+Old versions are kept; they are what a reader of an earlier pointer still reads.
+Removing them is a retention decision for the operator.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
 import os
 import re
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Version of the table and commit layout; part of every default lake path.
-LAYOUT_VERSION = "v2"
-# A snapshot of the latest commits is written once this many newer commits exist.
-SNAPSHOT_EVERY = 64
+from hrlake.sinks.pointers import PointerFiles
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("commit_id", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("paths", T.ArrayType(T.StringType())),
-    T.StructField("layer", T.StringType()),
-    T.StructField("properties", T.StringType()),
-    T.StructField("comment", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("metrics", T.StringType()),
-])
-
-
-LOG_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("c", T.StringType())])
-SNAPSHOT_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("upto", T.StringType())])
+# Layout of the tables and pointer files; part of every default lake path.
+LAYOUT_VERSION = "v3"
+# Appended parts of a table are stored together once there are more than this.
+MAX_PARTS = 64
+# Buckets of a merged table, unless the session setting says otherwise; it counts when the table is first stored.
+BUCKETS, BUCKETS_SETTING = 16, "spark.hrlake.buckets"
+BUCKET_COLUMN = "_bucket"
+_CATALOG_LOCK = threading.Lock()
 
 
 def storage_base(spark: SparkSession) -> str:
@@ -82,21 +77,26 @@ class TableWrite:
     cluster_by: tuple[str, ...] = ()
     sort_within: tuple[str, ...] = ()
     mode: str = "replace"  # or "append"
-    # Stream and micro-batch that produced the rows; recorded in the version's folder name.
+    # Key column of a table stored in buckets, and the buckets that these rows replace (None: all).
+    bucket_by: str | None = None
+    replaces: list[int] | None = None
+    # Stream and micro-batch that produced appended rows: the part's name, so a replay replaces it.
     batch_id: str | None = None
     # Counters stored with the commit; a callable is evaluated after the write,
     # which is how metrics observed while writing are recorded.
-    metrics: dict | Callable[[], dict] | None = None
+    metrics: list | dict | Callable[[], list | dict] | None = None
 
 
 @dataclass
 class StagedTable:
-    """A table version written but not yet published."""
+    """Parts of a table that are written but not yet published; ``parts`` has (folder, rows) by name."""
     name: str
     path: str
-    rows: int
+    parts: dict[str, tuple[str, int]]
     write: TableWrite
     metrics: dict | list | None = None
+    buckets: int = 0
+    removes: list[str] | None = None  # parts that these replace; None: all
 
 
 class Lake:
@@ -106,7 +106,9 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self._latest_cache: dict | None = None
+        self._pointers = PointerFiles(spark, f"{self.root}/_current")
+        self._number = 0
+        self._tables: dict[str, dict] | None = None
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: str, purpose: str = "records") -> "Lake":
@@ -120,113 +122,74 @@ class Lake:
         database = re.sub(r"[^a-z0-9_]", "_", f"hr_{purpose}_{tag}".lower())
         return cls(spark, root, database)
 
-    # -- paths ---------------------------------------------------------------
-    @property
-    def commit_dir(self) -> str:
-        return f"{self.root}/_commits"
-
-    @property
-    def snapshot_dir(self) -> str:
-        return f"{self.root}/_snapshots"
-
     def area(self, name: str) -> str:
         """A folder of the lake for auxiliary state, such as stream checkpoints."""
         return f"{self.root}/{name}"
 
-    def _new_version_path(self, table: str, commit_id: str, batch_id: str | None = None) -> str:
-        if batch_id is not None:
-            return f"{self.root}/tables/{table}/batch={batch_id}-{commit_id}"
-        return f"{self.root}/tables/{table}/{commit_id}"
-
     # -- reading -------------------------------------------------------------
-    def _read_log(self, path: str, schema: T.StructType):
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
-            return None  # nothing was committed yet
-        return self.spark.read.schema(schema).json(path)
-
-    def _commits(self):
-        """Latest commit of every table: the newest snapshot plus the commits after it.
-
-        Each commit is one folder ``_commits/c=<commit_id>``, so the commits
-        newer than the snapshot are found by partition pruning and only those
-        files are read; a long-running stream committing every micro-batch
-        keeps reads short.
-        """
-        upto = None
-        base = None
-        snaps = self._read_log(self.snapshot_dir, SNAPSHOT_SCHEMA)
-        if snaps is not None:
-            upto = snaps.agg(F.max("upto")).first()[0]
-            if upto is not None:
-                base = snaps.filter(F.col("upto") == upto).drop("upto")
-        log = self._read_log(self.commit_dir, LOG_SCHEMA)
-        newer = None
-        if log is not None:
-            newer = log if upto is None else log.filter(F.col("c") > upto)
-            newer = newer.drop("c")
-        parts = [p for p in (base, newer) if p is not None]
-        if not parts:
-            return []
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        # One row per table holding its most recent commit; bounded by the number of tables.
-        latest = (rows.groupBy("table_name")
-                  .agg(F.max(F.struct("commit_id", "committed_at", "paths", "layer", "properties",
-                                      "comment", "row_count", "metrics")).alias("c"))
-                  .select("table_name", "c.*"))
-        out = latest.collect()
-        if newer is not None and newer.select("commit_id").distinct().count() >= SNAPSHOT_EVERY:
-            newest = max(r["commit_id"] for r in out)
-            rows = [tuple(r[f] for f in COMMIT_SCHEMA.fieldNames()) for r in out]
-            try:
-                (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
-                 .json(f"{self.snapshot_dir}/upto={newest}"))
-            except Exception as exc:  # another reader wrote the same snapshot first
-                if "already exists" not in str(exc).lower() and "PATH_ALREADY_EXISTS" not in str(exc):
-                    raise
-        return out
-
     def latest(self, refresh: bool = False) -> dict[str, dict]:
-        """Latest committed version of every table: name -> commit fields.
+        """What is current of every table, by name: its parts, properties, comment, metrics and the number that published it.
 
-        The log is read once per lake object and kept up to date by its own
-        commits; ``refresh`` re-reads it (for example after another writer).
+        Read once per lake object and kept up to date by its own commits;
+        ``refresh`` reads it again (for example after another writer).
         """
-        if self._latest_cache is not None and not refresh:
-            return dict(self._latest_cache)
-        out = {}
-        for r in self._commits():
-            d = r.asDict()
-            d["properties"] = json.loads(d["properties"] or "{}")
-            d["metrics"] = json.loads(d["metrics"]) if d["metrics"] else None
-            out[d["table_name"]] = d
-        self._latest_cache = out
-        return dict(out)
-
-    def versions(self) -> dict[str, str]:
-        """The commit that made each table current, read afresh; a merge gives it back when it publishes."""
-        return {name: info["commit_id"] for name, info in self.latest(refresh=True).items()}
+        if self._tables is None or refresh:
+            newest = self._pointers.newest(self._number)
+            if self._tables is None or newest != self._number:
+                self._tables = self._pointers.read(newest) if newest else {}
+                self._number = newest
+        return dict(self._tables)
+
+    def versions(self) -> dict[str, int]:
+        """The number that made each table current, read afresh; a merge gives it back when it publishes."""
+        return {name: info["number"] for name, info in self.latest(refresh=True).items()}
 
     def has_batch(self, table: str, batch_id: str) -> bool:
-        """True when an appended version of ``table`` from micro-batch ``batch_id`` (see ``stream_batch``) is committed."""
-        info = self.latest(refresh=True).get(table)
-        marker = f"/batch={batch_id}-"
-        return info is not None and any(marker in p for p in info["paths"])
+        """True when rows of micro-batch ``batch_id`` (see ``stream_batch``) are part of ``table``."""
+        return batch_id in self.latest(refresh=True).get(table, {}).get("parts", {})
 
     def exists(self, table: str) -> bool:
         return table in self.latest()
 
+    def _paths(self, table: str) -> list[str]:
+        return [path for path, _ in self.latest()[table]["parts"].values()]
+
+    def _read(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read(self, table: str) -> DataFrame:
-        info = self.latest().get(table)
-        if info is None:
-            raise KeyError(f"table {table} has no committed version in {self.root}")
-        return self.spark.read.parquet(*info["paths"])
+        if not self.exists(table):
+            raise KeyError(f"table {table} was never published in {self.root}")
+        return self._read(self._paths(table), T.StructType.fromJson(self.latest()[table]["schema"]))
+
+    def read_folder(self, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+        """Rows of an auxiliary folder, none if it doesn't exist yet."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        found = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder)
+        return self.spark.read.schema(schema).format(fmt).load(path) if found else self.spark.createDataFrame([], schema)
 
-    def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
-        info = self.latest().get(table)
-        if info is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*info["paths"])
+    def read_staged(self, staged: StagedTable) -> DataFrame:
+        """The rows of a table that is written but not published yet."""
+        return self._read([path for path, _ in staged.parts.values()], staged.write.df.schema)
+
+    def read_or_empty(self, table: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+        """The stored rows, only those of some buckets if given."""
+        parts = self.latest().get(table, {"parts": {}})["parts"]
+        paths = [path for name, (path, _) in parts.items() if buckets is None or int(name) in buckets]
+        return self._read(paths, schema)
+
+    # -- buckets -------------------------------------------------------------
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(self.bucket_count()))
+
+    def bucket_count(self) -> int:
+        """Buckets of the lake's merged tables: what the first one was stored with."""
+        stored = max((info["buckets"] for info in self.latest().values()), default=0)
+        return stored or int(self.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """The buckets that the keys (a table of one column) belong to."""
+        return sorted(r[0] for r in keys.select(self._bucket(F.col(keys.columns[0]))).distinct().collect())  # one row per bucket at most
 
     # -- writing -------------------------------------------------------------
     @staticmethod
@@ -235,56 +198,84 @@ class Lake:
 
     def stage(self, name: str, w: TableWrite, commit_id: str) -> StagedTable:
         """Write one table to a new version folder without publishing it."""
-        path = self._new_version_path(name, commit_id, w.batch_id)
-        obs = Observation(f"rows_{name}_{commit_id}")
+        path = f"{self.root}/tables/{name}/{commit_id}"
         df = w.df
+        if w.bucket_by:
+            df = df.withColumn(BUCKET_COLUMN, self._bucket(F.col(w.bucket_by)))
+            parts = self._write_parts(df, BUCKET_COLUMN, list(range(self.bucket_count())), path, f"{name}_{commit_id}")
+            metrics = w.metrics() if callable(w.metrics) else w.metrics
+            return StagedTable(name, path, parts, w, metrics, self.bucket_count(), None if w.replaces is None else [str(k) for k in w.replaces])
         if w.cluster_by:
             df = df.hint("rebalance", *w.cluster_by).sortWithinPartitions(*w.cluster_by)
         elif w.sort_within:
             df = df.sortWithinPartitions(*w.sort_within)
         # Counted in the final stage, so retried tasks are counted once.
-        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        df.write.mode("errorifexists").parquet(path)
+        obs = Observation(f"rows_{name}_{commit_id}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(obs.get.get("rows", 0))
         metrics = w.metrics() if callable(w.metrics) else w.metrics
-        return StagedTable(name, path, rows, w, metrics)
+        return StagedTable(name, path, {w.batch_id or commit_id: (path, rows)}, w, metrics, removes=[] if w.mode == "append" else None)
+
+    def _write_parts(self, df: DataFrame, column: str, values: list, path: str, name: str) -> dict[str, tuple[str, int]]:
+        """Write ``df`` to one folder per value of ``column``; (folder, rows) of those that have rows."""
+        obs = Observation(f"rows_{name}")
+        counts = [F.count_if(F.col(column) == v).alias(f"n{i}") for i, v in enumerate(values)]
+        df.hint("rebalance", column).observe(obs, *counts).write.mode("errorifexists").partitionBy(column).parquet(path)
+        rows = obs.get
+        return {str(v): (f"{path}/{column}={v}", int(rows[f"n{i}"])) for i, v in enumerate(values) if rows.get(f"n{i}")}
 
-    def publish(self, staged: list[StagedTable], based_on: dict[str, str] | None = None) -> dict[str, int]:
-        """Make staged versions current in one commit record; returns stored row counts.
+    def stage_split(self, df: DataFrame, column: str, tables: dict[str, tuple[str, TableWrite]], commit_id: str) -> list[StagedTable]:
+        """Write ``df`` once and stage the rows of each value of ``column`` as a table of their own.
 
-        Commits are ordered by when they are published, not by when their jobs
-        began. ``based_on`` (from ``versions``) is what a merge read: if another
-        job has changed one of its tables since, nothing is published.
+        ``tables`` has the name and description of each value's table; its
+        DataFrame says which of the columns the table has.
         """
-        previous = self.latest(refresh=True)
-        if based_on is not None:
-            changed = [st.name for st in staged if based_on.get(st.name) != previous.get(st.name, {}).get("commit_id")]
-            if changed:
-                raise Conflict(f"another job changed {', '.join(changed)} meanwhile; run the merge again")
-        commit_id = self.new_commit_id()
-        now = dt.datetime.now(dt.timezone.utc).isoformat()
-        records, counts = [], {}
-        for st in staged:
-            paths, rows = [st.path], st.rows
-            if st.write.mode == "append" and st.name in previous:
-                paths = list(previous[st.name]["paths"]) + [st.path]
-                rows += int(previous[st.name]["row_count"] or 0)
-            counts[st.name] = rows
-            records.append((commit_id, now, st.name, paths, st.write.layer,
-                            json.dumps(st.write.properties, sort_keys=True), st.write.comment, rows,
-                            json.dumps(st.metrics, sort_keys=True) if st.metrics is not None else None))
-        # The commit point: one small file naming every new version.
-        (self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.commit_dir}/c={commit_id}"))
-        for r in records:
-            previous[r[2]] = dict(zip(COMMIT_SCHEMA.fieldNames(), r), properties=json.loads(r[5]),
-                                  metrics=json.loads(r[8]) if r[8] else None)
-        self._latest_cache = previous
-        self.sync_catalog(names=[st.name for st in staged])
-        return counts
+        path = f"{self.root}/tables/{'_and_'.join(name for name, _ in tables.values())}/{commit_id}"
+        parts = self._write_parts(df, column, list(tables), path, f"split_{commit_id}")
+        return [StagedTable(name, parts[value][0] if value in parts else path, {commit_id: parts[value]} if value in parts else {}, w,
+                            removes=[] if w.mode == "append" else None) for value, (name, w) in tables.items()]
 
-    def commit(self, writes: dict[str, TableWrite], based_on: dict[str, str] | None = None) -> dict[str, int]:
-        """Write every table to a new version, then publish them in one commit record.
+    def publish(self, staged: list[StagedTable], based_on: dict[str, int] | None = None) -> dict[str, int]:
+        """Make staged tables current, all at once; returns stored row counts.
+
+        ``based_on`` (from ``versions``) is what a merge read: if another job has
+        changed one of its tables since, nothing is published.
+        """
+        while True:
+            tables = self.latest(refresh=True)
+            if based_on is not None:
+                changed = [st.name for st in staged if based_on.get(st.name) != tables.get(st.name, {}).get("number")]
+                if changed:
+                    raise Conflict(f"another job changed {', '.join(changed)} meanwhile; run the merge again")
+            number = self._number + 1
+            for st in staged:
+                old = tables.get(st.name, {}).get("parts", {}) if st.removes is not None else {}
+                parts = {k: v for k, v in old.items() if k not in st.removes} | st.parts
+                tables[st.name] = {"number": number, "parts": parts, "buckets": st.buckets, "schema": st.write.df.schema.jsonValue(), "layer": st.write.layer,
+                                   "properties": st.write.properties, "comment": st.write.comment, "metrics": st.metrics}
+            if self._pointers.create(number, tables):
+                break
+        self._tables, self._number = tables, number
+        self.sync_catalog(names=[st.name for st in staged])
+        for st in staged:
+            if not st.buckets and len(tables[st.name]["parts"]) > MAX_PARTS:
+                self._join_parts(st.name)
+        return {st.name: sum(n for _, n in tables[st.name]["parts"].values()) for st in staged}
+
+    def _join_parts(self, name: str) -> None:
+        """Store all appended parts but the last as one; that one may still be replayed."""
+        info = self.latest()[name]
+        *old, _ = info["parts"]
+        rows = self._read([info["parts"][k][0] for k in old], T.StructType.fromJson(info["schema"]))
+        joined = self.stage(name, TableWrite(rows, info["layer"], info["properties"], info["comment"], metrics=info["metrics"]), self.new_commit_id())
+        joined.removes = old
+        try:
+            self.publish([joined], {name: info["number"]})
+        except Conflict:  # a later append will do it
+            pass
+
+    def commit(self, writes: dict[str, TableWrite], based_on: dict[str, int] | None = None) -> dict[str, int]:
+        """Write every table to a new version, then publish them all at once.
 
         Returns the stored row count of each table. Raises (and publishes
         nothing) if any write fails.
@@ -298,25 +289,32 @@ class Lake:
 
     # -- catalog -------------------------------------------------------------
     def sync_catalog(self, names: list[str] | None = None) -> None:
-        """Register (or repoint) committed tables in the session catalog; one with several appended versions is a view over all of them."""
+        """Register (or repoint) published tables in the session catalog; one of several parts is a view over all of them."""
+        with _CATALOG_LOCK:  # several jobs of one session may publish at the same time
+            self._register(names, self.latest(refresh=True))
+
+    def _register(self, names: list[str] | None, tables: dict[str, dict]) -> None:
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        for name, info in self.latest().items():
-            if names is not None and name not in names:
+        for name, info in tables.items():
+            paths = self._paths(name)
+            if not paths or names is not None and name not in names:
                 continue
             qualified = f"{self.database}.{name}"
-            path = info["paths"][0]
+            path = paths[0]
             props = dict(info["properties"])
             prop_sql = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(props.items()))
             comment = info["comment"].replace("'", "\\'")
             existing = spark.catalog.getTable(qualified).tableType if spark.catalog.tableExists(qualified) else None
-            if len(info["paths"]) > 1:
+            if len(paths) > 1:
                 if existing not in (None, "VIEW"):
                     spark.sql(f"DROP TABLE {qualified}")  # the entry only: the files are external
-                versions = ",".join(p.rpartition("/")[2] for p in info["paths"])
+                folder = f"{self.root}/tables/"
+                parts = ",".join(p.removeprefix(folder) for p in paths)
+                columns = ", ".join(f"`{f['name']}`" for f in info["schema"]["fields"])
                 spark.sql(f"CREATE OR REPLACE VIEW {qualified} COMMENT '{comment}' "
                           + (f"TBLPROPERTIES ({prop_sql}) " if prop_sql else "")
-                          + f"AS SELECT * FROM parquet.`{path.rpartition('/')[0]}/{{{versions}}}`")
+                          + f"AS SELECT {columns} FROM parquet.`{folder}{{{parts}}}`")
                 continue
             if existing == "VIEW":
                 spark.sql(f"DROP VIEW {qualified}")
@@ -324,7 +322,8 @@ class Lake:
             if existing:
                 spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             else:
-                spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+                columns = T.StructType.fromJson(info["schema"])
+                spark.catalog.createTable(qualified, path=path, source="parquet", schema=columns)
             if prop_sql:
                 spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({prop_sql})")
             if info["comment"]:

@@ -4,9 +4,9 @@ Every job reads its source with a declared schema, keeps its progress in a
 checkpoint folder inside the lake, and is safe to stop and restart: each
 micro-batch is either applied exactly once or replayed with the same result.
 
-* ``stream_silver`` appends each micro-batch's cleaned rows and its rule
-  counters (observed while the rows are written) in one commit named by the
-  batch id, so a replayed batch is recognised and stored exactly once.
+* ``stream_silver`` appends cleaned rows with Spark's file sink, whose own log
+  stores each micro-batch exactly once. A query listener keeps the rule counts
+  that are observed while a batch is written, one small file per batch.
 * ``stream_reports`` keeps one streaming aggregate of combinable partial
   measures at the report grain (its state grows with label combinations, not
   rows) and republishes the finished reports after every micro-batch.
@@ -26,20 +26,22 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from hrlake.functions import measures as M
 from hrlake.operators import reports as R
 from hrlake.operators.clean import SILVER_COLUMNS, clean_employees, output_rule_frame
-from hrlake.operators.expectations import expectation_metrics, metrics_rows, silver_rules
+from hrlake.operators.expectations import Rule, expectation_metrics, metrics_rows, silver_rules
 from hrlake.operators.lineage import checkpoint
 from hrlake.plans import feed_jobs as FJ
 from hrlake.plans import incremental as I
 from hrlake.plans import layers as L
 from hrlake.sinks.lake import Lake, TableWrite
+from hrlake.sinks.pointers import PointerFiles
 from hrlake.sources.tables import FEED_LINES_SCHEMA, STAFF_RECORDS_SCHEMA, table_path
 from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS
 
@@ -60,15 +62,7 @@ SILVER_SCHEMA = T.StructType([
         T.StringType(), T.StringType(), T.StringType(), T.StringType(), T.StringType(), T.StringType(),
         T.StringType(), T.StringType(), T.FloatType(), T.StringType(), T.DateType(), T.DecimalType(10, 2),
         T.StringType(), T.StringType(), T.BooleanType(), T.TimestampType(), T.TimestampType()])])
-STREAM_SILVER_METRICS = "stream_silver_batch_metrics"
-
-BATCH_METRICS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("rule", T.StringType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("passed", T.LongType()),
-    T.StructField("failed", T.LongType()),
-])
+BATCH_METRICS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("rules", T.ArrayType(RULE_TOTALS_SCHEMA))])
 
 
 # Measures of the five reports when they are returned together.
@@ -161,40 +155,57 @@ def stream_ingest(spark: SparkSession, source_dir: str, *, lake: Lake | None = N
 # Silver
 # ---------------------------------------------------------------------------
 
-STREAM_SILVER = "stream_silver"
+class RuleCounts(StreamingQueryListener):
+    """Keeps the rule counts of every micro-batch of one stream, in a file per batch that is created once."""
+
+    def __init__(self, spark: SparkSession, folder: str, metrics_name: str, rules: list[Rule]):
+        self.files, self.name, self.rules = PointerFiles(spark, folder), metrics_name, rules
+
+    def store(self, progress: StreamingQueryProgress) -> None:
+        counts = progress.observedMetrics.get(self.name)
+        if counts is not None and counts["rows"]:
+            rows = [dict(zip(("rule", "action", "passed", "failed"), row)) for row in metrics_rows(counts.asDict(), self.rules)]
+            self.files.create(progress.batchId, {"batch_id": progress.batchId, "rules": rows})
+
+    def onQueryProgress(self, event) -> None:
+        self.store(event.progress)
+
+    def onQueryStarted(self, event) -> None: ...
+
+    def onQueryIdle(self, event) -> None: ...
+
+    def onQueryTerminated(self, event) -> None: ...
 
 
 def start_silver_stream(stream: DataFrame, lake: Lake, as_of=REPORTING_DATE, run_ts=REPORTING_RUN_TS,
-                        trigger: str | None = "available_now", name: str = "silver") -> StreamingQuery:
-    """Clean and check records as they arrive, appending silver rows and per-batch rule counts.
-
-    Each micro-batch's silver rows and its eight rule counts (observed over
-    every input row, before drops) are published in one commit named by the
-    batch id. A batch replayed after a failure finds its commit and is
-    skipped, so rows are stored exactly once; a fail-rule violation raises
-    before anything of that batch is published and stops the query.
+                        trigger: str | None = "available_now", name: str = "silver") -> tuple[StreamingQuery, RuleCounts]:
+    """Clean and check records as they arrive, appending silver rows; returns the query and the keeper of its rule counts.
+
+    The rows go to the stream's own folder through Spark's file sink, so a batch
+    replayed after a failure is stored once. A fail-rule violation stops the
+    query before anything of that batch is visible. The counts cover every input
+    row, before drops; should the process end between a batch and its progress
+    report, that batch's counts are missing, never its rows.
     """
-    rules = silver_rules(as_of)
+    spark, rules = lake.spark, silver_rules(as_of)
+    metrics_name = f"{name}_rules_{uuid.uuid4().hex[:8]}"
+    counts = RuleCounts(spark, lake.area(f"stream/{name}/rule_counts"), metrics_name, rules)
+    spark.streams.addListener(counts)
+    silver = clean_employees(stream, as_of, run_ts, rules=rules, metrics_name=metrics_name)
+    writer = (silver.writeStream.format("parquet").outputMode("append").option("path", lake.area(f"stream/{name}/data"))
+              .option("checkpointLocation", lake.area(f"stream/{name}/checkpoint")))
+    return _trigger(writer, trigger).start(), counts
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        marker = stream_batch(lake, batch_id)
-        if lake.has_batch(STREAM_SILVER, marker):
-            return
-        obs = Observation(f"stream_silver_{batch_id}_{uuid.uuid4().hex[:6]}")
-        silver = clean_employees(batch, as_of, run_ts, rules=rules, metrics_name=obs)
-        commit_id = lake.new_commit_id()
-        rows_staged = lake.stage(STREAM_SILVER, TableWrite(silver, "silver", {"quality": "silver"},
-                                                           "Silver rows appended by the stream", mode="append",
-                                                           batch_id=marker), commit_id)
-        counts = [(int(batch_id), *m) for m in metrics_rows(obs.get, rules)]
-        metrics = lake.stage(STREAM_SILVER_METRICS, TableWrite(
-            lake.spark.createDataFrame(counts, BATCH_METRICS_SCHEMA), "silver", {"quality": "metrics"},
-            "Per-micro-batch rule counts of streamed silver", mode="append", batch_id=marker), commit_id)
-        lake.publish([rows_staged, metrics])
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation",
-                                                           lake.area(f"stream/{name}/checkpoint"))
-    return _trigger(writer, trigger).start()
+def read_stream_silver(lake: Lake, name: str = "silver") -> DataFrame:
+    """The silver rows that a stream has stored; none before its first micro-batch."""
+    return lake.read_folder(lake.area(f"stream/{name}/data"), SILVER_SCHEMA)
+
+
+def stream_rule_counts(lake: Lake, name: str = "silver") -> DataFrame:
+    """Passed and failed rows per rule of each micro-batch of streamed silver."""
+    batches = lake.read_folder(lake.area(f"stream/{name}/rule_counts"), BATCH_METRICS_SCHEMA, "json")
+    return batches.select("batch_id", F.explode("rules").alias("r")).select("batch_id", "r.*")
 
 
 def stream_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
@@ -202,9 +213,14 @@ def stream_silver(spark: SparkSession, source_dir: str, *, lake: Lake | None = N
     """Stream staff records into silver (catch up and stop); returns the stored silver rows."""
     lake = lake or Lake.for_source(spark, source_dir, "stream-silver")
     stream = read_records_stream(spark, table_path(source_dir, "staff_records"), max_files_per_trigger)
-    _run(start_silver_stream(stream, lake, as_of, run_ts), wait=True)
-    lake.latest(refresh=True)
-    return lake.read_or_empty(STREAM_SILVER, SILVER_SCHEMA)
+    query, counts = start_silver_stream(stream, lake, as_of, run_ts)
+    try:
+        query.awaitTermination()
+    finally:
+        spark.streams.removeListener(counts)
+        for progress in query.recentProgress:  # reports that the listener didn't get any more
+            counts.store(progress)
+    return read_stream_silver(lake)
 
 
 # ---------------------------------------------------------------------------

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
-from hrlake.plans import jobs, layers as L
+from hrlake.plans import incremental, jobs, layers as L
 from hrlake.sinks.lake import Lake, TableWrite
+from hrlake.sinks.pointers import PointerFiles
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA
 
 AS_OF = dt.date(2026, 5, 3)
@@ -68,15 +72,55 @@ def test_append_tables_and_commit_isolation(spark, lake):
     assert pinned.count() == 6  # readers of an older version keep their snapshot
 
 
-def test_commit_log_snapshots_keep_reads_short(spark, lake, monkeypatch):
-    from hrlake.sinks import lake as LK
-
-    monkeypatch.setattr(LK, "SNAPSHOT_EVERY", 3)
-    for i in range(8):  # one lake object per commit, as separate jobs would
-        Lake(spark, lake.root, lake.database).commit({f"t{i % 2}": TableWrite(spark.range(i + 1).toDF("x"), "bronze")})
-    fresh = Lake(spark, lake.root, lake.database)
-    assert fresh.read("t0").count() == 7 and fresh.read("t1").count() == 8
-    assert spark.read.json(lake.snapshot_dir).select("upto").distinct().count() >= 2
+def test_jobs_that_append_at_once_all_keep_their_rows(spark, lake):
+    jobs_at_once = 8
+    start = threading.Barrier(jobs_at_once)
+
+    def append(i):
+        own = Lake(spark, lake.root, lake.database)
+        staged = own.stage("t", TableWrite(spark.range(i * 10, i * 10 + i + 1).toDF("x"), "bronze", mode="append"), own.new_commit_id())
+        own.latest()
+        start.wait()
+        own.publish([staged])
+
+    with ThreadPoolExecutor(jobs_at_once) as pool:
+        list(pool.map(append, range(jobs_at_once)))
+    found = Lake(spark, lake.root, lake.database)
+    assert sorted(r.x for r in found.read("t").collect()) == [i * 10 + k for i in range(jobs_at_once) for k in range(i + 1)]
+    assert found.latest()["t"]["number"] == jobs_at_once
+    assert spark.table(f"{lake.database}.t").count() == found.read("t").count()
+
+
+def test_the_newest_pointer_is_found_without_gaps(spark, tmp_path):
+    files = PointerFiles(spark, str(tmp_path / "p"))
+    assert files.newest() == 0
+    for n in range(1, 40):
+        assert files.create(n, {"n": n}) and not files.create(n, {"n": -1})
+        assert files.newest() == files.newest(n // 2) == n and files.read(n) == {"n": n}
+
+
+def test_many_appended_parts_are_joined(spark, lake, monkeypatch):
+    monkeypatch.setattr("hrlake.sinks.lake.MAX_PARTS", 3)
+    for i in range(9):
+        lake.write("t", spark.range(i, i + 1).toDF("x"), "bronze", mode="append")
+        assert sorted(r.x for r in lake.read("t").collect()) == list(range(i + 1))
+    assert len(lake.latest()["t"]["parts"]) <= 3
+
+
+def test_a_merge_rewrites_only_its_own_buckets(spark, lake):
+    incremental.merge_current(lake, records(spark, [f"E{i}" for i in range(200)] + [None]), AS_OF, RUN_TS, with_silver=False)
+    incremental.merge_history(lake, records(spark, [f"E{i}" for i in range(200)]))
+    before = lake.latest()
+    later = records(spark, ["E7"]).selectExpr("record_id + 1000 AS record_id", "* EXCEPT (record_id, ingestion_timestamp)", "ingestion_timestamp + INTERVAL 1 DAY AS ingestion_timestamp")
+    incremental.merge_current(lake, later, AS_OF, RUN_TS, with_silver=False)
+    incremental.merge_history(lake, later.withColumn("salary", F.lit(1.0)))
+    for table in (incremental.CURRENT, incremental.CURRENT_LEDGER, incremental.HISTORY, incremental.HISTORY_LEDGER):
+        old, new = before[table]["parts"], lake.latest()[table]["parts"]
+        assert len(old) > 10 and old.keys() == new.keys()
+        assert sum(tuple(old[k]) != tuple(new[k]) for k in old) == 1
+    assert lake.read(incremental.CURRENT).where("employee_id = 'E7'").first()["records"] == 2
+    assert lake.read(incremental.HISTORY).count() == 201 and lake.read(incremental.CURRENT).count() == 201
+    assert spark.table(f"{lake.database}.{incremental.CURRENT}").count() == 201
 
 
 def test_batches_are_recognised_for_replays(spark, lake):

@@ -80,19 +80,21 @@ def test_stream_silver_current_and_history_follow_the_batch_results(spark, tmp_p
             spark, str(src), lake=lake_for(spark, tmp_path, f"f{step}")))
         if step == 0:
             land_rest()
-    metrics = lake.read(S.STREAM_SILVER_METRICS)
-    assert metrics.select("batch_id").distinct().count() >= 2
+    counts = S.stream_rule_counts(lake)
+    assert counts.select("batch_id").distinct().count() >= 6
+    total = counts.groupBy("rule", "action").agg(F.sum("passed"), F.sum("failed"))
+    assert rows(total) == rows(jobs.expectation_metrics(spark, str(src)).filter("check_mode = 'output'").drop("check_mode"))
 
 
-def test_a_second_stream_into_one_table_stores_its_own_rows(spark, tmp_path, landing):
+def test_each_stream_stores_its_own_silver(spark, tmp_path, landing):
     src, _ = landing
     lake = lake_for(spark, tmp_path, "second")
     n = S.stream_silver(spark, str(src), lake=lake, max_files_per_trigger=1).count()
     # Another checkpoint counts its micro-batches from 0 again.
     stream = S.read_records_stream(spark, str(src / "staff_records.parquet"), 1)
-    S.start_silver_stream(stream, lake, name="other").awaitTermination()
-    assert Lake(spark, lake.root, lake.database).read(S.STREAM_SILVER).count() == 2 * n
-    assert spark.table(f"{lake.database}.{S.STREAM_SILVER}").count() == 2 * n
+    query, _ = S.start_silver_stream(stream, lake, name="other")
+    query.awaitTermination()
+    assert S.read_stream_silver(lake).count() == S.read_stream_silver(lake, "other").count() == n
 
 
 def test_one_stream_keeps_all_reports_current(spark, tmp_path, landing):
@@ -123,6 +125,5 @@ def test_stream_silver_stops_on_a_fail_rule(spark, tmp_path):
     spark.createDataFrame([bad], STAFF_RECORDS_SCHEMA).write.mode("append").parquet(str(src / "staff_records.parquet"))
     with pytest.raises(Exception, match="valid_employee_id"):
         S.stream_silver(spark, str(src), lake=lake)
-    stored = Lake(spark, lake.root, lake.database)
-    assert stored.read(S.STREAM_SILVER).count() == 1
-    assert stored.read(S.STREAM_SILVER_METRICS).count() == 8   # the first batch's eight rules only
+    assert S.read_stream_silver(lake).count() == 1
+    assert S.stream_rule_counts(lake).count() == 8   # the first batch's eight rules only
