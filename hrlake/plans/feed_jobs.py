@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,13 @@ from hrlake.operators.clean import SILVER_COLUMNS, clean_employees
 from hrlake.plans import layers as L
 from hrlake.plans.incremental import merge_until_published
 from hrlake.sinks.lake import Lake, StagedTable, TableWrite
-from hrlake.sources.tables import read_feed_lines, read_staff_records
+from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, read_feed_lines, read_staff_records
 from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS, job_lake
 
 FEED_BRONZE = "feed_bronze"
 FEED_QUARANTINE = "feed_quarantine"
 UNIFIED = "unified_workforce"
+ALL_BRONZE = "all_bronze"
 KEY = ["file_path", "line_number"]
 BRONZE_COMMENT = "Bronze rows parsed from landed feed files"
 
@@ -109,6 +111,29 @@ def unified_workforce(spark: SparkSession, source_dir: str, *, lake: Lake | None
     return lake.read(UNIFIED)
 
 
+def parallel_ingest(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
+    """Load both sources into one bronze table by two jobs at the same time; returns the table with each row's source.
+
+    Each load appends its rows at once when it ends, whichever ends first; one
+    that fails leaves none.
+    """
+    lake = job_lake(spark, source_dir, lake, "all-bronze")
+    columns = [f.name for f in STAFF_RECORDS_SCHEMA.fields if f.name not in ("record_id", "source_file")]
+    feed = FD.classify_lines(FD.distinct_lines(read_feed_lines(spark, source_dir)))
+    sources = {"staff_records": read_staff_records(spark, source_dir), "staff_feed_lines": FD.valid_rows(feed)}
+    rows = {name: df.select(*columns, F.lit(name).alias("source")) for name, df in sources.items()}
+    comment = "Bronze rows of the extracted records and the landed feed"
+    lake.write(ALL_BRONZE, rows["staff_records"].limit(0), "bronze", properties={"quality": "bronze"}, comment=comment)
+
+    def load(name: str) -> None:
+        Lake(spark, lake.root, lake.database).write(ALL_BRONZE, rows[name], "bronze", properties={"quality": "bronze"}, comment=comment, mode="append")
+
+    with ThreadPoolExecutor(len(rows)) as pool:
+        list(pool.map(load, rows))
+    lake.latest(refresh=True)
+    return lake.read(ALL_BRONZE)
+
+
 def feed_refresh_layers(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, as_of=REPORTING_DATE,
                         run_ts=REPORTING_RUN_TS) -> DataFrame:
     """Landed files to bronze, silver and the five reports in one commit, with the quarantine."""

@@ -22,15 +22,20 @@ and stop, or with a processing-time interval to run continuously.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hrlake.functions import measures as M
 from hrlake.operators import reports as R
@@ -354,6 +359,65 @@ def stream_rule_metrics(spark: SparkSession, source_dir: str, *, lake: Lake | No
     return lake.read(STREAM_RULE_TOTALS).orderBy(order)
 
 
+# ---------------------------------------------------------------------------
+# Overdue deliveries
+# ---------------------------------------------------------------------------
+
+FIRST_DELIVERY, DELIVERY_HOURS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), 6
+DELIVERY_EVENTS = T.StructType([T.StructField("series", T.StringType()), T.StructField("batch", T.LongType()), T.StructField("overdue", T.BooleanType())])
+
+
+def _distinct_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each delivery once per batch of rows: a file's rows come together, so few rows are shuffled."""
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(["series", "batch"]).aggregate([]).to_batches()
+
+
+def _follow_series(key: tuple, tables: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Which deliveries of a series became overdue or came in after all.
+
+    The state is the lowest and highest number so far and the missing ones in between.
+    """
+    first, last, missing = state.get if state.exists else (None, None, [])
+    before = set(missing)
+    arrived = set()
+    for table in tables:
+        arrived.update(table["batch"].tolist())
+    if first is None:
+        first = last = min(arrived)
+    low, high = min(first, *arrived), max(last, *arrived)
+    now = (before | set(range(low, first)) | set(range(last + 1, high + 1))) - arrived
+    state.update((low, high, sorted(now)))
+    events = [(key[0], n, True) for n in sorted(now - before)] + [(key[0], n, False) for n in sorted(before - now)]
+    yield pd.DataFrame(events, columns=["series", "batch", "overdue"])
+
+
+def start_overdue_stream(stream: DataFrame, lake: Lake, trigger: str | None = "available_now", name: str = "overdue") -> StreamingQuery:
+    """Report every delivery that is overdue, once, and take the report back when it comes in after all.
+
+    Files are numbered by series. One is overdue when an earlier and a later one
+    of its series have arrived. The reports are appended with Spark's file sink.
+    """
+    number = r"-(\d{3})-(\d{5})\.json$"
+    files = stream.where(F.col("source_file").rlike(number)).select(
+        F.regexp_extract("source_file", number, 1).alias("series"), F.regexp_extract("source_file", number, 2).cast("long").alias("batch"))
+    events = (files.mapInArrow(_distinct_deliveries, files.schema).groupBy("series")
+              .applyInPandasWithState(_follow_series, DELIVERY_EVENTS, "first bigint, last bigint, missing array<bigint>", "append", GroupStateTimeout.NoTimeout))
+    writer = (events.writeStream.format("parquet").outputMode("append").option("path", lake.area(f"stream/{name}/data"))
+              .option("checkpointLocation", lake.area(f"stream/{name}/checkpoint")))
+    return _trigger(writer, trigger).start()
+
+
+def overdue_deliveries(spark: SparkSession, source_dir: str, *, lake: Lake | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the stream of landing files (catch up and stop); returns the deliveries that are still overdue."""
+    lake = lake or Lake.for_source(spark, source_dir, "stream-overdue")
+    _run(start_overdue_stream(read_records_stream(spark, table_path(source_dir, "staff_records"), max_files_per_trigger), lake), wait=True)
+    events = lake.read_folder(lake.area("stream/overdue/data"), DELIVERY_EVENTS)
+    still = events.groupBy("series", "batch").agg(F.sum(F.when(F.col("overdue"), 1).otherwise(-1)).alias("reports")).where("reports > 0")
+    seconds = int(FIRST_DELIVERY.timestamp()) + F.col("batch") * (DELIVERY_HOURS * 3600)
+    return still.select("series", "batch", F.timestamp_seconds(seconds).alias("due_from"))
+
+
 # ---------------------------------------------------------------------------
 # Merges per micro-batch
 # ---------------------------------------------------------------------------
