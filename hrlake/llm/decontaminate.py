@@ -16,6 +16,7 @@ are each reported. Columns other than the ids and texts are ignored.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ MASKS = ("111111", "1110111", "11011011", "101100111")
 MIN_WORDS, ITEM_SHARE = 10, 0.8
 #: What a substitution costs in the best stretch, in matching words.
 SUBSTITUTION_COST = 2
+#: Pairs of agreeing seeds that are looked at together.
+HIT_PAIRS = 4_000_000
 #: Benchmark words that one broadcast index may hold; a larger benchmark is searched for in blocks.
 INDEX_WORDS = 500_000
 
@@ -37,6 +40,8 @@ OVERLAPS = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("n_match
 
 #: Bytes of words, lower-cased; 0 for what separates words.
 _FOLD = np.array([i if i >= 128 else ord(chr(i).lower()) if chr(i).isalnum() else 0 for i in range(256)], np.uint64)
+
+
 def seed_hashes(words: np.ndarray, number: int) -> np.ndarray:
     """The hash of mask ``number`` at each word where it fits."""
     mask = MASKS[number]
@@ -63,22 +68,32 @@ class SeedIndex:
             hashes = seed_hashes(self.words, k)
             whole = np.flatnonzero(owner[: len(hashes)] == owner[len(mask) - 1 :][: len(hashes)])
             order = whole[np.argsort(hashes[whole], kind="stable")]
-            self.seeds.append((hashes[order], order))
+            # Where the word before has the same seed, a hit there continues the same comparison.
+            again = (hashes[order] == hashes[order - 1]) & (owner[order] == owner[order - 1]) & (order > 0)
+            self.seeds.append([(hashes[x], x) for x in (order, order[~again])])
             seen = np.zeros(1 << self.FILTER_BITS, bool)
             seen[hashes[order] >> np.uint64(64 - self.FILTER_BITS)] = True
             self.filters.append(seen)
 
-    def hits(self, words: np.ndarray) -> np.ndarray:
-        """Pairs (word of the documents, word of the items) at which a seed agrees."""
-        found = []
-        for k, (hashes, places) in enumerate(self.seeds):
+    def hits(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Words of the documents and of the items at which a seed agrees, at most about HIT_PAIRS at a time.
+
+        In a run of one repeated seed, a pair is left out if the words before it are a pair too.
+        """
+        starts = np.zeros(len(words) + 1, bool)
+        starts[first] = True
+        for k, seeds in enumerate(self.seeds):
             own = seed_hashes(words, k)
             at = np.flatnonzero(self.filters[k][own >> np.uint64(64 - self.FILTER_BITS)])
-            low, high = np.searchsorted(hashes, own[at], "left"), np.searchsorted(hashes, own[at], "right")
-            n = high - low
-            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            found.append(np.stack([np.repeat(at, n), places[np.repeat(low, n) + within]], 1))
-        return np.concatenate(found)
+            again = (own[at] == own[at - 1]) & (at > 0) & ~starts[at]
+            for (hashes, places), at in zip(seeds, (at[~again], at[again])):
+                low = np.searchsorted(hashes, own[at], "left")
+                n = np.searchsorted(hashes, own[at], "right") - low
+                parts = np.cumsum(n) // HIT_PAIRS
+                for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(parts)) + 1):
+                    m = n[part]
+                    within = np.arange(m.sum()) - np.repeat(np.cumsum(m) - m, m)
+                    yield np.repeat(at[part], m), places[np.repeat(low[part], m) + within]
 
 
 def best_stretch(same: np.ndarray) -> tuple[int, int, int]:
@@ -93,13 +108,14 @@ def best_stretch(same: np.ndarray) -> tuple[int, int, int]:
 
 def _overlaps(index: SeedIndex, batch: pa.RecordBatch) -> dict | None:
     words, first = word_hashes(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist(), _FOLD)
-    hits = index.hits(words)
-    if not len(hits):
-        return None
-    text = np.searchsorted(first, hits[:, 0], "right") - 1
-    item = np.searchsorted(index.first, hits[:, 1], "right") - 1
+    # One number for each way to lay an item beside a text.
+    places, found = len(words) + len(index.words), np.empty(0, np.int64)
+    for own, theirs in index.hits(words, first):
+        text = np.searchsorted(first, own, "right") - 1
+        item = np.searchsorted(index.first, theirs, "right") - 1
+        found = np.union1d(found, (text * len(index.ids) + item) * places + own - theirs + len(index.words))
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for t, i, shift in np.unique(np.stack([text, item, hits[:, 0] - hits[:, 1]], 1), axis=0).tolist():
+    for t, i, shift in zip(*(x.tolist() for x in (found // places // max(1, len(index.ids)), found // places % max(1, len(index.ids)), found % places - len(index.words)))):
         start, end = max(first[t], index.first[i] + shift), min(first[t + 1], index.first[i + 1] + shift)
         matched, a, b = best_stretch(words[start:end] == index.words[start - shift : end - shift])
         if matched >= min(MIN_WORDS, math.ceil(ITEM_SHARE * (index.first[i + 1] - index.first[i]))):
