@@ -83,15 +83,20 @@ def _fails_outright() -> Column:
 def host_rates(measures: DataFrame) -> DataFrame:
     """Per host: documents, those that fail any rule, and the failure rate shrunk by the prior of all hosts.
 
-    The beta prior has the mean and variance of the hosts' own rates (method of
-    moments); with one host, or rates all alike, it weighs as much as the mean
-    host's documents.
+    The beta prior has the mean of the hosts' rates, and weighs the more, the less
+    hosts differ. How much they do is their rates' variance beyond what chance makes
+    of equal rates (method of moments). Each host counts once there, so one large bad
+    host doesn't make others seem doubtful; where no difference is left, the prior
+    weighs as much as all documents together.
     """
     hosts = measures.groupBy("host").agg(F.count("*").alias("n"), F.sum((_fails_outright() | _breaks(STRICT_LIMITS)).cast("long")).alias("failed"))
     rate = F.col("failed") / F.col("n")
-    prior = hosts.agg((F.sum("failed") / F.sum("n")).alias("mean"), F.avg(rate * rate).alias("square"), F.avg(rate).alias("centre"), F.avg("n").alias("size"))
-    spread = F.col("square") - F.col("centre") * F.col("centre")
-    weight = F.when(spread > 1e-9, F.greatest(F.lit(1.0), F.col("centre") * (1 - F.col("centre")) / spread - 1)).otherwise(F.col("size"))
+    prior = hosts.agg(F.avg(rate).alias("mean"), F.avg(rate * rate).alias("squares"), F.avg(1 / F.col("n")).alias("smallness"), F.sum("n").alias("docs"))
+    chance = F.col("mean") * (1 - F.col("mean"))
+    spread = F.col("squares") - F.col("mean") * F.col("mean")
+    # The correlation of two documents of one host.
+    alike = F.when((chance > 0) & (F.col("smallness") < 1), (spread / chance - F.col("smallness")) / (1 - F.col("smallness")))
+    weight = F.when(alike > 1 / F.col("docs"), F.greatest(F.lit(1.0), 1 / alike - 1)).otherwise(F.col("docs"))
     prior = prior.select("mean", weight.alias("weight"))
     return hosts.crossJoin(F.broadcast(prior)).select(
         "host", "n", "failed", ((F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))).alias("rate"))
