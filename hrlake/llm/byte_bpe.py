@@ -40,6 +40,8 @@ OTHER, LETTER, DIGIT, SPACE_RUN, LAST_SPACE, LAST_BLANK, SHORT_CONTRACTION, LONG
 # States: what the piece that holds the last character is made of.
 DONE, IN_LETTERS, IN_DIGITS, IN_OTHER, IN_SPACES, LEADING_SPACE, ONE_MORE, TWO_MORE = range(8)
 
+#: No letters or digits are assigned from this code point on.
+ASSIGNED_END = 0x40000
 #: White space beyond the ASCII characters 9 to 13 and 32.
 WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -81,8 +83,22 @@ def _look_up(table: bytes, places: np.ndarray) -> np.ndarray:
 
 @lru_cache(1)
 def _classes() -> np.ndarray:
-    """The class of each code point, before looking ahead."""
-    kinds = np.fromiter(({"L": LETTER, "N": DIGIT}.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x110000)), np.uint8, 0x110000)
+    """The class of each code point, before looking ahead.
+
+    The libraries know newer characters than Python, so they are asked about those
+    that Python has no category for, each after a letter and after a digit: what
+    stays in one piece with it is of its class.
+    """
+    names = [unicodedata.category(chr(i)) for i in range(0x110000)]
+    kinds = np.fromiter(({"L": LETTER, "N": DIGIT}.get(x[0], OTHER) for x in names), np.uint8, 0x110000)
+    unknown = np.array([i for i in range(ASSIGNED_END) if names[i] == "Cn"], np.uint32)
+    # Bytes are tokens, and so is a letter or digit with the first byte of what follows it in its piece.
+    ranks = {bytes([i]): i for i in range(256)} | {bytes([lead, i]): 256 * lead + i for lead in b"a1" for i in range(128, 256)}
+    library = tiktoken.Encoding("classes", pat_str=r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+", mergeable_ranks=ranks, special_tokens={})
+    for lead, kind in ((ord("a"), LETTER), (ord("1"), DIGIT)):
+        lines = np.stack([np.full_like(unknown, lead), unknown, np.full_like(unknown, ord("\n"))], 1)
+        ids = np.array(library.encode_ordinary(lines.tobytes().decode("utf-32-le")))
+        kinds[unknown[ids[(ids == lead) | (ids >= 256)] >= 256]] = kind
     kinds[[*range(9, 14), 32, *WIDE_SPACES]] = SPACE_RUN
     return kinds
 
