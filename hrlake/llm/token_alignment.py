@@ -151,14 +151,21 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.
     return np.repeat(np.arange(n_groups), size_a * size_b), (ids_a[left] << PAIR_SHIFT) | ids_b[right], times_a[left] * times_b[right]
 
 
-def written_groups(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> str:
-    """Groups as ``a1,a2|b1;a3|b2``: the ids of A and of B in each."""
-    out, i, j = [], 0, 0
-    for m, n in zip(sizes_a, sizes_b):
-        out.append(f"{a[i]}|{b[j]}" if m == n == 1 else f"{','.join(map(str, a[i : i + m]))}|{','.join(map(str, b[j : j + n]))}")
-        i += m
-        j += n
-    return ";".join(out)
+@lru_cache(2)
+def _written(size_a: int, size_b: int) -> list[str]:
+    """Every id of A, then of B, as written within its group and at its end."""
+    return [f"{i}{mark}" for size, marks in ((size_a, ",|"), (size_b, ",;")) for i in range(size) for mark in marks]
+
+
+def written_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, first_id_b: int) -> np.ndarray:
+    """All groups in a row as places in the list of written ids: those of A in a group, then those of B."""
+    places = np.empty(len(a) + len(b), np.int64)
+    for ids, last, other, first in ((a, last_a, np.append(-1, last_b[:-1]), 0), (b, last_b, last_a, first_id_b)):
+        at_end = np.zeros(len(ids), np.int64)
+        at_end[last] = 1
+        group = np.cumsum(at_end) - at_end
+        places[np.arange(len(ids)) + other[group] + 1] = 2 * (ids + first) + at_end
+    return places
 
 
 def _tokens(texts: list[str], tokenizer: tuple[PieceCache, list[bytes]], starts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,7 +185,7 @@ def align(texts: list[str], a: tuple[PieceCache, list[bytes]], b: tuple[PieceCac
     whole = whole_a & whole_b
     ids_a, ids_b = ids_a[np.repeat(whole, n_a)].astype(np.int64), ids_b[np.repeat(whole, n_b)].astype(np.int64)
     n_a, n_b = n_a * whole, n_b * whole
-    ends = [np.cumsum(np.fromiter((len(tokens[i]) for i in ids.tolist()), np.int64, len(ids))) for ids, (_, tokens) in ((ids_a, a), (ids_b, b))]
+    ends = [np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens))[ids]) for ids, (_, tokens) in ((ids_a, a), (ids_b, b))]
     # A text's last tokens end together, so no group reaches from one text into the next.
     last_a, last_b = common_ends(*ends)
     sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
@@ -186,10 +193,9 @@ def align(texts: list[str], a: tuple[PieceCache, list[bytes]], b: tuple[PieceCac
     n_groups = np.bincount(text_of_group, minlength=len(texts))
     groups = np.arange(len(last_a))
     group, pair, links = linked_pairs(ids_a, ids_b, np.repeat(groups, sizes_a), np.repeat(groups, sizes_b), len(groups))
-    list_a, list_b, written = ids_a.tolist(), ids_b.tolist(), []
-    sizes_a, sizes_b = sizes_a.tolist(), sizes_b.tolist()
-    for i, j, g, m, n, k in zip(np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b, np.cumsum(n_groups) - n_groups, n_a, n_b, n_groups):
-        written.append(written_groups(list_a[i : i + m], list_b[j : j + n], sizes_a[g : g + k], sizes_b[g : g + k]))
+    places = written_groups(ids_a, ids_b, last_a, last_b, len(a[1])) if len(last_a) else np.empty(0, np.int64)
+    parts, borders = list(map(_written(len(a[1]), len(b[1])).__getitem__, places.tolist())), np.cumsum([0, *(n_a + n_b)]).tolist()
+    written = ["".join(parts[i:j])[:-1] for i, j in zip(borders, borders[1:])]
     return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "groups": written, "text": text_of_group[group], "pair": pair, "links": links}
 
 
