@@ -19,6 +19,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,34 +33,43 @@ from hrlake.llm.common import text_slices, texts_of
 from hrlake.llm.words import FACTOR
 
 END_ID = 2
-#: Symbols from here on are rules.
-FIRST_RULE = 1 << 20
 #: Ids in a shard; a longer document makes a longer one.
 SHARD_IDS = 1 << 19
 #: New symbols in a replacement round, and how often a pair must occur to be worth a rule.
 ROUND_RULES, MIN_COUNT = 4000, 12
 
 SHARD = pa.schema([("part", pa.int64()), ("start_in_part", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_sizes", pa.list_(pa.int64())),
-                   ("symbols", pa.binary()), ("rules", pa.binary()), ("lengths", pa.binary())])
+                   ("first_rule", pa.int64()), ("symbols", pa.binary()), ("rules", pa.binary()), ("lengths", pa.binary())])
 READ_BACK = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.view(np.uint64) * np.uint64(FACTOR)) >> np.uint64(48)
+    return ((pairs.view(np.uint64) * np.uint64(FACTOR)) >> np.uint64(48)).view(np.int64)
 
 
-def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols, rules (a pair per row) and the rules' expansion lengths.
+class Grammar(NamedTuple):
+    """Symbols, rules (a pair per row) and the rules' expansion lengths; symbols from ``first_rule`` on are rules."""
+    symbols: np.ndarray
+    rules: np.ndarray
+    lengths: np.ndarray
+    first_rule: int
+
+
+def compress(ids: np.ndarray) -> Grammar:
+    """A grammar for the ids. Rules are numbered on from the largest id, so that symbols take few bits.
 
     A round replaces many pairs at once. They are taken by frequency, as long as
     no symbol ends one pair and begins another, so that occurrences never overlap
     except in runs of one symbol, where every other one counts. Rounds go on until
     no pair is frequent enough.
     """
-    symbols, rules = ids.astype(np.int64), np.empty((0, 2), np.int64)
+    symbols, rules, first_rule = ids.astype(np.int64), np.empty((0, 2), np.int64), int(ids.max(initial=0)) + 1
     while True:
         pairs = (symbols[:-1] << 32) | symbols[1:]
-        found, counts = np.unique(pairs, return_counts=True)
+        # A pair is no more frequent than all pairs of its hash slot together, which are quickly counted.
+        slots = _slot(pairs)
+        frequent = np.bincount(slots, minlength=1 << 16) >= MIN_COUNT
+        found, counts = np.unique(pairs[frequent[slots]], return_counts=True)
         found, counts = found[counts >= MIN_COUNT], counts[counts >= MIN_COUNT]
         found = found[np.argsort(-counts, kind="stable")[: 4 * ROUND_RULES]]
         first: set[int] = set()
@@ -78,50 +88,56 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # A small table drops most pairs that aren't chosen before the binary search.
         wanted = np.zeros(1 << 16, bool)
         wanted[_slot(keys)] = True
-        at = np.flatnonzero(wanted[_slot(pairs)])
+        at = np.flatnonzero(wanted[slots])
         place = np.minimum(np.searchsorted(keys, pairs[at]), len(keys) - 1)
         same = keys[place] == pairs[at]
         at, place = at[same], place[same]
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
         apart = (np.arange(len(at)) - run_start) % 2 == 0
         at, place = at[apart], place[apart]
-        symbols[at] = FIRST_RULE + len(rules) + place
+        symbols[at] = first_rule + len(rules) + place
         symbols = np.delete(symbols, at + 1)
         rules = np.concatenate([rules, np.stack([keys >> 32, keys & 0xFFFFFFFF], 1)])
     lengths = np.ones(len(rules), np.int64)
     for i, pair in enumerate(rules.tolist()):
-        lengths[i] = sum(lengths[x - FIRST_RULE] if x >= FIRST_RULE else 1 for x in pair)
-    return symbols, rules, lengths
+        lengths[i] = sum(lengths[x - first_rule] if x >= first_rule else 1 for x in pair)
+    return Grammar(symbols, rules, lengths, first_rule)
+
+
+def _stored_type(first_rule: int, rules: int) -> str:
+    """Symbols take 16 bits where all of a shard's fit."""
+    return "<u2" if first_rule + rules <= 1 << 16 else "<u4"
 
 
-def _expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
+def _expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The ids that the symbols stand for, in a row."""
-    while (nested := symbols >= FIRST_RULE).any():
+    while (nested := symbols >= first_rule).any():
         width = 1 + nested
         at = np.cumsum(width) - width
         wider = np.empty(int(width.sum()), np.int64)
-        wider[at] = np.where(nested, rules[np.where(nested, symbols - FIRST_RULE, 0), 0], symbols)
-        wider[at[nested] + 1] = rules[symbols[nested] - FIRST_RULE, 1]
+        wider[at] = np.where(nested, rules[np.where(nested, symbols - first_rule, 0), 0], symbols)
+        wider[at[nested] + 1] = rules[symbols[nested] - first_rule, 1]
         symbols = wider
     return symbols
 
 
-def read_ids(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
+def read_ids(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids from ``start`` to ``stop``; only rules that reach into this part are expanded, each once."""
-    is_rule = symbols >= FIRST_RULE
+    symbols, rules, lengths, first_rule = grammar
+    is_rule = symbols >= first_rule
     sizes = np.ones(len(symbols), np.int64)
-    sizes[is_rule] = lengths[symbols[is_rule] - FIRST_RULE]
+    sizes[is_rule] = lengths[symbols[is_rule] - first_rule]
     ends = np.cumsum(sizes)
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = start - int(ends[lo - 1] if lo else 0)
     part, sizes, is_rule = symbols[lo:hi], sizes[lo:hi], is_rule[lo:hi]
     used = np.zeros(len(rules), bool)
-    used[part[is_rule] - FIRST_RULE] = True
+    used[part[is_rule] - first_rule] = True
     # The part itself, for its plain ids, and after it the expansions of its rules.
-    source = np.concatenate([part, _expand(np.flatnonzero(used) + FIRST_RULE, rules)])
+    source = np.concatenate([part, _expand(np.flatnonzero(used) + first_rule, rules, first_rule)])
     places = np.arange(len(part))
-    places[is_rule] = (len(part) + np.cumsum(lengths * used) - lengths)[part[is_rule] - FIRST_RULE]
+    places[is_rule] = (len(part) + np.cumsum(lengths * used) - lengths)[part[is_rule] - first_rule]
     ids = source[np.repeat(places - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))]
     return ids[skipped : skipped + stop - start]
 
@@ -149,9 +165,10 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str | None = None)
         ids, doc_ids, sizes = [], [], []
 
         def shard() -> pa.RecordBatch:
-            symbols, rules, lengths = compress(np.concatenate(ids))
+            symbols, rules, lengths, first_rule = compress(np.concatenate(ids))
+            kind = _stored_type(first_rule, len(rules))
             row = {"part": part, "start_in_part": start, "n_ids": sum(sizes), "doc_ids": doc_ids, "doc_sizes": sizes,
-                   "symbols": symbols.astype("<u4").tobytes(), "rules": rules.astype("<u4").tobytes(), "lengths": lengths.astype("<u4").tobytes()}
+                   "first_rule": first_rule, "symbols": symbols.astype(kind).tobytes(), "rules": rules.astype(kind).tobytes(), "lengths": lengths.astype("<u4").tobytes()}
             return pa.RecordBatch.from_pylist([row], SHARD)
 
         for batch in batches:
@@ -183,12 +200,14 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                symbols, rules, lengths = (np.frombuffer(row[x], "<u4").astype(np.int64) for x in ("symbols", "rules", "lengths"))
-                ids = read_ids(symbols, rules.reshape(-1, 2), lengths).astype("<u4")
+                lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
+                kind = _stored_type(row["first_rule"], len(lengths))
+                symbols, rules = (np.frombuffer(row[x], kind).astype(np.int64) for x in ("symbols", "rules"))
+                ids = read_ids(Grammar(symbols, rules.reshape(-1, 2), lengths, row["first_rule"])).astype("<u4")
                 ends = np.cumsum(row["doc_sizes"])
                 starts = ends - row["doc_sizes"]
                 sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["start_in_part"] + row["before"]),
                                                   pa.array(row["doc_sizes"], pa.int64()), pa.array(sums, pa.int64())], schema=READ_BACK)
 
-    return stored.join(parts, "part").mapInArrow(documents, from_arrow_schema(READ_BACK))
+    return stored.join(F.broadcast(parts), "part").mapInArrow(documents, from_arrow_schema(READ_BACK))
