@@ -89,9 +89,10 @@ def _classes() -> np.ndarray:
     that Python has no category for, each after a letter and after a digit: what
     stays in one piece with it is of its class.
     """
-    names = [unicodedata.category(chr(i)) for i in range(0x110000)]
-    kinds = np.fromiter(({"L": LETTER, "N": DIGIT}.get(x[0], OTHER) for x in names), np.uint8, 0x110000)
-    unknown = np.array([i for i in range(ASSIGNED_END) if names[i] == "Cn"], np.uint32)
+    names = [unicodedata.category(chr(i)) for i in range(ASSIGNED_END)]
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    kinds[:ASSIGNED_END] = [{"L": LETTER, "N": DIGIT}.get(x[0], OTHER) for x in names]
+    unknown = np.array([i for i, x in enumerate(names) if x == "Cn"], np.uint32)
     # Bytes are tokens, and so is a letter or digit with the first byte of what follows it in its piece.
     ranks = {bytes([i]): i for i in range(256)} | {bytes([lead, i]): 256 * lead + i for lead in b"a1" for i in range(128, 256)}
     library = tiktoken.Encoding("classes", pat_str=r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+", mergeable_ranks=ranks, special_tokens={})
@@ -160,8 +161,8 @@ class PieceCache:
     ``encode`` gets distinct pieces and returns all their ids in a row and how many each piece has.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = CACHE_PIECES):
+        self.encode, self.limit = encode, limit
         self.clear()
 
     def clear(self) -> None:
@@ -170,7 +171,7 @@ class PieceCache:
 
     def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and how many each piece has."""
-        if len(self.number) > CACHE_PIECES:
+        if len(self.number) > self.limit:
             self.clear()
         known = len(self.number)
         numbers = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hrlake.llm.byte_bpe import PieceCache, encode_texts
 from hrlake.llm.common import text_slices, texts_of
@@ -35,6 +36,8 @@ from hrlake.llm.words import FACTOR
 END_ID = 2
 #: Ids in a shard; a longer document makes a longer one.
 SHARD_IDS = 1 << 19
+#: Pieces that a Python worker keeps the ids of, at about 150 bytes each.
+CACHED_PIECES = 1_200_000
 #: New symbols in a replacement round, and how often a pair must occur to be worth a rule.
 ROUND_RULES, MIN_COUNT = 4000, 12
 
@@ -64,6 +67,7 @@ def compress(ids: np.ndarray) -> Grammar:
     no pair is frequent enough.
     """
     symbols, rules, first_rule = ids.astype(np.int64), np.empty((0, 2), np.int64), int(ids.max(initial=0)) + 1
+    sizes = np.ones(first_rule, np.int64)  # ids that each symbol stands for
     while True:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         # A pair is no more frequent than all pairs of its hash slot together, which are quickly counted.
@@ -97,11 +101,9 @@ def compress(ids: np.ndarray) -> Grammar:
         at, place = at[apart], place[apart]
         symbols[at] = first_rule + len(rules) + place
         symbols = np.delete(symbols, at + 1)
-        rules = np.concatenate([rules, np.stack([keys >> 32, keys & 0xFFFFFFFF], 1)])
-    lengths = np.ones(len(rules), np.int64)
-    for i, pair in enumerate(rules.tolist()):
-        lengths[i] = sum(lengths[x - first_rule] if x >= first_rule else 1 for x in pair)
-    return Grammar(symbols, rules, lengths, first_rule)
+        new = np.stack([keys >> 32, keys & 0xFFFFFFFF], 1)
+        rules, sizes = np.concatenate([rules, new]), np.concatenate([sizes, sizes[new].sum(1)])
+    return Grammar(symbols, rules, sizes[first_rule:], first_rule)
 
 
 def _stored_type(first_rule: int, rules: int) -> str:
@@ -148,12 +150,13 @@ def piece_cache(tokenizer_file: str) -> PieceCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # it gets pieces already
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         return np.array(found.ids, np.int32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
 
-    return PieceCache(encode)
+    return PieceCache(encode, CACHED_PIECES)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer_file: str | None = None) -> None:
