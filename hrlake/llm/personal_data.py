@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from hrlake.llm.common import map_blocks, texts_of
+from hrlake.llm.common import map_blocks, text_slices, texts_of
 from hrlake.llm.pii_examples import labelled_lines
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -395,7 +395,10 @@ def mask_personal_data(docs: DataFrame, model: ChainModel | None = None) -> Data
     def mask(texts):
         import pandas as pd
 
-        found = all_spans(shared.value, texts.fillna("").tolist())
-        return pd.Series([None if t is None else mask_text(t, base + added) for t, (base, added) in zip(texts, found)], dtype=object)
+        masked: list[str | None] = []
+        for part in text_slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])):  # a batch of rows may hold much text
+            found = all_spans(shared.value, texts_of(part))
+            masked += [None if t is None else mask_text(t, base + added) for t, (base, added) in zip(part.column("text").to_pylist(), found)]
+        return pd.Series(masked, dtype=object)
 
     return docs.withColumn("text", mask("text"))
