@@ -39,8 +39,10 @@ def audit_stamp(df: DataFrame, column: str, run_ts: dt.datetime | None = None,
     return out.withColumn(column, stamp(run_ts))
 
 
-def reporting_date(as_of: dt.date | None) -> Column:
-    """The reporting date literal, or the query's current date."""
+def reporting_date(as_of: dt.date | Column | None) -> Column:
+    """The reporting date as a literal or each row's own, or the query's current date."""
+    if isinstance(as_of, Column):
+        return as_of
     return F.current_date() if as_of is None else F.lit(as_of)
 
 

@@ -50,7 +50,8 @@ def _ok(name: str, kind: str) -> Column:
     if kind == "string":
         ok = t == "STRING"
     elif kind == "number":
-        ok = t.rlike(NUMERIC_TYPES)
+        # A number beyond the range of doubles would become infinite.
+        ok = t.rlike(NUMERIC_TYPES) & (F.abs(F.try_variant_get(F.col(f"_f_{name}"), "$", "double")) < float("inf"))
     elif kind == "date":
         ok = (t == "STRING") & text.rlike(DATE_PATTERN) & F.col(f"_d_{name}").isNotNull()
     else:
@@ -58,12 +59,34 @@ def _ok(name: str, kind: str) -> Column:
     return t.isNull() | (t == "VOID") | F.coalesce(ok, F.lit(False))
 
 
-def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def _repair_values(parsed: DataFrame) -> DataFrame:
+    """Read a salary such as "R 512000" and a hire date such as "14/03/2021" as meant, and flag both.
+
+    A value is replaced only if the other format gives a finite number or a real date.
+    """
+    number = F.when(F.col("_s_salary").rlike(r"^R [0-9]+(\.[0-9]+)?\z"), F.substring("_s_salary", 3, 1_000_000_000).try_cast("double"))
+    written = F.col("_s_hire_date")
+    day = F.concat_ws("-", written.substr(7, 4), written.substr(4, 2), written.substr(1, 2))
+    day = F.when(written.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z") & F.try_to_date(day, "yyyy-MM-dd").isNotNull(), day)
+    flagged = parsed.select(
+        "*", F.when((F.col("_t_salary") == "STRING") & (number < float("inf")), number).alias("_n_salary"),
+        F.when(F.col("_t_hire_date") == "STRING", day).alias("_n_hire_date"))
+    salary = F.col("_n_salary").isNotNull()
+    return flagged.withColumns({
+        "salary_repaired": salary, "hire_date_repaired": F.col("_n_hire_date").isNotNull(),
+        "_f_salary": F.when(salary, F.try_parse_json(F.col("_n_salary").cast("string"))).otherwise(F.col("_f_salary")),
+        "_t_salary": F.when(salary, "DOUBLE").otherwise(F.col("_t_salary")),
+        "_s_hire_date": F.coalesce("_n_hire_date", "_s_hire_date")}).drop("_n_salary", "_n_hire_date")
+
+
+def classify_lines(lines: DataFrame, keep: tuple[str, ...] = (), repair: bool = False) -> DataFrame:
     """Classify each distinct line as skipped, valid or rejected, and parse valid ones.
 
     Adds ``klass``, ``reason`` and ``bad_field`` plus the eleven typed bronze
     fields (NULL unless the line is valid). The work is staged in successive
     projections so each field is extracted from the parsed line only once.
+    With ``repair``, salaries and hire dates in another known format count as
+    what they mean, and ``salary_repaired`` and ``hire_date_repaired`` say so.
     """
     base = ["file_path", "line_number", "landed_at", "line", *keep]
     text = F.regexp_replace(F.col("line"), "^\ufeff", "")
@@ -85,6 +108,8 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         f = F.col(f"_f_{name}")
         typed += [F.schema_of_variant(f).alias(f"_t_{name}"), F.try_variant_get(f, "$", "string").alias(f"_s_{name}")]
     s4 = s3.select(*base, "_text", "_v", *[F.col(f"_f_{n}") for n, _ in FEED_FIELDS], *typed)
+    if repair:
+        s4, base = _repair_values(s4), [*base, "salary_repaired", "hire_date_repaired"]
     parsed = []
     for name, kind in FEED_FIELDS:
         if kind == "date":

@@ -41,12 +41,13 @@ def _ts(run_ts: dt.datetime | None):
     return stamp(run_ts).alias("report_generated_at")
 
 
-def finish_summary(p: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """One row of workforce KPIs from partials that include department and location."""
-    row = p.agg(*M.merge_measures(),
+def finish_summary(p: DataFrame, run_ts: dt.datetime | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row of workforce KPIs from partials that include department and location, or one for each value of ``by``."""
+    row = p.groupBy(*by).agg(*M.merge_measures(),
                 M.distinct_count("department").alias("total_departments"),
                 M.distinct_count("location").alias("total_locations"))
     return row.select(
+        *by,
         F.col("n").alias("total_employees"),
         F.col("n_active").alias("active_employees"),
         (F.col("n") - F.col("n_active")).alias("inactive_employees"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hrlake.operators import deliveries, months, pay, people, survival
+from hrlake.operators import deliveries, months, pay, people, survival, trend
 from hrlake.plans import incremental
 from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS, job_lake
 from hrlake.sinks.lake import Lake, TableWrite
@@ -37,6 +37,11 @@ def adjusted_pay_by_department(spark: SparkSession, source_dir: str, *, lake: La
     return pay.adjusted_pay(incremental.current_silver(spark, source_dir, lake=lake, as_of=as_of, run_ts=run_ts))
 
 
+def summary_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The executive summary of every day of the feed, as it stood that evening."""
+    return trend.summary_trend(read_staff_records(spark, source_dir))
+
+
 def unusual_deliveries(spark: SparkSession, source_dir: str, *, as_of=REPORTING_DATE) -> DataFrame:
     """Landing files in which a quality rule fails far more often than files ordinarily differ."""
     return deliveries.unusual_deliveries(read_staff_records(spark, source_dir), as_of)

@@ -20,10 +20,12 @@ from hrlake.plans.defaults import REPORTING_DATE, REPORTING_RUN_TS, job_lake
 
 FEED_BRONZE = "feed_bronze"
 FEED_QUARANTINE = "feed_quarantine"
+FEED_REPAIRS = "feed_repairs"
 UNIFIED = "unified_workforce"
 ALL_BRONZE = "all_bronze"
 KEY = ["file_path", "line_number"]
 BRONZE_COMMENT = "Bronze rows parsed from landed feed files"
+QUARANTINE_COMMENT = "Landed feed lines that cannot become bronze rows"
 
 
 def _stage_classified(lake: Lake, lines: DataFrame, bronze: str, mode: str, commit_id: str, comment: str = BRONZE_COMMENT) -> list[StagedTable]:
@@ -34,7 +36,7 @@ def _stage_classified(lake: Lake, lines: DataFrame, bronze: str, mode: str, comm
     tables = {
         FD.VALID: (bronze, TableWrite(FD.valid_rows(classified), "bronze", {"quality": "bronze"}, comment, mode=mode)),
         FD.REJECTED: (FEED_QUARANTINE, TableWrite(FD.quarantine_rows(classified), "bronze", {"quality": "quarantine"},
-                                                  "Landed feed lines that cannot become bronze rows", mode=mode))}
+                                                  QUARANTINE_COMMENT, mode=mode))}
     return lake.stage_split(rows, "klass", tables, commit_id)
 
 
@@ -80,6 +82,37 @@ def feed_quarantine(spark: SparkSession, source_dir: str, *, lake: Lake | None =
     return read_feed_quarantine(lake)
 
 
+def repair_lines(lake: Lake) -> None:
+    """Move quarantined lines that only write a salary or hire date in another known format to bronze.
+
+    Bronze, quarantine and the record of repairs change together. Without a
+    line to repair nothing is published.
+    """
+    seen = lake.versions()
+    quarantined = read_feed_quarantine(lake)
+    rejected = quarantined.where(F.col("reason") == FD.BAD_FIELD).select("file_path", "line_number", "landed_at", "line")
+    valid = FD.classify_lines(rejected, repair=True).where(F.col("klass") == FD.VALID)
+    repairs = lake.stage(FEED_REPAIRS, TableWrite(valid.select(*FD.BRONZE_FEED_COLUMNS, "salary_repaired", "hire_date_repaired"), "bronze",
+                                                  {"quality": "bronze"}, "Feed lines repaired in quarantine, with what was repaired", mode="append"),
+                         lake.new_commit_id())
+    if lake.exists(FEED_REPAIRS) and not any(rows for _, rows in repairs.parts.values()):
+        return
+    rows = lake.read_staged(repairs)
+    left = quarantined.join(rows.select(*KEY), KEY, "left_anti").select(*quarantined.columns)
+    commit_id = lake.new_commit_id()
+    bronze = lake.stage(FEED_BRONZE, TableWrite(rows.select(*FD.BRONZE_FEED_COLUMNS), "bronze", {"quality": "bronze"}, BRONZE_COMMENT, mode="append"), commit_id)
+    quarantine = lake.stage(FEED_QUARANTINE, TableWrite(left, "bronze", {"quality": "quarantine"}, QUARANTINE_COMMENT), commit_id)
+    lake.publish([bronze, quarantine, repairs], {name: seen.get(name) for name in (FEED_BRONZE, FEED_QUARANTINE, FEED_REPAIRS)})
+
+
+def repair_quarantine(spark: SparkSession, source_dir: str, *, lake: Lake | None = None) -> DataFrame:
+    """Ingest landed lines, recover rejected ones whose salary or hire date can be read after all, and return these."""
+    lake = job_lake(spark, source_dir, lake, "feed-repair")
+    merge_until_published(lambda: ingest_lines(lake, read_feed_lines(spark, source_dir)))
+    merge_until_published(lambda: repair_lines(lake))
+    return lake.read(FEED_REPAIRS)
+
+
 def feed_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed file: lines, repeated landings, and skipped, valid and rejected lines."""
     return FD.feed_file_audit(read_feed_lines(spark, source_dir))

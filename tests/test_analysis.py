@@ -11,7 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hrlake.operators import deliveries, months, pay, people, survival
+from hrlake.operators import deliveries, months, pay, people, survival, trend
+from hrlake.operators.clean import clean_employees
+from hrlake.operators.history import latest_records
+from hrlake.operators.reports import summary_report
 from hrlake.plans import analysis, feed_jobs
 from hrlake.sinks.lake import Lake
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, read_staff_records
@@ -159,3 +162,25 @@ def test_two_loads_at_once_lose_and_repeat_nothing(spark, data_dir, lake):
         found = feed_jobs.parallel_ingest(spark, source, lake=lake)
         counts = {r[0]: r[1] for r in found.groupBy("source").count().collect()}
         assert counts == {"staff_records": read_staff_records(spark, source).count(), "staff_feed_lines": feed_jobs.ingest_feed_lines(spark, source).count()}
+
+
+def test_each_days_summary_equals_a_report_of_that_evening(spark, data_dir):
+    records = read_staff_records(spark, str(data_dir / "sf0.001"))
+    found = {r.report_date: r for r in trend.summary_trend(records.union(records.limit(100))).collect()}
+    days = sorted(found)
+    assert days == [days[0] + dt.timedelta(i) for i in range(len(days))]
+    for day in (days[0], days[40], days[-1]):
+        evening = dt.datetime.combine(day + dt.timedelta(1), dt.time(), dt.timezone.utc)
+        known = records.where((F.col("ingestion_timestamp") < F.lit(evening)) & (F.col("employee_id") != ""))
+        expected = summary_report(clean_employees(latest_records(known), day)).drop("report_generated_at").first()
+        assert tuple(found[day])[1:] == tuple(expected)
+
+
+def test_days_without_people_are_kept(spark):
+    row = lambda i, employee, day, last: (i, employee, "Ann", last, "a@b.co", "IT", "T", 300000.0, dt.date(2020, 1, 1), "D", "Active", TS + dt.timedelta(day), "f")
+    rows = [row(1, "E1", 0, None), row(2, "E1", 2, "Lee"), row(3, "E1", 4, None), row(4, "", 9, "Lee"), row(5, None, 9, "Lee")]
+    found = trend.summary_trend(spark.createDataFrame(rows, STAFF_RECORDS_SCHEMA)).collect()
+    assert [r.total_employees for r in found] == [0, 0, 1, 1, 0]
+    assert [r.retention_rate_pct for r in found] == [None, None, 100, 100, None]
+    assert [r.avg_salary_zar for r in found] == [0, 0, 300000, 300000, 0]
+    assert trend.summary_trend(spark.createDataFrame([], STAFF_RECORDS_SCHEMA)).count() == 0

@@ -84,3 +84,26 @@ def test_file_audit_and_lateness(spark):
     late = FD.feed_lateness(FD.classify_lines(FD.distinct_lines(df))).collect()[0]
     lag = int((LANDED - dt.datetime(2026, 1, 30, 10, tzinfo=dt.timezone.utc)).total_seconds())
     assert (late["max_lag_seconds"], late["late_records"]) == (lag, late["records"])
+
+
+def test_quarantined_lines_are_repaired_once(spark, lake):
+    salary = lambda text: GOOD.replace("512000.5", text)
+    hired = lambda text: GOOD.replace("2021-03-14", text)
+    # Made-up lines: what is repaired, as (salary, hire date), or None for lines that stay in quarantine.
+    cases = [(salary('"R 512000"'), (512000.0, dt.date(2021, 3, 14), True, False)), (salary('"R 0512.25"'), (512.25, dt.date(2021, 3, 14), True, False)),
+             (hired("14/03/2021"), (512000.5, dt.date(2021, 3, 14), False, True)), (hired("03/12/2021").replace("512000.5", '"R 7"'), (7.0, dt.date(2021, 12, 3), True, True)),
+             (salary('"\\u0052 8"'), (8.0, dt.date(2021, 3, 14), True, False)),
+             *[(salary(text), None) for text in ('"r 512000"', '"R 5 "', '"R  5"', '"R 5."', '"R .5"', '"R -5"', '"R 5\\n"', '"512000"', "1e400", '"R 1' + "0" * 400 + '"', "[1]")],
+             *[(hired(text), None) for text in ("30/02/2021", "3/12/2021", "03/13/2021", "2021/03/14", "03/12/2021 ")],
+             (salary('"R 5"').replace('"E1"', "1"), None), (salary('"R 5"')[:-1], None), (GOOD, None)]
+    landed = spark.createDataFrame([line(n, text) for n, (text, _) in enumerate(cases)], FEED_LINES_SCHEMA)
+    FJ.ingest_lines(lake, landed)
+    before = {r["line_number"] for r in FJ.read_feed_quarantine(lake).collect()}
+    assert before == set(range(len(cases) - 1))
+    for _ in range(2):
+        FJ.repair_lines(lake)
+        FJ.ingest_lines(lake, landed)
+        repaired = {r["line_number"]: (r["salary"], r["hire_date"], r["salary_repaired"], r["hire_date_repaired"]) for r in lake.read(FJ.FEED_REPAIRS).collect()}
+        assert repaired == {n: want for n, (_, want) in enumerate(cases) if want}
+        assert sorted(r["line_number"] for r in FJ.read_feed_bronze(lake).collect()) == sorted([*repaired, len(cases) - 1])
+        assert sorted(r["line_number"] for r in FJ.read_feed_quarantine(lake).collect()) == sorted(before - set(repaired))
