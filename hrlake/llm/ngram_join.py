@@ -6,7 +6,8 @@
    segments stay the same in both, so each set posts one key per segment. The
    postings are sorted in ranges of (key, document), which splits even a key
    that a third of all documents share, and neighbours with one key are linked.
-   The connected groups hold every pair that can be similar.
+   The connected groups hold every pair that can be similar. Large ones are
+   split up by the rarest n-grams of each set, a prefix filter that loses no pair.
 3. Within a group, an inverted index answers each document's query: which
    documents occur in at least T of my lists? DivideSkip merges the short lists
    and probes the longest T - 1 by binary search for what the merge found. What
@@ -36,13 +37,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hrlake.llm.common import map_blocks, stored
+from hrlake.llm.common import map_blocks, stored, text_slices
 from hrlake.llm.components import connected_components
 from hrlake.llm.words import FACTOR, mix, word_hashes
 from hrlake.operators.lineage import checkpoint
 
 #: N-grams that one index may hold.
 BLOCK_NGRAMS = 1_500_000
+#: Candidate groups with more n-grams are split up before they are searched.
+SPLIT_NGRAMS = 50_000
 #: The chance that a similar pair has no segment in common stays below this.
 MISS_CHANCE = 1e-8
 #: Each class of set sizes ends this many times above its start.
@@ -201,6 +204,43 @@ class OccurrenceIndex:
         return found[100 * overlap >= self.percent * (len(grams) + self.sizes[found] - overlap)]
 
 
+def _split_large(grouped: DataFrame, percent: int) -> DataFrame:
+    """The candidate groups with those above SPLIT_NGRAMS split up, without documents that are similar to none.
+
+    Of each set, so many n-grams are taken, the rarest of its group first, that
+    the rest is too small to make another set similar. So two similar sets have
+    one of these in common, and passages that many texts quote don't connect them.
+    """
+    weight = F.sum(F.length("grams")) / 8
+    before = None
+    while True:
+        large = grouped.groupBy("group").agg(weight.alias("weight")).where(F.col("weight") > SPLIT_NGRAMS)
+        total = large.agg(F.sum("weight")).first()[0] or 0
+        if not total or before and total > 0.7 * before:
+            return grouped
+        before = total
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_slices(batch, "grams"):
+                    sets = _read_sets(part.column("grams"))
+                    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+                    owner = [pa.array(np.repeat(part.column(c).to_numpy(), sizes)) for c in ("group", "doc_id")]
+                    yield pa.RecordBatch.from_arrays([*owner, pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets).view(np.int64))],
+                                                     ["group", "doc_id", "n", "gram"])
+
+        rows = grouped.join(large, "group").select("group", "doc_id", "grams").mapInArrow(unpack, "group long, doc_id long, n long, gram long")
+        shared = rows.groupBy("group", "gram").agg(F.count("*").alias("sets")).where("sets > 1")
+        ranked = (rows.join(shared, ["group", "gram"]).groupBy("group", "doc_id", "n")
+                  .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("shared")))
+        # N-grams of no other set are the rarest.
+        taken = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
+        keys = ranked.select("group", "doc_id", F.explode(F.slice("shared", 1, F.greatest(taken, F.lit(0)).cast("int"))["gram"]).alias("gram"))
+        parts = connected_components(_candidate_links(keys.select(F.xxhash64("group", "gram").alias("key"), "doc_id")))
+        split = grouped.join(parts, grouped.doc_id == parts.node).select("doc_id", "grams", F.col("root").alias("group"))
+        grouped = stored(grouped.join(large, "group", "left_anti").select("doc_id", "grams", "group").union(split))
+
+
 def _read_sets(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
 
@@ -284,7 +324,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     members = texts.join(groups, texts.doc_id == groups.node).select("doc_id", "text")
     grouped = map_blocks(members, as_sets, SETS).join(groups, F.col("doc_id") == F.col("node")).select("doc_id", "grams", F.col("root").alias("group"))
-    classes = connected_components(_similar_links(grouped, percent))
+    classes = connected_components(_similar_links(_split_large(stored(grouped), percent), percent))
     copies = firsts.join(classes, firsts["first"] == classes.node, "left").select(
         F.col("h1").alias("_h1"), F.col("h2").alias("_h2"), F.col("n").alias("_n"), F.coalesce("root", "first").alias("class"))
     same = (F.col("h1") == F.col("_h1")) & (F.col("h2") == F.col("_h2")) & (F.col("n") == F.col("_n"))
