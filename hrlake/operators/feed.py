@@ -44,6 +44,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_path", "line_number"])
 
 
+def _computed_once(df: DataFrame, keep: list[str], new: list[Column]) -> DataFrame:
+    """The columns ``keep``, and ``new`` ones that are computed once for each row.
+
+    Filters and later columns see them as a generated row. Of a plain column, the
+    optimizer puts copies of its whole expression wherever it is used.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*new))))
+
+
 def _ok(name: str, kind: str) -> Column:
     """True when field ``name`` is absent, JSON null, or of its declared JSON type."""
     t, text = F.col(f"_t_{name}"), F.col(f"_s_{name}")
@@ -100,9 +109,8 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = (), repair: bool =
                      & F.try_variant_get(F.col("_w"), "$[1]", "variant").isNull())
     s2 = s1.select(*base, "_text",
                    F.when(single_object, F.try_variant_get(F.col("_w"), "$[0]", "variant")).alias("_v"))
-    s3 = s2.select(*base, "_text", "_v",
-                   *[F.try_variant_get(F.col("_v"), f"$.{name}", "variant").alias(f"_f_{name}")
-                     for name, _ in FEED_FIELDS])
+    s3 = _computed_once(s2, [*base, "_text", "_v"], [F.try_variant_get(F.col("_v"), f"$.{name}", "variant").alias(f"_f_{name}")
+                                                     for name, _ in FEED_FIELDS])
     typed = []
     for name, kind in FEED_FIELDS:
         f = F.col(f"_f_{name}")
@@ -140,8 +148,8 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = (), repair: bool =
     reason = (F.when(F.col("klass") != REJECTED, F.lit(None).cast("string"))
               .when(F.col("_v").isNull(), F.lit(NOT_JSON_OBJECT))
               .otherwise(F.lit(BAD_FIELD)))
-    return s7.select(*base, "klass", reason.alias("reason"),
-                     F.when(F.col("klass") == REJECTED, F.col("_bad")).alias("bad_field"), *values)
+    bad_field = F.when(F.col("klass") == REJECTED, F.col("_bad")).alias("bad_field")
+    return _computed_once(s7, base, [F.col("klass"), reason.alias("reason"), bad_field, *values])
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:

@@ -107,3 +107,10 @@ def test_quarantined_lines_are_repaired_once(spark, lake):
         assert repaired == {n: want for n, (_, want) in enumerate(cases) if want}
         assert sorted(r["line_number"] for r in FJ.read_feed_bronze(lake).collect()) == sorted([*repaired, len(cases) - 1])
         assert sorted(r["line_number"] for r in FJ.read_feed_quarantine(lake).collect()) == sorted(before - set(repaired))
+
+
+def test_lines_are_parsed_once_however_the_results_are_filtered(spark):
+    df = spark.createDataFrame([line(n, t) for n, (t, _, _) in CASES.items()], FEED_LINES_SCHEMA)
+    plan = FD.valid_rows(FD.classify_lines(df))._jdf.queryExecution().optimizedPlan().toString()
+    # Each field's type is read in one place, and that of the whole line in one more.
+    assert plan.count("schema_of_variant") <= 2 * (len(FD.FEED_FIELDS) + 1)
