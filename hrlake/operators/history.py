@@ -94,7 +94,7 @@ def merge_latest(current: DataFrame, incoming_latest: DataFrame, added: DataFram
 
 
 def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  hot_rows: int = DEFAULT_HOT_ROWS, anchors: DataFrame | None = None) -> DataFrame:
+                  hot_rows: int = DEFAULT_HOT_ROWS, anchors: DataFrame | None = None, stored: bool = False) -> DataFrame:
     """Versions of every employee from its distinct records (type 2 history).
 
     A record opens a version when it is the employee's first or any tracked
@@ -106,13 +106,16 @@ def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     (the last version kept before these records) and ``_anchor`` (a struct of
     its tracked values). The first record is compared with the anchor and
     version numbers continue after the base.
+
+    ``stored`` says that ``records`` are distinct and read from a stored table,
+    so that they are neither compared nor stored again.
     """
     order = ["ingestion_timestamp", "record_id"]
-    recs = checkpoint(distinct_records(records).select("employee_id", "record_id", *TRACKED_COLUMNS,
-                                                        "ingestion_timestamp"))
-    hot = checkpoint(hot_keys(recs, "employee_id", hot_rows))
+    recs = (records if stored else distinct_records(records)).select("employee_id", "record_id", *TRACKED_COLUMNS, "ingestion_timestamp")
+    recs = recs if stored else checkpoint(recs)
+    hot = checkpoint(hot_keys(recs, "employee_id", "ingestion_timestamp", hot_rows, bucket_seconds))
     any_hot = not hot.isEmpty()
-    recs = mark_hot_keys(recs, "employee_id", "ingestion_timestamp", hot_rows, bucket_seconds, hot=hot)
+    recs = mark_hot_keys(recs, "employee_id", "ingestion_timestamp", hot)
     with_prev = with_previous(recs, "employee_id", order, TRACKED_COLUMNS, "_prev", any_hot=any_hot)
     base = F.lit(0)
     if anchors is not None:
@@ -125,8 +128,9 @@ def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     changed = F.lit(False)
     for c in TRACKED_COLUMNS:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-    versions = checkpoint(with_prev.filter(~F.col("_prev_exists") | changed)
-                          .withColumn("_base", base).drop("_prev", "_prev_exists"))
+    versions = with_prev.filter(~F.col("_prev_exists") | changed).withColumn("_base", base).drop("_prev", "_prev_exists")
+    # Numbering goes on in the same tasks, unless the records have to be merged with others.
+    versions = versions if stored else checkpoint(versions)
     numbered = number_and_next(versions.drop("_base_version") if anchors is not None else versions,
                                "employee_id", order, "ingestion_timestamp", "version", "_next_ts", any_hot=any_hot)
     return numbered.select(

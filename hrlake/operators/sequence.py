@@ -13,53 +13,61 @@ broadcast only after its size is checked. Results equal the plain window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hrlake.operators.keys import small_side
+from hrlake.operators.lineage import checkpoint
 
 DEFAULT_BUCKET_SECONDS = 60
 # Keys with more rows than this are split into time buckets.
 DEFAULT_HOT_ROWS = 1_000_000
 
 
-def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
+def time_bucket(ts: Column | str, seconds: Column | int = DEFAULT_BUCKET_SECONDS) -> Column:
     """Bucket number of a timestamp: whole ``seconds``-long slots since the epoch."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("long")
+    return F.floor(F.unix_micros(c) / (F.lit(seconds) * 1_000_000)).cast("long")
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows: at most rows / hot_rows of them.
+def hot_keys(df: DataFrame, key: str, ts: str, hot_rows: int = DEFAULT_HOT_ROWS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows, at most rows / hot_rows of them, and the length of their time buckets.
 
-    The per-key counts are a map-side combined aggregate.
+    A bucket is as long as it takes to hold about a quarter of ``hot_rows`` (judged by
+    the middle nine tenths of the rows), so the number of buckets follows the number of rows.
     """
-    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-            .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")))
+    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+           .select(F.col(key).alias("_hot_key"), "_n"))
+    times = (df.select(key, F.unix_micros(ts).alias("_us")).join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")))
+             .groupBy("_hot_key", "_n").agg(F.percentile_approx("_us", [0.05, 0.95], 1000).alias("_q")))
+    seconds = (F.col("_q")[1] - F.col("_q")[0]) / 900_000 * hot_rows / 4 / F.col("_n")
+    return times.select("_hot_key", F.lit(True).alias("_hot"), F.greatest(F.ceil(seconds), F.lit(bucket_seconds)).cast("long").alias("_seconds"))
 
 
-def mark_hot_keys(df: DataFrame, key: str, ts: str, hot_rows: int = DEFAULT_HOT_ROWS,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS, hot: DataFrame | None = None) -> DataFrame:
-    """Add ``_hot`` (key has more than ``hot_rows`` rows) and ``_bucket`` (time bucket if hot, else 0).
+def mark_hot_keys(df: DataFrame, key: str, ts: str, hot: DataFrame) -> DataFrame:
+    """Add ``_hot`` (key is among ``hot``, from ``hot_keys``) and ``_bucket`` (time bucket if hot, else 0).
 
     The hot keys number at most rows / hot_rows, so joining them back is a
-    broadcast of a few rows. ``hot`` may pass keys already found by ``hot_keys``.
+    broadcast of a few rows.
     """
-    hot = hot_keys(df, key, hot_rows) if hot is None else hot
     marked = df.join(F.broadcast(hot), df[key].eqNullSafe(hot["_hot_key"]), "left").drop("_hot_key")
-    marked = marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-    return marked.withColumn("_bucket", F.when(F.col("_hot"), time_bucket(ts, bucket_seconds))
-                             .otherwise(F.lit(0).cast("long")))
+    return marked.withColumns({"_hot": F.coalesce(F.col("_hot"), F.lit(False)),
+                               "_bucket": F.coalesce(time_bucket(ts, F.col("_seconds")), F.lit(0).cast("long"))}).drop("_seconds")
 
 
 def _join_summary(df: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Left-join a per-(key, bucket) summary of hot buckets; broadcast when checked small."""
     summary = summary.withColumnRenamed(key, "_s_key").withColumnRenamed("_bucket", "_s_bucket")
-    summary = small_side(summary)
+    summary = small_side(checkpoint(summary))
     cond = df[key].eqNullSafe(summary["_s_key"]) & (df["_bucket"] == summary["_s_bucket"])
     return df.join(summary, cond, "left").drop("_s_key", "_s_bucket")
 
 
+def _timeline(key: str) -> WindowSpec:
+    """One task's part of a key's rows. ``_hot`` follows from the key; naming it lets a filter on it skip other keys' windows."""
+    return Window.partitionBy(key, "_bucket", "_hot")
+
+
 def with_previous(df: DataFrame, key: str, order: list[str], values: list[str], out: str,
                   any_hot: bool = True) -> DataFrame:
     """Add ``out``: struct of ``values`` of the previous row of the same key (NULL for the first).
@@ -67,22 +75,20 @@ def with_previous(df: DataFrame, key: str, order: list[str], values: list[str],
     ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``; with
     ``any_hot=False`` (no hot key) the per-key window alone is complete.
     """
-    payload = F.struct(*[F.col(c) for c in order], *[F.col(v).alias(v) for v in values])
-    inside = F.lag(payload).over(Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order]))
-    staged = df.withColumn("_inside", inside)
+    w = _timeline(key).orderBy(*[F.col(c) for c in order])
+    # Column by column: a struct of them would travel beside the columns to the window's tasks.
+    inside = F.struct(*[F.lag(v).over(w).alias(v) for v in values])
+    staged = df.withColumns({"_inside": inside, "_follows": F.row_number().over(w) > 1})
     if not any_hot:
-        picked = F.col("_inside")
-        return staged.select(*[F.col(c) for c in df.columns],
-                             F.struct(*[picked[v].alias(v) for v in values]).alias(out),
-                             picked.isNotNull().alias(f"{out}_exists"))
+        return staged.select(*[F.col(c) for c in df.columns], F.col("_inside").alias(out), F.col("_follows").alias(f"{out}_exists"))
+    payload = F.struct(*[F.col(c) for c in order], F.struct(*values).alias("_v"))
     edges = (df.filter("_hot").groupBy(key, "_bucket").agg(F.max(payload).alias("_last"))
-             .withColumn("_edge", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
+             .withColumn("_edge", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket"))["_v"])
              .select(key, "_bucket", "_edge"))
     joined = _join_summary(staged, edges, key)
-    picked = F.coalesce(F.col("_inside"), F.col("_edge"))
     return joined.select(*[F.col(c) for c in df.columns],
-                         F.struct(*[picked[v].alias(v) for v in values]).alias(out),
-                         picked.isNotNull().alias(f"{out}_exists"))
+                         F.when(F.col("_follows"), F.col("_inside")).otherwise(F.col("_edge")).alias(out),
+                         (F.col("_follows") | F.col("_edge").isNotNull()).alias(f"{out}_exists"))
 
 
 def number_and_next(df: DataFrame, key: str, order: list[str], next_value: str, number_out: str,
@@ -92,7 +98,7 @@ def number_and_next(df: DataFrame, key: str, order: list[str], next_value: str,
     ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``; with
     ``any_hot=False`` (no hot key) the per-key window alone is complete.
     """
-    w = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
+    w = _timeline(key).orderBy(*[F.col(c) for c in order])
     staged = (df.withColumn("_rn", F.row_number().over(w))
               .withColumn("_inside_next", F.lead(next_value).over(w)))
     if not any_hot:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,8 +135,12 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
     incoming = H.distinct_records(batch).select(*HISTORY_RECORD_SCHEMA.fieldNames())
     if not lake.exists(HISTORY_LEDGER):
         # First merge: every record is new and every timeline starts here.
-        new = checkpoint(incoming)
-        lake.commit(_history_writes(H.build_history(new, hot_rows=hot_rows), new), based_on=seen)
+        commit_id = lake.new_commit_id()
+        delivered = batch.select(*HISTORY_RECORD_SCHEMA.fieldNames())
+        ledger = lake.stage(HISTORY_LEDGER, replace(_history_writes(delivered, delivered)[HISTORY_LEDGER], unique_by="record_id"), commit_id)
+        new = lake.read_staged(ledger)
+        history = H.build_history(new, hot_rows=hot_rows, stored=True)
+        lake.publish([lake.stage(HISTORY, _history_writes(history, new)[HISTORY], commit_id), ledger], {t: seen.get(t) for t in (HISTORY, HISTORY_LEDGER)})
         return
     touched = lake.buckets_of(incoming.select("employee_id"))
     ledger = lake.read_or_empty(HISTORY_LEDGER, HISTORY_RECORD_SCHEMA, touched)

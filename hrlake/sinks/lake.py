@@ -45,6 +45,8 @@ MAX_PARTS = 64
 # Buckets of a merged table, unless the session setting says otherwise; it counts when the table is first stored.
 BUCKETS, BUCKETS_SETTING = 16, "spark.hrlake.buckets"
 BUCKET_COLUMN = "_bucket"
+# Tasks that may write one bucket of a table whose copies are left out.
+BUCKET_SHARES = 64
 _CATALOG_LOCK = threading.Lock()
 
 
@@ -80,6 +82,8 @@ class TableWrite:
     # Key column of a table stored in buckets, and the buckets that these rows replace (None: all).
     bucket_by: str | None = None
     replaces: list[int] | None = None
+    # Rows of a table in buckets that are equal in this column are copies, of which one is stored.
+    unique_by: str | None = None
     # Stream and micro-batch that produced appended rows: the part's name, so a replay replaces it.
     batch_id: str | None = None
     # Counters stored with the commit; a callable is evaluated after the write,
@@ -202,6 +206,12 @@ class Lake:
         df = w.df
         if w.bucket_by:
             df = df.withColumn(BUCKET_COLUMN, self._bucket(F.col(w.bucket_by)))
+            if w.unique_by:  # copies meet where the bucket is written, so the rows are moved once
+                spread = ["_bucket_share", BUCKET_COLUMN]
+                df = df.withColumn("_bucket_share", F.pmod(F.xxhash64(w.unique_by), F.lit(BUCKET_SHARES)))
+                df = df.repartition(*spread).dropDuplicates([*spread, w.unique_by]).drop("_bucket_share")
+            else:
+                df = df.hint("rebalance", BUCKET_COLUMN)
             parts = self._write_parts(df, BUCKET_COLUMN, list(range(self.bucket_count())), path, f"{name}_{commit_id}")
             metrics = w.metrics() if callable(w.metrics) else w.metrics
             return StagedTable(name, path, parts, w, metrics, self.bucket_count(), None if w.replaces is None else [str(k) for k in w.replaces])
@@ -220,7 +230,7 @@ class Lake:
         """Write ``df`` to one folder per value of ``column``; (folder, rows) of those that have rows."""
         obs = Observation(f"rows_{name}")
         counts = [F.count_if(F.col(column) == v).alias(f"n{i}") for i, v in enumerate(values)]
-        df.hint("rebalance", column).observe(obs, *counts).write.mode("errorifexists").partitionBy(column).parquet(path)
+        df.observe(obs, *counts).write.mode("errorifexists").partitionBy(column).parquet(path)
         rows = obs.get
         return {str(v): (f"{path}/{column}={v}", int(rows[f"n{i}"])) for i, v in enumerate(values) if rows.get(f"n{i}")}
 
@@ -231,7 +241,7 @@ class Lake:
         DataFrame says which of the columns the table has.
         """
         path = f"{self.root}/tables/{'_and_'.join(name for name, _ in tables.values())}/{commit_id}"
-        parts = self._write_parts(df, column, list(tables), path, f"split_{commit_id}")
+        parts = self._write_parts(df.hint("rebalance", column), column, list(tables), path, f"split_{commit_id}")
         return [StagedTable(name, parts[value][0] if value in parts else path, {commit_id: parts[value]} if value in parts else {}, w,
                             removes=[] if w.mode == "append" else None) for value, (name, w) in tables.items()]
 

@@ -9,6 +9,7 @@ import pytest
 
 from hrlake.operators import reports as R
 from hrlake.operators import history as H
+from hrlake.operators import sequence
 from hrlake.plans import incremental as I
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS
 
@@ -174,3 +175,9 @@ def test_pay_is_compared_with_the_median_of_the_title(spark):
     rows = [("a", "T", 100.0), ("b", "T", 300.0), ("c", "T", 200.0), ("d", "T", 500.0), ("e", "U", 70.0)]
     got = {r["employee_id"]: tuple(r)[3:] for r in R.pay_comparison(spark.createDataFrame(rows, "employee_id string, job_title string, salary float")).collect()}
     assert got["a"] == (4, 250.0, 0.4) and got["d"] == (4, 250.0, 2.0) and got["e"] == (1, 70.0, 1.0)
+
+
+def test_time_buckets_follow_the_number_of_rows(spark):
+    rows = spark.range(1_000).selectExpr("'E0' AS employee_id", "timestamp_seconds(id * 3600) AS at")
+    hot = sequence.hot_keys(rows, "employee_id", "at", hot_rows=100)
+    assert sequence.mark_hot_keys(rows, "employee_id", "at", hot).select("_bucket").distinct().count() <= 50
