@@ -45,7 +45,7 @@ from hrlake.operators.lineage import checkpoint
 #: N-grams that one index may hold.
 BLOCK_NGRAMS = 1_500_000
 #: Candidate groups with more n-grams are split up before they are searched.
-SPLIT_NGRAMS = 50_000
+SPLIT_NGRAMS = 500_000
 #: The chance that a similar pair has no segment in common stays below this.
 MISS_CHANCE = 1e-8
 #: Each class of set sizes ends this many times above its start.
@@ -219,6 +219,8 @@ def _split_large(grouped: DataFrame, percent: int) -> DataFrame:
         if not total or before and total > 0.7 * before:
             return grouped
         before = total
+        large = F.broadcast(large.select("group"))  # few, as each is large
+        inside = grouped.join(large, "group")
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -229,7 +231,7 @@ def _split_large(grouped: DataFrame, percent: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*owner, pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets).view(np.int64))],
                                                      ["group", "doc_id", "n", "gram"])
 
-        rows = grouped.join(large, "group").select("group", "doc_id", "grams").mapInArrow(unpack, "group long, doc_id long, n long, gram long")
+        rows = inside.select("group", "doc_id", "grams").mapInArrow(unpack, "group long, doc_id long, n long, gram long")
         shared = rows.groupBy("group", "gram").agg(F.count("*").alias("sets")).where("sets > 1")
         ranked = (rows.join(shared, ["group", "gram"]).groupBy("group", "doc_id", "n")
                   .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("shared")))
@@ -237,7 +239,7 @@ def _split_large(grouped: DataFrame, percent: int) -> DataFrame:
         taken = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
         keys = ranked.select("group", "doc_id", F.explode(F.slice("shared", 1, F.greatest(taken, F.lit(0)).cast("int"))["gram"]).alias("gram"))
         parts = connected_components(_candidate_links(keys.select(F.xxhash64("group", "gram").alias("key"), "doc_id")))
-        split = grouped.join(parts, grouped.doc_id == parts.node).select("doc_id", "grams", F.col("root").alias("group"))
+        split = inside.join(parts, F.col("doc_id") == F.col("node")).select("doc_id", "grams", F.col("root").alias("group"))
         grouped = stored(grouped.join(large, "group", "left_anti").select("doc_id", "grams", "group").union(split))
 
 
