@@ -16,14 +16,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.operators.audits import utc_date
 from hrlake.operators.keys import small_side
 from hrlake.operators.lineage import checkpoint
-from hrlake.operators.sequence import (DEFAULT_BUCKET_SECONDS, DEFAULT_HOT_ROWS, hot_keys, mark_hot_keys,
-                                       number_and_next, with_previous)
+from hrlake.operators.sequence import (DEFAULT_BUCKET_SECONDS, DEFAULT_HOT_ROWS, deal_timelines, number_and_next,
+                                       with_previous)
 from hrlake.sources.tables import BRONZE_FIELDS, STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS
 
 RECORD_COLUMNS = [f.name for f in STAFF_RECORDS_SCHEMA.fields]
@@ -94,7 +94,7 @@ def merge_latest(current: DataFrame, incoming_latest: DataFrame, added: DataFram
 
 
 def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  hot_rows: int = DEFAULT_HOT_ROWS, anchors: DataFrame | None = None, stored: bool = False) -> DataFrame:
+                  hot_rows: int = DEFAULT_HOT_ROWS, anchors: DataFrame | None = None) -> DataFrame:
     """Versions of every employee from its distinct records (type 2 history).
 
     A record opens a version when it is the employee's first or any tracked
@@ -106,16 +106,18 @@ def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     (the last version kept before these records) and ``_anchor`` (a struct of
     its tracked values). The first record is compared with the anchor and
     version numbers continue after the base.
+    """
+    recs = checkpoint(distinct_records(records).select("employee_id", "record_id", *TRACKED_COLUMNS, "ingestion_timestamp"))
+    return versions_of(*deal_timelines(recs, "employee_id", "ingestion_timestamp", hot_rows, bucket_seconds), anchors)
+
+
+def versions_of(recs: DataFrame, any_hot: bool, anchors: DataFrame | None = None) -> DataFrame:
+    """The versions (see ``build_history``) of records dealt out by ``deal_timelines``.
 
-    ``stored`` says that ``records`` are distinct and read from a stored table,
-    so that they are neither compared nor stored again.
+    Copies of a record may be among them: they follow each other and differ in
+    nothing, so they open no version.
     """
     order = ["ingestion_timestamp", "record_id"]
-    recs = (records if stored else distinct_records(records)).select("employee_id", "record_id", *TRACKED_COLUMNS, "ingestion_timestamp")
-    recs = recs if stored else checkpoint(recs)
-    hot = checkpoint(hot_keys(recs, "employee_id", "ingestion_timestamp", hot_rows, bucket_seconds))
-    any_hot = not hot.isEmpty()
-    recs = mark_hot_keys(recs, "employee_id", "ingestion_timestamp", hot)
     with_prev = with_previous(recs, "employee_id", order, TRACKED_COLUMNS, "_prev", any_hot=any_hot)
     base = F.lit(0)
     if anchors is not None:
@@ -130,7 +132,7 @@ def build_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
     versions = with_prev.filter(~F.col("_prev_exists") | changed).withColumn("_base", base).drop("_prev", "_prev_exists")
     # Numbering goes on in the same tasks, unless the records have to be merged with others.
-    versions = versions if stored else checkpoint(versions)
+    versions = versions if anchors is None else checkpoint(versions)
     numbered = number_and_next(versions.drop("_base_version") if anchors is not None else versions,
                                "employee_id", order, "ingestion_timestamp", "version", "_next_ts", any_hot=any_hot)
     return numbered.select(

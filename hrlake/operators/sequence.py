@@ -22,6 +22,8 @@ from hrlake.operators.lineage import checkpoint
 DEFAULT_BUCKET_SECONDS = 60
 # Keys with more rows than this are split into time buckets.
 DEFAULT_HOT_ROWS = 1_000_000
+# Tasks that the rows of one storage bucket are dealt to.
+BUCKET_SHARES = 64
 
 
 def time_bucket(ts: Column | str, seconds: Column | int = DEFAULT_BUCKET_SECONDS) -> Column:
@@ -55,6 +57,23 @@ def mark_hot_keys(df: DataFrame, key: str, ts: str, hot: DataFrame) -> DataFrame
                                "_bucket": F.coalesce(time_bucket(ts, F.col("_seconds")), F.lit(0).cast("long"))}).drop("_seconds")
 
 
+def deal_timelines(df: DataFrame, key: str, ts: str, hot_rows: int = DEFAULT_HOT_ROWS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                   stored_in: Column | None = None) -> tuple[DataFrame, bool]:
+    """Mark hot keys and move the rows once, so that later windows and groups of a key find them together.
+
+    ``stored_in`` is the bucket in which a key's rows are stored; rows of one
+    bucket go to ``BUCKET_SHARES`` tasks at most, which can write them where they
+    are. Also returns whether there is a hot key.
+    """
+    hot = checkpoint(hot_keys(df, key, ts, hot_rows, bucket_seconds))
+    any_hot = not hot.isEmpty()
+    marked = mark_hot_keys(df, key, ts, hot) if any_hot else df.withColumns({"_hot": F.lit(False), "_bucket": F.lit(0).cast("long")})
+    place = F.xxhash64(key, "_bucket")
+    if stored_in is not None:
+        place = stored_in * BUCKET_SHARES + F.pmod(place, F.lit(BUCKET_SHARES))
+    return marked.withColumn("_place", place).repartition("_place"), any_hot
+
+
 def _join_summary(df: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Left-join a per-(key, bucket) summary of hot buckets; broadcast when checked small."""
     summary = summary.withColumnRenamed(key, "_s_key").withColumnRenamed("_bucket", "_s_bucket")
@@ -64,15 +83,19 @@ def _join_summary(df: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 
 
 def _timeline(key: str) -> WindowSpec:
-    """One task's part of a key's rows. ``_hot`` follows from the key; naming it lets a filter on it skip other keys' windows."""
-    return Window.partitionBy(key, "_bucket", "_hot")
+    """One task's part of a key's rows.
+
+    ``_hot`` follows from the key; naming it lets a filter on it skip other keys' windows.
+    ``_place`` follows as well; naming it lets the window take the rows where ``deal_timelines`` put them.
+    """
+    return Window.partitionBy(key, "_bucket", "_hot", "_place")
 
 
 def with_previous(df: DataFrame, key: str, order: list[str], values: list[str], out: str,
                   any_hot: bool = True) -> DataFrame:
     """Add ``out``: struct of ``values`` of the previous row of the same key (NULL for the first).
 
-    ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``; with
+    ``df`` must come from ``deal_timelines``; with
     ``any_hot=False`` (no hot key) the per-key window alone is complete.
     """
     w = _timeline(key).orderBy(*[F.col(c) for c in order])
@@ -95,7 +118,7 @@ def number_and_next(df: DataFrame, key: str, order: list[str], next_value: str,
                     next_out: str, any_hot: bool = True) -> DataFrame:
     """Add ``number_out`` (1, 2, ... along the key's order) and ``next_out`` (``next_value`` of the next row).
 
-    ``df`` must carry ``_hot`` and ``_bucket`` from ``mark_hot_keys``; with
+    ``df`` must carry the columns of ``deal_timelines``; with
     ``any_hot=False`` (no hot key) the per-key window alone is complete.
     """
     w = _timeline(key).orderBy(*[F.col(c) for c in order])

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from hrlake.operators import movement
 from hrlake.operators.clean import clean_employees
 from hrlake.operators.lineage import checkpoint
 from hrlake.operators.release import anonymous_groups
+from hrlake.operators.sequence import deal_timelines
 from hrlake.sinks.lake import Conflict, Lake, TableWrite
 from hrlake.sources.tables import STAFF_RECORDS_SCHEMA, TRACKED_COLUMNS, read_staff_records
 from hrlake.plans.defaults import HEADCOUNT_AT, REPORTING_DATE, REPORTING_RUN_TS, job_lake
@@ -132,16 +132,16 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
     """
     order = F.struct("ingestion_timestamp", "record_id")
     seen = lake.versions()
-    incoming = H.distinct_records(batch).select(*HISTORY_RECORD_SCHEMA.fieldNames())
     if not lake.exists(HISTORY_LEDGER):
         # First merge: every record is new and every timeline starts here.
-        commit_id = lake.new_commit_id()
-        delivered = batch.select(*HISTORY_RECORD_SCHEMA.fieldNames())
-        ledger = lake.stage(HISTORY_LEDGER, replace(_history_writes(delivered, delivered)[HISTORY_LEDGER], unique_by="record_id"), commit_id)
-        new = lake.read_staged(ledger)
-        history = H.build_history(new, hot_rows=hot_rows, stored=True)
-        lake.publish([lake.stage(HISTORY, _history_writes(history, new)[HISTORY], commit_id), ledger], {t: seen.get(t) for t in (HISTORY, HISTORY_LEDGER)})
+        dealt, any_hot = deal_timelines(batch.select(*HISTORY_RECORD_SCHEMA.fieldNames()), "employee_id", "ingestion_timestamp", hot_rows,
+                                        stored_in=lake.bucket(F.col("employee_id")))
+        # Copies are together. Both tables need all columns of the dealt rows, so these are moved once for both.
+        records = dealt.dropDuplicates(["_place", "_bucket", "_hot", "record_id"]).select(*HISTORY_RECORD_SCHEMA.fieldNames())
+        staged = lake.stage_in_place(_history_writes(H.versions_of(dealt, any_hot), records), lake.new_commit_id())
+        lake.publish(staged, {s.name: seen.get(s.name) for s in staged})
         return
+    incoming = H.distinct_records(batch).select(*HISTORY_RECORD_SCHEMA.fieldNames())
     touched = lake.buckets_of(incoming.select("employee_id"))
     ledger = lake.read_or_empty(HISTORY_LEDGER, HISTORY_RECORD_SCHEMA, touched)
     new = checkpoint(K.unseen(incoming, ledger, ["record_id"]))

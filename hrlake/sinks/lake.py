@@ -31,11 +31,13 @@ import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hrlake.operators.sequence import BUCKET_SHARES
 from hrlake.sinks.pointers import PointerFiles
 
 # Layout of the tables and pointer files; part of every default lake path.
@@ -45,8 +47,6 @@ MAX_PARTS = 64
 # Buckets of a merged table, unless the session setting says otherwise; it counts when the table is first stored.
 BUCKETS, BUCKETS_SETTING = 16, "spark.hrlake.buckets"
 BUCKET_COLUMN = "_bucket"
-# Tasks that may write one bucket of a table whose copies are left out.
-BUCKET_SHARES = 64
 _CATALOG_LOCK = threading.Lock()
 
 
@@ -183,7 +183,8 @@ class Lake:
         return self._read(paths, schema)
 
     # -- buckets -------------------------------------------------------------
-    def _bucket(self, key: Column) -> Column:
+    def bucket(self, key: Column) -> Column:
+        """The bucket in which rows with this key are stored."""
         return F.pmod(F.hash(key), F.lit(self.bucket_count()))
 
     def bucket_count(self) -> int:
@@ -193,7 +194,7 @@ class Lake:
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """The buckets that the keys (a table of one column) belong to."""
-        return sorted(r[0] for r in keys.select(self._bucket(F.col(keys.columns[0]))).distinct().collect())  # one row per bucket at most
+        return sorted(r[0] for r in keys.select(self.bucket(F.col(keys.columns[0]))).distinct().collect())  # one row per bucket at most
 
     # -- writing -------------------------------------------------------------
     @staticmethod
@@ -205,14 +206,14 @@ class Lake:
         path = f"{self.root}/tables/{name}/{commit_id}"
         df = w.df
         if w.bucket_by:
-            df = df.withColumn(BUCKET_COLUMN, self._bucket(F.col(w.bucket_by)))
+            df = df.withColumn(BUCKET_COLUMN, self.bucket(F.col(w.bucket_by)))
             if w.unique_by:  # copies meet where the bucket is written, so the rows are moved once
                 spread = ["_bucket_share", BUCKET_COLUMN]
                 df = df.withColumn("_bucket_share", F.pmod(F.xxhash64(w.unique_by), F.lit(BUCKET_SHARES)))
                 df = df.repartition(*spread).dropDuplicates([*spread, w.unique_by]).drop("_bucket_share")
             else:
                 df = df.hint("rebalance", BUCKET_COLUMN)
-            parts = self._write_parts(df, BUCKET_COLUMN, list(range(self.bucket_count())), path, f"{name}_{commit_id}")
+            parts = self._write_parts(df, BUCKET_COLUMN, list(range(self.bucket_count())), path)
             metrics = w.metrics() if callable(w.metrics) else w.metrics
             return StagedTable(name, path, parts, w, metrics, self.bucket_count(), None if w.replaces is None else [str(k) for k in w.replaces])
         if w.cluster_by:
@@ -226,13 +227,13 @@ class Lake:
         metrics = w.metrics() if callable(w.metrics) else w.metrics
         return StagedTable(name, path, {w.batch_id or commit_id: (path, rows)}, w, metrics, removes=[] if w.mode == "append" else None)
 
-    def _write_parts(self, df: DataFrame, column: str, values: list, path: str, name: str) -> dict[str, tuple[str, int]]:
+    def _write_parts(self, df: DataFrame, column: str, values: list, path: str) -> dict[str, tuple[str, int]]:
         """Write ``df`` to one folder per value of ``column``; (folder, rows) of those that have rows."""
-        obs = Observation(f"rows_{name}")
-        counts = [F.count_if(F.col(column) == v).alias(f"n{i}") for i, v in enumerate(values)]
-        df.observe(obs, *counts).write.mode("errorifexists").partitionBy(column).parquet(path)
-        rows = obs.get
-        return {str(v): (f"{path}/{column}={v}", int(rows[f"n{i}"])) for i, v in enumerate(values) if rows.get(f"n{i}")}
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        # The files know their number of rows, so nothing has to be counted while they are written.
+        stored = self.spark.read.schema(T.StructType([T.StructField(column, T.StringType())])).parquet(path)
+        rows = {r[0]: r[1] for r in stored.groupBy(column).count().collect()}  # one row per folder
+        return {str(v): (f"{path}/{column}={v}", rows[str(v)]) for v in values if str(v) in rows}
 
     def stage_split(self, df: DataFrame, column: str, tables: dict[str, tuple[str, TableWrite]], commit_id: str) -> list[StagedTable]:
         """Write ``df`` once and stage the rows of each value of ``column`` as a table of their own.
@@ -241,10 +242,23 @@ class Lake:
         DataFrame says which of the columns the table has.
         """
         path = f"{self.root}/tables/{'_and_'.join(name for name, _ in tables.values())}/{commit_id}"
-        parts = self._write_parts(df.hint("rebalance", column), column, list(tables), path, f"split_{commit_id}")
+        parts = self._write_parts(df.hint("rebalance", column), column, list(tables), path)
         return [StagedTable(name, parts[value][0] if value in parts else path, {commit_id: parts[value]} if value in parts else {}, w,
                             removes=[] if w.mode == "append" else None) for value, (name, w) in tables.items()]
 
+    def stage_in_place(self, tables: dict[str, TableWrite], commit_id: str) -> list[StagedTable]:
+        """Write tables in buckets by one job, whose tasks write the rows that they have.
+
+        For rows of which each task has few buckets: those dealt out by bucket, or
+        read from a table in buckets. What the tables have in common is computed once.
+        """
+        path, buckets = f"{self.root}/tables/{'_and_'.join(tables)}/{commit_id}", range(self.bucket_count())
+        rows = [w.df.withColumn(BUCKET_COLUMN, F.concat(F.lit(f"{name}-"), self.bucket(F.col(w.bucket_by)))) for name, w in tables.items()]
+        parts = self._write_parts(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows), BUCKET_COLUMN,
+                                  [f"{name}-{k}" for name in tables for k in buckets], path)
+        return [StagedTable(name, path, {str(k): parts[f"{name}-{k}"] for k in buckets if f"{name}-{k}" in parts}, w, buckets=len(buckets),
+                            removes=None if w.replaces is None else [str(k) for k in w.replaces]) for name, w in tables.items()]
+
     def publish(self, staged: list[StagedTable], based_on: dict[str, int] | None = None) -> dict[str, int]:
         """Make staged tables current, all at once; returns stored row counts.
 

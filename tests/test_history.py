@@ -181,3 +181,14 @@ def test_time_buckets_follow_the_number_of_rows(spark):
     rows = spark.range(1_000).selectExpr("'E0' AS employee_id", "timestamp_seconds(id * 3600) AS at")
     hot = sequence.hot_keys(rows, "employee_id", "at", hot_rows=100)
     assert sequence.mark_hot_keys(rows, "employee_id", "at", hot).select("_bucket").distinct().count() <= 50
+
+
+def moves(df):
+    """How often the plan of ``df`` moves rows between tasks."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_a_first_history_moves_the_records_once(spark, lake, recs):
+    df = spark.createDataFrame(recs, STAFF_RECORDS_SCHEMA)
+    dealt, any_hot = sequence.deal_timelines(df, "employee_id", "ingestion_timestamp", stored_in=lake.bucket(df["employee_id"]))
+    assert moves(H.versions_of(dealt, any_hot)) == 1
