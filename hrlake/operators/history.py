@@ -4,9 +4,8 @@ The feed delivers an employee again on every re-extraction, late rows
 included, so order comes from ``ingestion_timestamp`` (then ``record_id``),
 never from arrival. Exact re-deliveries share a ``record_id`` and count once.
 
-* ``latest_records``: one row per employee with its newest record, by a
-  map-side combined ``max`` over a struct, so a hot id costs one partial row
-  per task.
+* ``latest_records``: one row per employee with its newest record, by a ``max``
+  over a struct. The records are moved once; a hot id is spread by time.
 * ``build_history``: slowly changing dimension, type 2. A record opens a new
   version when any tracked column differs from the previous record. Neighbours
   and version numbers use the skew-safe helpers of ``hrlake.operators.sequence``.
@@ -36,13 +35,20 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"])
 
 
-def latest_records(records: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, stored_in: Column | None = None) -> DataFrame:
     """Per employee_id the record with the greatest (ingestion_timestamp, record_id),
-    plus ``records``, the number of distinct record_ids of that employee."""
+    plus ``records``, the number of distinct record_ids of that employee.
+
+    With ``stored_in`` the result can be stored in these buckets without moving it again.
+    """
     newest = F.max(F.struct("ingestion_timestamp", "record_id", *[c for c in RECORD_COLUMNS
                                                                    if c not in ("ingestion_timestamp", "record_id",
                                                                                 "employee_id")]))
-    agg = records.groupBy("employee_id").agg(newest.alias("r"), F.count_distinct("record_id").alias("records"))
+    dealt, any_hot = deal_timelines(records.select(*RECORD_COLUMNS), "employee_id", "ingestion_timestamp", hot_rows, stored_in=stored_in)
+    agg = dealt.groupBy("_place", "employee_id", "_bucket", "_hot").agg(newest.alias("r"), F.count_distinct("record_id").alias("records"))
+    if any_hot:  # one row per time bucket of a hot id; copies of a record share its time, so they were counted once
+        hot = agg.where("_hot").groupBy("employee_id").agg(F.max("r").alias("r"), F.sum("records").alias("records"))
+        agg = agg.where("NOT _hot").select("employee_id", "r", "records").union(hot)
     return agg.select(*[F.col("employee_id") if c == "employee_id" else F.col(f"r.{c}").alias(c)
                         for c in RECORD_COLUMNS], F.col("records").cast("long"))
 

@@ -72,16 +72,16 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
     seen = lake.versions()
     batch = batch.select(*[f.name for f in STAFF_RECORDS_SCHEMA.fields])
     first = not lake.exists(CURRENT_LEDGER)
-    ids = batch.select("record_id", "employee_id").dropDuplicates(["record_id"])
+    ids = batch.select("record_id", "employee_id")
     silver_properties = {"quality": "silver", "as_of": str(as_of), "run_ts": str(run_ts)}
     same_silver = None not in (as_of, run_ts) and lake.latest().get(CURRENT_SILVER, {}).get("properties") == silver_properties
     if first:
         # First merge: the batch's latest records are the state.
-        touched, merged = None, H.latest_records(batch)
+        touched, merged = None, H.latest_records(batch, stored_in=lake.bucket(F.col("employee_id")))
     else:
         touched = lake.buckets_of(batch.select("employee_id"))
         ledger = lake.read_or_empty(CURRENT_LEDGER, LEDGER_SCHEMA, touched)
-        new_ids = checkpoint(K.unseen(ids, ledger, ["record_id"]))
+        new_ids = checkpoint(K.unseen(ids.dropDuplicates(["record_id"]), ledger, ["record_id"]))
         if (same_silver or not with_silver) and new_ids.isEmpty():
             return
         added = new_ids.groupBy("employee_id").agg(F.count(F.lit(1)).alias("new_records"))
@@ -93,20 +93,20 @@ def merge_current(lake: Lake, batch: DataFrame, as_of=REPORTING_DATE, run_ts=REP
             K.exclude(state, touched_keys, ["employee_id"]))
         ids = ledger.unionByName(new_ids)
     commit_id = lake.new_commit_id()
-    state = lake.stage(CURRENT, TableWrite(
-        merged, "silver", {"quality": "current"}, "Current state: the latest record of every employee id",
-        bucket_by="employee_id", replaces=touched), commit_id)
+    write = TableWrite(merged, "silver", {"quality": "current"}, "Current state: the latest record of every employee id",
+                       bucket_by="employee_id", replaces=touched)
+    state = lake.stage_in_place({CURRENT: write}, commit_id)[0] if first else lake.stage(CURRENT, write, commit_id)
     staged = [state, lake.stage(CURRENT_LEDGER, TableWrite(
         ids, "silver", {"quality": "ledger"}, "record_ids already merged into the current state",
-        bucket_by="employee_id", replaces=touched), commit_id)]
+        bucket_by="employee_id", replaces=touched, unique_by="record_id" if first else None), commit_id)]
     if with_silver:
         rows = lake.read_staged(state)
         if not first and not same_silver:
             others = [k for k in range(lake.bucket_count()) if k not in touched]
             rows, touched = rows.unionByName(lake.read_or_empty(CURRENT, CURRENT_SCHEMA, others)), None
-        staged.append(lake.stage(CURRENT_SILVER, TableWrite(
+        staged += lake.stage_in_place({CURRENT_SILVER: TableWrite(
             clean_employees(rows, as_of, run_ts), "silver", silver_properties,
-            "Silver for the current workforce: one cleaned row per employee", bucket_by="employee_id", replaces=touched), commit_id))
+            "Silver for the current workforce: one cleaned row per employee", bucket_by="employee_id", replaces=touched)}, commit_id)
     lake.publish(staged, {s.name: seen.get(s.name) for s in staged})
 
 

@@ -192,3 +192,9 @@ def test_a_first_history_moves_the_records_once(spark, lake, recs):
     df = spark.createDataFrame(recs, STAFF_RECORDS_SCHEMA)
     dealt, any_hot = sequence.deal_timelines(df, "employee_id", "ingestion_timestamp", stored_in=lake.bucket(df["employee_id"]))
     assert moves(H.versions_of(dealt, any_hot)) == 1
+
+
+def test_the_latest_records_are_found_with_one_move(spark, recs):
+    df = spark.createDataFrame(recs, STAFF_RECORDS_SCHEMA)
+    assert moves(H.latest_records(df)) == 1
+    assert rows_of(H.latest_records(df, hot_rows=5)) == brute_current(recs)
