@@ -141,12 +141,13 @@ def merge_history(lake: Lake, batch: DataFrame, hot_rows: int = H.DEFAULT_HOT_RO
         staged = lake.stage_in_place(_history_writes(H.versions_of(dealt, any_hot), records), lake.new_commit_id())
         lake.publish(staged, {s.name: seen.get(s.name) for s in staged})
         return
-    incoming = H.distinct_records(batch).select(*HISTORY_RECORD_SCHEMA.fieldNames())
-    touched = lake.buckets_of(incoming.select("employee_id"))
+    touched = lake.buckets_of(batch.select("employee_id"))
     ledger = lake.read_or_empty(HISTORY_LEDGER, HISTORY_RECORD_SCHEMA, touched)
-    new = checkpoint(K.unseen(incoming, ledger, ["record_id"]))
-    if new.isEmpty():
+    # Most of a batch may be merged already, so only ids are compared and whole records are moved for new ones alone.
+    new_ids = checkpoint(K.unseen(batch.select("record_id").distinct(), ledger, ["record_id"]))
+    if new_ids.isEmpty():
         return
+    new = checkpoint(H.distinct_records(K.restrict_to(batch, new_ids, ["record_id"])).select(*HISTORY_RECORD_SCHEMA.fieldNames()))
     # Per touched employee, where its timeline must be re-sequenced from.
     starts = checkpoint(new.groupBy("employee_id").agg(F.min(order).alias("_t0")))
     start_bytes = K.size_in_bytes(starts)

@@ -106,6 +106,16 @@ def test_merges_in_any_batch_split_equal_the_full_result(spark, lake, recs, spli
     assert rows_of(lake.read(I.CURRENT)) == brute_current(recs)
 
 
+def test_records_are_known_by_their_ids_alone(spark, lake, recs, monkeypatch):
+    compared, unseen = [], I.K.unseen
+    monkeypatch.setattr(I.K, "unseen", lambda incoming, *rest: compared.append(incoming.columns) or unseen(incoming, *rest))
+    batch = spark.createDataFrame(recs, STAFF_RECORDS_SCHEMA)
+    I.merge_history(lake, batch)
+    stored = lake.versions()
+    I.merge_history(lake, batch)
+    assert compared == [["record_id"]] and lake.versions() == stored
+
+
 def test_transitions_and_headcount(spark, recs):
     hist = H.build_history(spark.createDataFrame(recs, STAFF_RECORDS_SCHEMA))
     brute = brute_history(recs)
