@@ -155,10 +155,13 @@ def consecutive_versions(history: DataFrame, columns: list[str]) -> DataFrame:
 
     Matched with an equi-join on (employee_id, version), a unique key, so no
     employee's versions meet in one task. Columns come out as ``from_<c>`` and ``to_<c>``.
+    Most employees have one version only; it is in no pair and isn't moved.
     """
-    a = history.select("employee_id", "version", *[F.col(c).alias(f"from_{c}") for c in columns])
-    b = history.select(F.col("employee_id").alias("_e"), (F.col("version") - 1).alias("_v"),
-                       F.col("valid_from").alias("changed_at"), *[F.col(c).alias(f"to_{c}") for c in columns])
+    # A version without a time is followed by one that may have none either, so its end says nothing.
+    followed = history.where("valid_to IS NOT NULL OR valid_from IS NULL") if "valid_to" in history.columns else history
+    a = followed.select("employee_id", "version", *[F.col(c).alias(f"from_{c}") for c in columns])
+    b = history.where("version > 1").select(F.col("employee_id").alias("_e"), (F.col("version") - 1).alias("_v"),
+                                            F.col("valid_from").alias("changed_at"), *[F.col(c).alias(f"to_{c}") for c in columns])
     return a.join(b, a["employee_id"].eqNullSafe(b["_e"]) & (a["version"] == b["_v"])).drop("_e", "_v")
 
 
