@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlake.operators.audits import utc_date
+from hrlake.operators.lineage import checkpoint
 
 FLOWS = ["first_seen", "activated", "moved_in", "deactivated", "moved_out"]
 
@@ -50,8 +51,9 @@ def headcount_movement(history: DataFrame) -> DataFrame:
     came = F.when(now & F.col("_id").isNull(), "first_seen").when(now & ~was, "activated").when(moved, "moved_in")
     went = F.when(was & ~now, "deactivated").when(moved, "moved_out")
     flows = F.explode(F.array(F.struct("department", came.alias("flow")), F.struct(F.col("_department").alias("department"), went.alias("flow"))))
-    months = (pairs.select((F.col("first") - 1).alias("month"), flows.alias("f")).where("f.flow IS NOT NULL")
-              .groupBy("month", "f.department").agg(*[F.count_if(F.col("f.flow") == x).alias(x) for x in FLOWS]))
+    # A few rows per month and department, used twice below.
+    months = checkpoint(pairs.select((F.col("first") - 1).alias("month"), flows.alias("f")).where("f.flow IS NOT NULL")
+                        .groupBy("month", "f.department").agg(*[F.count_if(F.col("f.flow") == x).alias(x) for x in FLOWS]))
 
     # A department has a row in every month from its first employee on, also in those without any change.
     ends = versions.agg(F.min(_month("valid_from")).alias("low"), F.max(_month("valid_from")).alias("high")).first()
