@@ -40,6 +40,7 @@ SHARD_IDS = 1 << 19
 CACHED_PIECES = 1_200_000
 #: New symbols in a replacement round, and how often a pair must occur to be worth a rule.
 ROUND_RULES, MIN_COUNT = 4000, 12
+SLOT_BITS = 17
 
 SHARD = pa.schema([("part", pa.int64()), ("start_in_part", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_sizes", pa.list_(pa.int64())),
                    ("first_rule", pa.int64()), ("symbols", pa.binary()), ("rules", pa.binary()), ("lengths", pa.binary())])
@@ -47,7 +48,15 @@ READ_BACK = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs.view(np.uint64) * np.uint64(FACTOR)) >> np.uint64(48)).view(np.int64)
+    """A hash of SLOT_BITS bits for each pair."""
+    bits = 8 * pairs.itemsize
+    return ((pairs * pairs.dtype.type(FACTOR >> (64 - bits) | 1)) >> pairs.dtype.type(bits - SLOT_BITS)).astype(np.int64)
+
+
+def _pairs(symbols: np.ndarray, at: np.ndarray, n_symbols: int) -> tuple[np.ndarray, int]:
+    """The symbols at and after each place in one number, and by how many bits the first is shifted. Short numbers are sorted faster."""
+    kind, shift = (np.uint32, 16) if n_symbols <= 1 << 16 else (np.uint64, 32)
+    return (symbols[at].astype(kind) << kind(shift)) | symbols[at + 1].astype(kind), shift
 
 
 class Grammar(NamedTuple):
@@ -64,22 +73,27 @@ def compress(ids: np.ndarray) -> Grammar:
     A round replaces many pairs at once. They are taken by frequency, as long as
     no symbol ends one pair and begins another, so that occurrences never overlap
     except in runs of one symbol, where every other one counts. Rounds go on until
-    no pair is frequent enough.
+    no pair is frequent enough. A pair that isn't can't become so later, as only
+    pairs with a new symbol are added; a round looks at the other places only.
     """
-    symbols, rules, first_rule = ids.astype(np.int64), np.empty((0, 2), np.int64), int(ids.max(initial=0)) + 1
+    symbols, rules, first_rule = ids.astype(np.int32), np.empty((0, 2), np.int64), int(ids.max(initial=0)) + 1
     sizes = np.ones(first_rule, np.int64)  # ids that each symbol stands for
+    open_places = np.ones(len(symbols), bool)  # where a frequent pair may begin
     while True:
-        pairs = (symbols[:-1] << 32) | symbols[1:]
+        open_places[-1:] = False
+        places = np.flatnonzero(open_places)
+        pairs, shift = _pairs(symbols, places, first_rule + len(rules))
         # A pair is no more frequent than all pairs of its hash slot together, which are quickly counted.
         slots = _slot(pairs)
-        frequent = np.bincount(slots, minlength=1 << 16) >= MIN_COUNT
-        found, counts = np.unique(pairs[frequent[slots]], return_counts=True)
+        frequent = np.flatnonzero((np.bincount(slots, minlength=1 << SLOT_BITS) >= MIN_COUNT)[slots])
+        places, pairs, slots = places[frequent], pairs[frequent], slots[frequent]
+        found, counts = np.unique(pairs, return_counts=True)
         found, counts = found[counts >= MIN_COUNT], counts[counts >= MIN_COUNT]
         found = found[np.argsort(-counts, kind="stable")[: 4 * ROUND_RULES]]
         first: set[int] = set()
         second: set[int] = set()
         chosen = []
-        for pair, a, b in zip(found.tolist(), (found >> 32).tolist(), (found & 0xFFFFFFFF).tolist()):
+        for pair, a, b in zip(found.tolist(), (found >> shift).tolist(), (found & ((1 << shift) - 1)).tolist()):
             if a not in second and b not in first and (a != b or a not in first):
                 first.add(a)
                 second.add(b)
@@ -88,22 +102,30 @@ def compress(ids: np.ndarray) -> Grammar:
                     break
         if not chosen:
             break
-        keys = np.sort(np.array(chosen))
-        # A small table drops most pairs that aren't chosen before the binary search.
-        wanted = np.zeros(1 << 16, bool)
-        wanted[_slot(keys)] = True
-        at = np.flatnonzero(wanted[slots])
-        place = np.minimum(np.searchsorted(keys, pairs[at]), len(keys) - 1)
-        same = keys[place] == pairs[at]
-        at, place = at[same], place[same]
+        keys = np.sort(np.array(chosen, pairs.dtype))
+        # A small table finds most pairs' rules; where two rules share a slot, a search does.
+        slot_rule = np.full(1 << SLOT_BITS, -1, np.int32)
+        slot_rule[_slot(keys)] = np.arange(len(keys))
+        place = slot_rule[slots]
+        at = np.flatnonzero(place >= 0)
+        place, wanted = place[at], pairs[at]
+        other = np.flatnonzero(keys[place] != wanted)
+        place[other] = np.minimum(np.searchsorted(keys, wanted[other]), len(keys) - 1)
+        same = np.flatnonzero(keys[place] == wanted)
+        at, place = places[at[same]], place[same]
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
         apart = (np.arange(len(at)) - run_start) % 2 == 0
         at, place = at[apart], place[apart]
         symbols[at] = first_rule + len(rules) + place
-        symbols = np.delete(symbols, at + 1)
-        new = np.stack([keys >> 32, keys & 0xFFFFFFFF], 1)
+        open_places[:] = False
+        open_places[places] = open_places[at] = open_places[np.maximum(at - 1, 0)] = True
+        left = np.ones(len(symbols), bool)
+        left[at + 1] = False
+        left = np.flatnonzero(left)
+        symbols, open_places = symbols[left], open_places[left]
+        new = np.stack([keys >> shift, keys & ((1 << shift) - 1)], 1).astype(np.int64)
         rules, sizes = np.concatenate([rules, new]), np.concatenate([sizes, sizes[new].sum(1)])
-    return Grammar(symbols, rules, sizes[first_rule:], first_rule)
+    return Grammar(symbols.astype(np.int64), rules, sizes[first_rule:], first_rule)
 
 
 def _stored_type(first_rule: int, rules: int) -> str:
@@ -152,9 +174,17 @@ def piece_cache(tokenizer_file: str) -> PieceCache:
     tokenizer.encode_special_tokens = True
     tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # it gets pieces already
 
+    # A character of a token stands for a byte, so its length tells where it ends in the pieces' bytes.
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        return np.array(found.ids, np.int32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
+        # The faster call leaves out each token's place in the text.
+        found = tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.int32)
+        piece_ends = np.cumsum(np.fromiter(map(len, map(str.encode, pieces)), np.int64, len(pieces)))
+        return ids, np.diff(np.searchsorted(np.cumsum(token_bytes[ids]), piece_ends, "right"), prepend=0)
 
     return PieceCache(encode, CACHED_PIECES)
 
