@@ -21,7 +21,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, compress, count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -142,17 +142,24 @@ def piece_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(marks.T.reshape(-1)[:n])
 
 
-def cut(points: np.ndarray, starts: np.ndarray) -> list[str]:
-    """The pieces that begin at ``starts`` (the first at 0), as strings."""
-    seen = np.zeros(0x110000, bool)
-    seen[points] = True
-    seen[0xD800:0xE000] = True  # not characters
-    if seen.all():
-        text = points.tobytes().decode("utf-32-le")
-        return [text[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), None])]
-    # Splitting at a character that doesn't occur is faster than slicing.
-    mark = int(seen.argmin())
-    return np.insert(points, starts[1:], mark).tobytes().decode("utf-32-le").split(chr(mark))
+def cut(texts: list[str], starts: np.ndarray, in_text: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct pieces of texts that are each followed by one closing zero, and the number of each piece in a row.
+
+    Pieces begin at the characters ``starts`` (the first at 0) and count where ``in_text`` says so.
+    """
+    data = np.frombuffer(("\0".join(texts) + "\0").encode(), np.uint8)
+    first_bytes = np.flatnonzero((data & 0xC0) != 0x80)
+    offsets = np.append(first_bytes[starts], len(data))
+    # Most pieces recur, so few of them become strings of their own.
+    pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data), pa.py_buffer(np.packbits(in_text, bitorder="little")))
+    pieces = pieces.dictionary_encode()
+    return pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.drop_null().to_numpy()
+
+
+def _runs(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ids that begin at ``starts``, in a row."""
+    before = np.cumsum(sizes) - sizes
+    return ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
 
 
 class PieceCache:
@@ -181,8 +188,7 @@ class PieceCache:
             self.ids = np.append(self.ids, ids)
         starts = self.starts[numbers]
         sizes = self.starts[numbers + 1] - starts
-        before = np.cumsum(sizes) - sizes
-        return self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))], sizes
+        return _runs(self.ids, starts, sizes), sizes
 
 
 def encode_texts(texts: list[str], cache: PieceCache, find_starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts) -> tuple[np.ndarray, np.ndarray]:
@@ -192,9 +198,13 @@ def encode_texts(texts: list[str], cache: PieceCache, find_starts: Callable[[np.
     in_text = np.ones(len(points), bool)
     in_text[np.append(text_starts[1:], len(points)) - 1] = False  # the closing zeros
     in_text = in_text[starts]
-    ids, sizes = cache.look_up(list(compress(cut(points, starts), in_text.tolist())))
-    text_of_piece = np.searchsorted(text_starts, starts[in_text], "right") - 1
-    return ids, np.bincount(text_of_piece, sizes, len(texts)).astype(np.int64)
+    pieces, numbers = cut(texts, starts, in_text)
+    ids, sizes = cache.look_up(pieces)
+    first, sizes = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
+    so_far = np.zeros(len(starts), np.int64)
+    so_far[in_text] = sizes
+    # A closing zero has no ids, and the sum at it goes up to the end of its text.
+    return _runs(ids, first, sizes), np.diff(np.cumsum(so_far)[~in_text], prepend=0)
 
 
 class ByteBpe:
