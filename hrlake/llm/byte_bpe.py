@@ -33,7 +33,7 @@ from hrlake.llm.common import code_points, map_blocks, texts_of
 #: Pieces that a Python worker keeps the ids of before it starts a new cache.
 CACHE_PIECES = 600_000
 #: Characters composed one after the other in each block of the scan.
-SCAN_STEPS = 64
+SCAN_STEPS = 256
 
 # Character classes.
 OTHER, LETTER, DIGIT, SPACE_RUN, LAST_SPACE, LAST_BLANK, SHORT_CONTRACTION, LONG_CONTRACTION, TEXT_END = range(9)
@@ -162,6 +162,16 @@ def _runs(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
 
 
+def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """The array with ``values`` from place ``at`` on, where its content ends. It doubles when it is full, so adding is cheap."""
+    if at + len(values) > len(array):
+        longer = np.empty(2 * (at + len(values)), array.dtype)
+        longer[:at] = array[:at]  # what lies beyond takes no memory until it is written
+        array = longer
+    array[at : at + len(values)] = values
+    return array
+
+
 class PieceCache:
     """Ids of text pieces, each computed once until the cache is full.
 
@@ -184,8 +194,9 @@ class PieceCache:
         numbers = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
         if missing := list(islice(reversed(self.number), len(self.number) - known)):
             ids, sizes = self.encode(missing[::-1])
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
-            self.ids = np.append(self.ids, ids)
+            end = int(self.starts[known])
+            self.starts = _put(self.starts, known + 1, end + np.cumsum(sizes))
+            self.ids = _put(self.ids, end, ids)
         starts = self.starts[numbers]
         sizes = self.starts[numbers + 1] - starts
         return _runs(self.ids, starts, sizes), sizes
